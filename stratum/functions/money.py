@@ -46,3 +46,8 @@ def decimal_mean(total: str | Column, count: str | Column, precision: int, scale
     sum_type = f"decimal({min(38, precision + 10)},{scale})"
     out_type = f"decimal({min(38, precision + 4)},{min(38, scale + 4)})"
     return (_col(total).cast(sum_type) / F.nullif(_col(count), F.lit(0)).cast("decimal(20,0)")).cast(out_type)
+
+
+def with_dollars(df, cents_col: str, out: str, scale: int = 2):
+    """Add ``out`` = integer cents in ``cents_col`` as dollars (exact decimal, ``scale`` places)."""
+    return df.withColumn(out, cents_to_dollars(cents_col, scale))

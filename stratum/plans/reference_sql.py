@@ -1,0 +1,3 @@
+"""DuckDB statements stating what each query returns, used to test the Spark jobs."""
+
+ORACLE_SQL: dict[str, str] = {}

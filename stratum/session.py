@@ -51,6 +51,39 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback.rstrip("/")
 
 
+def checkpoint_ready(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the session's shared folder if the context has none yet."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    if sc.getCheckpointDir() is None:
+        root = shared_dir(spark)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is required for checkpoints")
+        sc.setCheckpointDir(f"{root}/checkpoints")
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the warehouse settings and make sure a shared folder is named.
+
+    On a cluster ``spark.checkpoint.dir`` must be set; only a local session
+    (tests, laptops) falls back to a fresh temporary folder.
+    """
+    configure(spark)
+    if shared_dir(spark):
+        checkpoint_ready(spark)
+        return spark
+    master = spark.conf.get("spark.master", "") or ""
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is required")
+    import tempfile
+
+    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="stratum-"))
+    checkpoint_ready(spark)
+    return spark
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run's stored tables."""
     root = shared_dir(spark)
@@ -66,6 +99,7 @@ def build_local(app: str = "stratum", cores: int = 8, shuffle_partitions: int =
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
