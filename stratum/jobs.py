@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stratum.functions.keys import surrogate_key
 from stratum.operators import layout
 from stratum.operators.latest import latest_per_key
-from stratum.plans import bronze, gold, insights, marts, quality, silver, snapshots
+from stratum.plans import bronze, gold, insights, marts, quality, silver, snapshots, warehouse
 from stratum.session import checkpoint_ready, prepare, run_folder
 from stratum.sources.extracts import extract_incremental, land_partitioned, with_next_watermark
 from stratum.sources.schemas import LOAD_ORDER, SOURCE_KEYS, SOURCE_REQUIRED, SOURCE_SCHEMAS
@@ -529,3 +529,11 @@ def approx_monthly_distinct_counts(spark, landing_dir, run_ts=DEFAULT_RUN_TS) ->
 
 def as_of_date(value: str | dt.date) -> str:
     return str(value)[:10]
+
+
+# ---------------------------------------------------------------- nightly run
+
+def nightly_warehouse_run(spark, landing_dir, out_dir=None, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Ingest, snapshots, silver, gold, marts, data tests and layout for ``run_date``; rows per stored table."""
+    store = _store(spark, "nightly", out_dir)
+    return warehouse.nightly_run(spark, landing_dir, store, run_date)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,8 @@ class TableStore:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.table_dir(name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def point(self, name: str, path: str) -> None:
-        """Make ``path`` the current version of ``name``."""
+    def point(self, name: str, path: str, register: bool = True) -> None:
+        """Make ``path`` the current version of ``name`` (and a temp view of it, if ``register``)."""
         (
             self.spark.createDataFrame([(path,)], "path string")
             .coalesce(1)
@@ -46,7 +47,8 @@ class TableStore:
             .text(self._pointer_dir(name))
         )
         self._current[name] = path
-        self.spark.read.parquet(path).createOrReplaceTempView(name)
+        if register:
+            self.spark.read.parquet(path).createOrReplaceTempView(re.sub(r"\W", "_", name))
 
     def current_path(self, name: str) -> str | None:
         if name in self._current:
@@ -69,6 +71,26 @@ class TableStore:
             raise KeyError(f"table {name!r} does not exist under {self.root}")
         return self.spark.read.parquet(path)
 
+    def batch_version_path(self, name: str, batch_id: int) -> str:
+        return f"{self.table_dir(name)}/batch-{batch_id:012d}"
+
+    def applied_batch(self, name: str) -> int:
+        """Highest stream batch id whose result is the current version (-1 if none)."""
+        path = self.current_path(name) or ""
+        tail = path.rstrip("/").rsplit("/", 1)[-1]
+        return int(tail[6:]) if tail.startswith("batch-") else -1
+
+    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store the result of stream batch ``batch_id`` as the new version of ``name``.
+
+        The version folder is named by the batch id and overwritten on retry,
+        so replaying a batch after a failure writes the same version again.
+        """
+        path = self.batch_version_path(name, batch_id)
+        df.write.mode("overwrite").parquet(path)
+        self.point(name, path)
+        return self.spark.read.parquet(path)
+
     def write(
         self,
         name: str,
