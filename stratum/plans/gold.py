@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stratum.functions.keys import run_date
 from stratum.functions.money import decimal_mean, round_money, safe_ratio
 from stratum.operators.ranking import SortKey, asc, desc, ntile
+from stratum.plans import sqlparts
 
 SEGMENT_LABELS = [
     "Champions", "Loyal Customers", "Potential Loyalists", "New Customers", "At Risk", "Lost", "Needs Attention",
@@ -330,3 +331,126 @@ __all__ = [
     "SortKey", "gold_sales_summary", "customer_metrics", "customer_metrics_raw", "rfm_scores", "rfm_segments",
     "gold_customer_lifetime_value", "product_metrics", "gold_product_performance", "SEGMENT_LABELS",
 ]
+
+
+# ---------------------------------------------------------------- expected results (DuckDB)
+
+_S = sqlparts.SILVER_SALESORDER_SQL
+_mean = sqlparts.mean_round_sql
+_r2 = sqlparts.round2
+
+
+def _summary_sql(header_grain: str) -> str:
+    base = "s"
+    if header_grain == "line":
+        header_sums = "sum(TaxAmt) AS tax, sum(Freight) AS fr, sum(TotalDue) AS due, count(TotalDue) AS n_due"
+    else:
+        header_sums = ("sum(CASE WHEN _first THEN TaxAmt END) AS tax, sum(CASE WHEN _first THEN Freight END) AS fr, "
+                       "sum(CASE WHEN _first THEN TotalDue END) AS due, count(CASE WHEN _first THEN TotalDue END) AS n_due")
+    return f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY SalesOrderID ORDER BY SalesOrderDetailID) = 1 AS _first
+           FROM ({_S})),
+m AS (SELECT strftime(OrderDate, '%Y-%m') AS order_month, CAST(year(OrderDate) AS INTEGER) AS order_year,
+             CAST(month(OrderDate) AS INTEGER) AS order_month_num,
+             count(DISTINCT SalesOrderID) AS total_orders, count(DISTINCT CustomerID) AS unique_customers,
+             CAST(sum(OrderQty) AS BIGINT) AS total_units_sold, sum(LineTotal) AS rev, {header_sums},
+             count(DISTINCT CASE WHEN OnlineOrderFlag THEN SalesOrderID END) AS online_orders,
+             count(DISTINCT CASE WHEN NOT OnlineOrderFlag THEN SalesOrderID END) AS offline_orders
+      FROM {base} GROUP BY 1, 2, 3)
+SELECT order_month, order_year, order_month_num, total_orders, unique_customers, total_units_sold,
+       {_r2('rev')} AS total_revenue, {_r2('tax')} AS total_tax, {_r2('fr')} AS total_freight,
+       {_r2('due')} AS total_due, {_mean('due', 'n_due', 4)} AS avg_order_value,
+       {_mean('rev', 'total_orders', 6)} AS revenue_per_order, online_orders, offline_orders,
+       CAST((2 * online_orders * 1000 + total_orders) // (2 * total_orders) AS DOUBLE) / 10 AS online_order_pct
+FROM m ORDER BY order_month
+"""
+
+
+GOLD_SALES_SUMMARY_SQL = _summary_sql("line")
+GOLD_SALES_SUMMARY_ORDER_GRAIN_SQL = _summary_sql("order")
+
+CUSTOMER_METRICS_SQL = f"""
+SELECT CustomerID, count(DISTINCT SalesOrderID) AS order_count, {_r2('sum(LineTotal)')} AS total_revenue,
+       {_mean('sum(TotalDue)', 'count(TotalDue)', 4)} AS avg_order_value,
+       min(OrderDate) AS first_order_date, max(OrderDate) AS last_order_date,
+       CAST(date_diff('day', min(OrderDate), max(OrderDate)) AS INTEGER) AS customer_tenure_days,
+       count(DISTINCT strftime(OrderDate, '%Y-%m')) AS active_months
+FROM ({_S}) GROUP BY CustomerID
+"""
+
+
+def _rfm_sql(as_of: str, high_is_best: bool, orders_before: str | None = None) -> str:
+    where = f"WHERE OrderDate < DATE '{orders_before}'" if orders_before else ""
+    m_dir = "ASC NULLS FIRST" if high_is_best else "DESC NULLS LAST"
+    return f"""
+SELECT CustomerID, order_count, total_revenue, avg_due, n_due, first_order_date, last_order_date,
+       customer_tenure_days, active_months, days_since_last_order,
+       CAST(ntile(5) OVER (ORDER BY days_since_last_order DESC NULLS LAST, CustomerID) AS INTEGER) AS recency_score,
+       CAST(ntile(5) OVER (ORDER BY order_count {m_dir}, CustomerID) AS INTEGER) AS frequency_score,
+       CAST(ntile(5) OVER (ORDER BY total_revenue {m_dir}, CustomerID) AS INTEGER) AS monetary_score
+FROM (SELECT CustomerID, count(DISTINCT SalesOrderID) AS order_count, sum(LineTotal) AS total_revenue,
+             sum(TotalDue) AS avg_due, count(TotalDue) AS n_due, min(OrderDate) AS first_order_date,
+             max(OrderDate) AS last_order_date,
+             CAST(date_diff('day', min(OrderDate), max(OrderDate)) AS INTEGER) AS customer_tenure_days,
+             count(DISTINCT strftime(OrderDate, '%Y-%m')) AS active_months,
+             CAST(date_diff('day', max(OrderDate), DATE '{as_of}') AS INTEGER) AS days_since_last_order
+      FROM ({_S}) {where} GROUP BY CustomerID)
+"""
+
+
+RFM_SCORES_SQL = f"""
+SELECT CustomerID, days_since_last_order, recency_score, frequency_score, monetary_score
+FROM ({_rfm_sql('2026-01-01', False)})
+"""
+
+_SEGMENT_SQL = """CASE
+  WHEN recency_score + frequency_score + monetary_score >= 13 THEN 'Champions'
+  WHEN recency_score + frequency_score + monetary_score >= 10 THEN 'Loyal Customers'
+  WHEN recency_score + frequency_score + monetary_score >= 7 THEN 'Potential Loyalists'
+  WHEN recency_score >= 4 AND frequency_score <= 2 THEN 'New Customers'
+  WHEN recency_score <= 2 AND frequency_score >= 3 THEN 'At Risk'
+  WHEN recency_score <= 2 AND frequency_score <= 2 THEN 'Lost'
+  ELSE 'Needs Attention' END"""
+
+
+def clv_sql(as_of: str = "2026-01-01", high_is_best: bool = False, orders_before: str | None = None) -> str:
+    segment = _SEGMENT_SQL
+    return f"""
+SELECT x.CustomerID, c.FullName, c.EmailAddress, c.CompanyName, order_count, {_r2('total_revenue')} AS total_revenue,
+       {_mean('avg_due', 'n_due', 4)} AS avg_order_value, first_order_date, last_order_date, days_since_last_order,
+       customer_tenure_days, active_months, recency_score, frequency_score, monetary_score,
+       CAST(recency_score + frequency_score + monetary_score AS INTEGER) AS rfm_total, {segment} AS customer_segment
+FROM ({_rfm_sql(as_of, high_is_best, orders_before)}) x JOIN ({sqlparts.SILVER_CUSTOMER_SQL}) c
+  ON x.CustomerID = c.CustomerID
+"""
+
+
+GOLD_CUSTOMER_LIFETIME_VALUE_SQL = clv_sql()
+RFM_SEGMENTS_HIGH_IS_BEST_SQL = clv_sql(high_is_best=True)
+
+
+def _margin_sql() -> str:
+    # Spark keeps the mean price at 8 places before the margin; do the same with integers.
+    a8 = "((2 * CAST(price_sum * 10000 AS HUGEINT) * 10000 + price_n) // (2 * price_n))"
+    c8 = "CAST(p.StandardCost * 100000000 AS HUGEINT)"
+    num = f"(({a8}) - {c8}) * 10000"
+    q = f"sign({num}) * ((2 * abs({num}) + ({a8})) // (2 * ({a8})))"
+    return f"CASE WHEN m.price_n IS NULL OR ({a8}) = 0 THEN NULL ELSE CAST(CAST({q} AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) END"
+
+
+GOLD_PRODUCT_PERFORMANCE_SQL = f"""
+WITH m AS (SELECT ProductID, CAST(sum(OrderQty) AS BIGINT) AS units, count(DISTINCT SalesOrderID) AS orders,
+                  sum(LineTotal) AS rev, sum(UnitPrice) AS price_sum, count(UnitPrice) AS price_n,
+                  min(UnitPrice) AS mn, max(UnitPrice) AS mx, sum(UnitPriceDiscount) AS disc_sum,
+                  count(UnitPriceDiscount) AS disc_n, sum(UnitPriceDiscount * UnitPrice * OrderQty) AS disc_amt,
+                  min(OrderDate) AS first_d, max(OrderDate) AS last_d
+           FROM ({_S}) GROUP BY ProductID)
+SELECT p.ProductID, p.Name AS product_name, p.ProductNumber, p.Color, p.StandardCost, p.ListPrice, p.Size, p.Weight,
+       p.SellStartDate, p.SellEndDate, p.DiscontinuedDate, m.units AS total_units_sold, m.orders AS total_orders,
+       {_r2('m.rev')} AS total_revenue, {_mean('m.price_sum', 'm.price_n', 4)} AS avg_selling_price,
+       {_r2('m.mn')} AS min_selling_price, {_r2('m.mx')} AS max_selling_price,
+       {_mean('m.disc_sum * 100', 'm.disc_n', 4)} AS avg_discount_pct, {_r2('m.disc_amt')} AS total_discount_amount,
+       {_margin_sql()} AS gross_margin_pct, {_r2('m.rev - p.StandardCost * m.units')} AS gross_profit,
+       m.first_d AS first_sale_date, m.last_d AS last_sale_date
+FROM ({sqlparts.SILVER_PRODUCT_SQL}) p LEFT JOIN m ON p.ProductID = m.ProductID
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratum.functions.keys import run_timestamp
 from stratum.functions.text import blank_to_null, join_present, trim_lower, trim_spaces
 from stratum.operators.latest import latest_per_key
+from stratum.plans import sqlparts
 
 
 def _loaded_at(loaded_at) -> Column:
@@ -124,3 +125,10 @@ def silver_salesorder(header: DataFrame, detail: DataFrame, loaded_at=None) -> D
     lines = silver_order_lines(detail)
     joined = lines.join(headers, "SalesOrderID", "inner")
     return joined.withColumn("_loaded_at", run_timestamp(loaded_at)).select(*SILVER_SALESORDER_COLUMNS)
+
+
+
+# Expected results in DuckDB over the source views (used by the tests).
+SILVER_CUSTOMER_REFERENCE_SQL = sqlparts.SILVER_CUSTOMER_SQL
+SILVER_PRODUCT_REFERENCE_SQL = sqlparts.SILVER_PRODUCT_SQL
+SILVER_SALESORDER_REFERENCE_SQL = sqlparts.SILVER_SALESORDER_SQL

@@ -1,0 +1,42 @@
+"""Each warehouse query against its DuckDB statement over the sf0.01 extracts."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from compare import assert_same_bag
+from conftest import duck_for
+from stratum import jobs
+from stratum.plans import gold, silver
+
+CASES = [
+    ("silver_customer", jobs.silver_customer, silver.SILVER_CUSTOMER_REFERENCE_SQL),
+    ("silver_product", jobs.silver_product, silver.SILVER_PRODUCT_REFERENCE_SQL),
+    ("silver_salesorder", jobs.silver_salesorder, silver.SILVER_SALESORDER_REFERENCE_SQL),
+    ("gold_sales_summary", jobs.gold_sales_summary, gold.GOLD_SALES_SUMMARY_SQL),
+    ("gold_sales_summary_order_grain", jobs.gold_sales_summary_order_grain, gold.GOLD_SALES_SUMMARY_ORDER_GRAIN_SQL),
+    ("customer_metrics", jobs.customer_metrics, gold.CUSTOMER_METRICS_SQL),
+    ("rfm_scores", jobs.rfm_scores, gold.RFM_SCORES_SQL),
+    ("gold_customer_lifetime_value", jobs.gold_customer_lifetime_value, gold.GOLD_CUSTOMER_LIFETIME_VALUE_SQL),
+    ("rfm_segments_high_is_best", jobs.rfm_segments_high_is_best, gold.RFM_SEGMENTS_HIGH_IS_BEST_SQL),
+    ("gold_product_performance", jobs.gold_product_performance, gold.GOLD_PRODUCT_PERFORMANCE_SQL),
+]
+
+
+FOLDERS = ["sf0.01", "odd"]
+_DUCKS: dict[str, object] = {}
+
+
+def _duck(folder: str):
+    if folder not in _DUCKS:
+        _DUCKS[folder] = duck_for(folder)
+    return _DUCKS[folder]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    path = os.path.join(data_root, folder)
+    assert_same_bag(job(spark, path), _duck(path), sql)
