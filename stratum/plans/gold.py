@@ -77,7 +77,7 @@ def gold_sales_summary(sales: DataFrame, header_grain: str = "line") -> DataFram
             F.sum(F.col("TaxAmt") * weight).alias("total_tax"),
             F.sum(F.col("Freight") * weight).alias("total_freight"),
             F.sum(F.col("TotalDue") * weight).alias("total_due"),
-            F.sum(weight).alias("_due_rows"),
+            F.sum(F.when(F.col("TotalDue").isNotNull(), weight)).alias("_due_rows"),
             F.count_if(F.col("OnlineOrderFlag") == F.lit(True)).alias("online_orders"),
             F.count_if(F.col("OnlineOrderFlag") == F.lit(False)).alias("offline_orders"),
         )
@@ -123,7 +123,7 @@ def customer_metrics_raw(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.sum("revenue").alias("total_revenue"),
         F.sum(F.col("TotalDue") * F.col("line_count")).alias("_due_sum"),
-        F.sum("line_count").alias("_line_count"),
+        F.sum(F.when(F.col("TotalDue").isNotNull(), F.col("line_count"))).alias("_line_count"),
         F.min("OrderDate").alias("first_order_date"),
         F.max("OrderDate").alias("last_order_date"),
         F.countDistinct(month_label("OrderDate")).alias("active_months"),
@@ -270,7 +270,8 @@ def product_metrics(sales: DataFrame) -> DataFrame:
         F.sum("OrderQty").alias("units"),
         F.sum("LineTotal").alias("revenue"),
         F.sum("UnitPrice").alias("price_sum"),
-        F.count(F.lit(1)).alias("lines"),
+        F.count("UnitPrice").alias("price_n"),
+        F.count("UnitPriceDiscount").alias("discount_n"),
         F.min("UnitPrice").alias("min_price"),
         F.max("UnitPrice").alias("max_price"),
         F.sum("UnitPriceDiscount").alias("discount_sum"),
@@ -282,10 +283,10 @@ def product_metrics(sales: DataFrame) -> DataFrame:
         F.sum("units").alias("total_units_sold"),
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("revenue").alias("total_revenue"),
-        decimal_mean(F.sum("price_sum"), F.sum("lines"), 19, 4).alias("avg_selling_price"),
+        decimal_mean(F.sum("price_sum"), F.sum("price_n"), 19, 4).alias("avg_selling_price"),
         F.min("min_price").alias("min_selling_price"),
         F.max("max_price").alias("max_selling_price"),
-        decimal_mean(F.sum("discount_sum"), F.sum("lines"), 5, 4).alias("avg_discount_rate"),
+        decimal_mean(F.sum("discount_sum"), F.sum("discount_n"), 5, 4).alias("avg_discount_rate"),
         F.sum("discount_amount").alias("total_discount_amount"),
         F.min("first_date").alias("first_sale_date"),
         F.max("last_date").alias("last_sale_date"),

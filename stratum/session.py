@@ -43,12 +43,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     current = shared_dir(spark)
     if current:
         return current
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    try:
-        spark.sparkContext.setCheckpointDir(fallback)
-    except Exception:
-        pass
-    return fallback.rstrip("/")
+    spark.sparkContext.setCheckpointDir(fallback)
+    return shared_dir(spark) or fallback.rstrip("/")
 
 
 def checkpoint_ready(spark: SparkSession) -> None:
