@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratum.functions.keys import run_timestamp
 from stratum.operators.history import upsert_latest
 from stratum.operators.latest import latest_per_key
+from stratum.plans import sqlparts
 from stratum.sources.schema_check import enforce_schema
 from stratum.sources.schemas import LOAD_ORDER, SOURCE_KEYS, SOURCE_SCHEMAS, source_columns
 from stratum.sources.store import TableStore
@@ -130,3 +131,29 @@ def ingest_all(
     for part in counts[1:]:
         report = report.unionByName(part)
     return report.groupBy("table_name").agg(F.count("_one").alias("row_count"))
+
+
+# ---------------------------------------------------------------- expected results (DuckDB)
+
+def bronze_view_sql(table: str) -> str:
+    types = {f.name: f.dataType.typeName() for f in SOURCE_SCHEMAS[table].fields}
+    cols = ", ".join(f"{sqlparts.utc(c)} AS {c}" if types[c] == "timestamp" else c for c in BRONZE_VIEW_COLUMNS[table])
+    return f"SELECT {cols}, {sqlparts.RUN_TS_SQL} AS _loaded_at FROM src_{table}"
+
+
+BRONZE_CUSTOMER_VIEW_SQL = bronze_view_sql("customer")
+BRONZE_ADDRESS_VIEW_SQL = bronze_view_sql("address")
+BRONZE_CUSTOMERADDRESS_VIEW_SQL = bronze_view_sql("customeraddress")
+BRONZE_PRODUCT_VIEW_SQL = bronze_view_sql("product")
+BRONZE_PRODUCTMODEL_VIEW_SQL = bronze_view_sql("productmodel")
+BRONZE_SALESORDERHEADER_VIEW_SQL = bronze_view_sql("salesorderheader")
+BRONZE_SALESORDERDETAIL_VIEW_SQL = bronze_view_sql("salesorderdetail")
+
+
+def ingest_sql(table: str) -> str:
+    """The bronze table after loading every landed row (``_source_path`` left to the caller's check)."""
+    types = {f.name: f.dataType.typeName() for f in SOURCE_SCHEMAS[table].fields}
+    cols = ", ".join(f"{sqlparts.utc(c)} AS {c}" if types[c] == "timestamp" else c
+                     for c in (f.name for f in SOURCE_SCHEMAS[table].fields))
+    return (f"SELECT {cols}, NULL AS _source_path, {sqlparts.RUN_TS_SQL} AS _loaded_at "
+            f"FROM ({sqlparts.latest_sql(table)})")

@@ -15,6 +15,7 @@ from stratum.operators.history import (
     SCD_COLUMNS, change_feed, scd2_as_of, scd2_current, scd2_replay, scd2_superseded,
 )
 from stratum.operators.latest import latest_per_key
+from stratum.plans import sqlparts
 from stratum.sources.schemas import LANDED_COL, SOURCE_KEYS
 
 # Tracked (compared) columns per snapshot, in output order.
@@ -90,3 +91,59 @@ __all__ = [
     "SNAPSHOT_COLUMNS", "SNAPSHOT_TABLES", "SCD_COLUMNS", "snapshot_history", "current_rows",
     "superseded_rows", "rows_as_of", "state_at", "table_change_feed",
 ]
+
+
+# ---------------------------------------------------------------- expected results (DuckDB)
+
+def snapshot_history_sql(table: str) -> str:
+    return sqlparts.history_sql(table, snapshot_columns(table))
+
+
+ADDRESS_SNAPSHOT_SQL = snapshot_history_sql("address")
+CUSTOMER_SNAPSHOT_SQL = snapshot_history_sql("customer")
+CUSTOMERADDRESS_SNAPSHOT_SQL = snapshot_history_sql("customeraddress")
+PRODUCT_SNAPSHOT_SQL = snapshot_history_sql("product")
+PRODUCTMODEL_SNAPSHOT_SQL = snapshot_history_sql("productmodel")
+SALESORDERHEADER_SNAPSHOT_SQL = snapshot_history_sql("salesorderheader")
+SALESORDERDETAIL_SNAPSHOT_SQL = snapshot_history_sql("salesorderdetail")
+
+_PRODUCT_COLS = ", ".join(["ProductID", *SNAPSHOT_COLUMNS["product"]])
+
+CURRENT_PRODUCTS_SQL = f"SELECT {_PRODUCT_COLS} FROM ({PRODUCT_SNAPSHOT_SQL}) WHERE dbt_valid_to IS NULL"
+
+SUPERSEDED_VERSIONS_SQL = f"SELECT * FROM ({PRODUCT_SNAPSHOT_SQL}) WHERE dbt_valid_to IS NOT NULL"
+
+SNAPSHOT_AS_OF_SQL = f"""
+SELECT {_PRODUCT_COLS} FROM ({PRODUCT_SNAPSHOT_SQL})
+WHERE dbt_valid_from <= TIMESTAMP '2024-06-30 12:00:00'
+  AND (dbt_valid_to IS NULL OR dbt_valid_to > TIMESTAMP '2024-06-30 12:00:00')
+"""
+
+
+def _state_sql(day: str) -> str:
+    ties = "".join(f", {c} DESC NULLS LAST" for c in sqlparts.tiebreak_columns("product"))
+    vals = ", ".join(sqlparts.utc(c) + f" AS {c}" if c.endswith("Date") else c for c in SNAPSHOT_COLUMNS["product"])
+    return f"""SELECT ProductID, {vals} FROM (
+  SELECT *, row_number() OVER (PARTITION BY ProductID ORDER BY ModifiedDate DESC NULLS LAST,
+                               ingest_date DESC NULLS LAST{ties}) AS _rn
+  FROM src_product WHERE ingest_date <= DATE '{day}') WHERE _rn = 1"""
+
+
+def _change_feed_sql(d1: str, d2: str) -> str:
+    cols = SNAPSHOT_COLUMNS["product"]
+    differ = " OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in cols)
+    b_cols = ", ".join(f"b.{c}" for c in cols)
+    a_cols = ", ".join(f"a.{c}" for c in cols)
+    return f"""
+WITH b AS ({_state_sql(d1)}), a AS ({_state_sql(d2)})
+SELECT 'insert' AS _change_type, a.ProductID, {a_cols} FROM a WHERE a.ProductID NOT IN (SELECT ProductID FROM b)
+UNION ALL
+SELECT 'delete', b.ProductID, {b_cols} FROM b WHERE b.ProductID NOT IN (SELECT ProductID FROM a)
+UNION ALL
+SELECT 'update_preimage', b.ProductID, {b_cols} FROM b JOIN a ON a.ProductID = b.ProductID WHERE {differ}
+UNION ALL
+SELECT 'update_postimage', a.ProductID, {a_cols} FROM b JOIN a ON a.ProductID = b.ProductID WHERE {differ}
+"""
+
+
+CHANGE_FEED_SQL = _change_feed_sql("2024-12-31", "2025-12-31")

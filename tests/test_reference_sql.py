@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same_bag
 from conftest import duck_for
 from stratum import jobs
-from stratum.plans import gold, silver
+from stratum.plans import bronze, gold, marts, silver, snapshots
 
 CASES = [
     ("silver_customer", jobs.silver_customer, silver.SILVER_CUSTOMER_REFERENCE_SQL),
@@ -22,6 +22,28 @@ CASES = [
     ("gold_customer_lifetime_value", jobs.gold_customer_lifetime_value, gold.GOLD_CUSTOMER_LIFETIME_VALUE_SQL),
     ("rfm_segments_high_is_best", jobs.rfm_segments_high_is_best, gold.RFM_SEGMENTS_HIGH_IS_BEST_SQL),
     ("gold_product_performance", jobs.gold_product_performance, gold.GOLD_PRODUCT_PERFORMANCE_SQL),
+    ("bronze_customer_view", jobs.bronze_customer_view, bronze.BRONZE_CUSTOMER_VIEW_SQL),
+    ("bronze_address_view", jobs.bronze_address_view, bronze.BRONZE_ADDRESS_VIEW_SQL),
+    ("bronze_customeraddress_view", jobs.bronze_customeraddress_view, bronze.BRONZE_CUSTOMERADDRESS_VIEW_SQL),
+    ("bronze_product_view", jobs.bronze_product_view, bronze.BRONZE_PRODUCT_VIEW_SQL),
+    ("bronze_productmodel_view", jobs.bronze_productmodel_view, bronze.BRONZE_PRODUCTMODEL_VIEW_SQL),
+    ("bronze_salesorderheader_view", jobs.bronze_salesorderheader_view, bronze.BRONZE_SALESORDERHEADER_VIEW_SQL),
+    ("bronze_salesorderdetail_view", jobs.bronze_salesorderdetail_view, bronze.BRONZE_SALESORDERDETAIL_VIEW_SQL),
+    ("address_snapshot", jobs.address_snapshot, snapshots.ADDRESS_SNAPSHOT_SQL),
+    ("customer_snapshot", jobs.customer_snapshot, snapshots.CUSTOMER_SNAPSHOT_SQL),
+    ("customeraddress_snapshot", jobs.customeraddress_snapshot, snapshots.CUSTOMERADDRESS_SNAPSHOT_SQL),
+    ("product_snapshot", jobs.product_snapshot, snapshots.PRODUCT_SNAPSHOT_SQL),
+    ("productmodel_snapshot", jobs.productmodel_snapshot, snapshots.PRODUCTMODEL_SNAPSHOT_SQL),
+    ("salesorderheader_snapshot", jobs.salesorderheader_snapshot, snapshots.SALESORDERHEADER_SNAPSHOT_SQL),
+    ("salesorderdetail_snapshot", jobs.salesorderdetail_snapshot, snapshots.SALESORDERDETAIL_SNAPSHOT_SQL),
+    ("current_products", jobs.current_products, snapshots.CURRENT_PRODUCTS_SQL),
+    ("superseded_versions", jobs.superseded_versions, snapshots.SUPERSEDED_VERSIONS_SQL),
+    ("snapshot_as_of", jobs.snapshot_as_of, snapshots.SNAPSHOT_AS_OF_SQL),
+    ("change_feed", jobs.change_feed, snapshots.CHANGE_FEED_SQL),
+    ("dim_customer", jobs.dim_customer, marts.DIM_CUSTOMER_SQL),
+    ("dim_product", jobs.dim_product, marts.DIM_PRODUCT_SQL),
+    ("fact_sales", jobs.fact_sales, marts.FACT_SALES_SQL),
+    ("fact_sales_current", jobs.fact_sales_current, marts.FACT_SALES_CURRENT_SQL),
 ]
 
 
