@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stratum.functions.keys import surrogate_key
 from stratum.operators import layout
 from stratum.operators.latest import latest_per_key
-from stratum.plans import bronze, gold, insights, marts, quality, silver, snapshots, warehouse
+from stratum.plans import bronze, gold, insights, marts, quality, silver, snapshots, sqlparts, warehouse
 from stratum.session import checkpoint_ready, prepare, run_folder
 from stratum.sources.extracts import extract_incremental, land_partitioned, with_next_watermark
 from stratum.sources.schemas import LOAD_ORDER, SOURCE_KEYS, SOURCE_REQUIRED, SOURCE_SCHEMAS
@@ -537,3 +537,49 @@ def nightly_warehouse_run(spark, landing_dir, out_dir=None, run_date: str = DEFA
     """Ingest, snapshots, silver, gold, marts, data tests and layout for ``run_date``; rows per stored table."""
     store = _store(spark, "nightly", out_dir)
     return warehouse.nightly_run(spark, landing_dir, store, run_date)
+
+
+# ---------------------------------------------------------------- expected results (DuckDB)
+
+def _utc_cols(table: str) -> str:
+    return ", ".join(sqlparts.utc(f.name) + f" AS {f.name}" if f.dataType.typeName() == "timestamp" else f.name
+                     for f in SOURCE_SCHEMAS[table].fields)
+
+
+def _column_stats_sql() -> str:
+    text = "rtrim(rtrim(strftime({c}, '%Y-%m-%d %H:%M:%S.%f'), '0'), '.')"
+    parts = []
+    for f in SOURCE_SCHEMAS["salesorderdetail"].fields:
+        c, kind = f.name, f.dataType.typeName()
+        if c == "rowguid":
+            continue
+        v = sqlparts.utc(c) if kind == "timestamp" else c
+        lo, hi = f"min({v})", f"max({v})"
+        if kind == "timestamp":
+            lo, hi = text.format(c=lo), text.format(c=hi)
+        parts.append(f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) "
+                     f"AS null_count, count(DISTINCT {c}) AS distinct_count, CAST({lo} AS VARCHAR) AS min_value, "
+                     f"CAST({hi} AS VARCHAR) AS max_value FROM src_salesorderdetail")
+    return "\nUNION ALL\n".join(parts)
+
+
+_S = sqlparts.SILVER_SALESORDER_SQL
+_DETAIL = _utc_cols("salesorderdetail")
+
+SALES_SURROGATE_KEYS_SQL = f"""SELECT SalesOrderDetailID,
+  md5(coalesce(CAST(SalesOrderID AS VARCHAR), 'NULL') || '|' || coalesce(CAST(SalesOrderDetailID AS VARCHAR), 'NULL'))
+    AS line_sk,
+  md5(coalesce(CAST(SalesOrderID AS VARCHAR), 'NULL') || '|' || coalesce(CAST(ProductID AS VARCHAR), 'NULL') || '|' ||
+      coalesce(CAST(CustomerID AS VARCHAR), 'NULL')) AS order_product_sk FROM ({_S})"""
+
+INCREMENTAL_EXTRACT_SQL = f"""SELECT *, max(ModifiedDate) OVER () AS next_watermark FROM (
+  SELECT {_DETAIL} FROM src_salesorderdetail WHERE ModifiedDate >= TIMESTAMPTZ '2025-12-01 00:00:00+00')"""
+
+ORDER_LINE_EXTRACT_SQL = f"SELECT {_DETAIL} FROM src_salesorderdetail"
+
+PARTITION_BY_MONTH_SQL = f"""SELECT SalesOrderDetailID, OrderDate, CAST(date_trunc('month', OrderDate) AS DATE)
+  AS order_month FROM ({_S})"""
+
+ZORDER_REWRITE_SQL = f"SELECT SalesOrderDetailID, CustomerID, OrderDate, ProductID, LineTotal FROM ({_S})"
+
+COLUMN_STATS_SQL = _column_stats_sql()

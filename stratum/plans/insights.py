@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from stratum.functions.money import round_money
 from stratum.functions.text import trim_spaces, trim_upper
 from stratum.operators.history import scd2_current
-from stratum.plans.gold import gold_customer_lifetime_value, month_label
+from stratum.plans import sqlparts
+from stratum.plans.gold import clv_sql, gold_customer_lifetime_value, month_label
+from stratum.plans.snapshots import SNAPSHOT_COLUMNS
 
 UNKNOWN = "Unknown"
 
@@ -212,3 +214,75 @@ __all__ = [
     "product_profit_at_historical_cost", "segment_migration", "shipping_lead_times",
     "approx_monthly_distinct_counts", "scd2_current",
 ]
+
+
+# ---------------------------------------------------------------- expected results (DuckDB)
+
+_S = sqlparts.SILVER_SALESORDER_SQL
+
+SALES_BY_CATEGORY_MONTH_SQL = f"""
+WITH cat AS ({sqlparts.latest_sql('productcategory')}),
+pc AS (SELECT p.ProductID, trim(c.Name, ' ') AS category,
+              CASE WHEN c.ParentProductCategoryID IS NULL THEN trim(c.Name, ' ')
+                   ELSE coalesce(trim(par.Name, ' '), 'Unknown') END AS parent_category
+       FROM ({sqlparts.SILVER_PRODUCT_SQL}) p JOIN cat c ON p.ProductCategoryID = c.ProductCategoryID
+       LEFT JOIN cat par ON c.ParentProductCategoryID = par.ProductCategoryID)
+SELECT strftime(s.OrderDate, '%Y-%m') AS order_month, coalesce(pc.parent_category, 'Unknown') AS parent_category,
+       coalesce(pc.category, 'Unknown') AS category, CAST(sum(s.OrderQty) AS BIGINT) AS units,
+       {sqlparts.round2('sum(s.LineTotal)')} AS revenue, count(DISTINCT s.SalesOrderID) AS orders
+FROM ({_S}) s LEFT JOIN pc ON s.ProductID = pc.ProductID
+GROUP BY 1, 2, 3
+"""
+
+SALES_BY_SHIP_REGION_MONTH_SQL = f"""
+WITH a AS ({sqlparts.latest_sql('address')})
+SELECT strftime(s.OrderDate, '%Y-%m') AS order_month, coalesce(trim(a.CountryRegion, ' '), 'Unknown') AS country,
+       coalesce(trim(a.StateProvince, ' '), 'Unknown') AS state, {sqlparts.round2('sum(s.LineTotal)')} AS revenue,
+       count(DISTINCT s.SalesOrderID) AS orders, count(DISTINCT s.CustomerID) AS customers
+FROM ({_S}) s LEFT JOIN a ON s.ShipToAddressID = a.AddressID
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH cm AS (SELECT CustomerID, year(OrderDate) * 12 + month(OrderDate) AS m, sum(LineTotal) AS revenue
+            FROM ({_S}) GROUP BY 1, 2),
+c AS (SELECT *, min(m) OVER (PARTITION BY CustomerID) AS cohort FROM cm),
+g AS (SELECT cohort, CAST(m - cohort AS INTEGER) AS months_since, count(*) AS active_customers,
+             sum(revenue) AS revenue FROM c GROUP BY 1, 2)
+SELECT printf('%04d-%02d', (cohort - 1) // 12, (cohort - 1) % 12 + 1) AS cohort_month, months_since,
+       max(CASE WHEN months_since = 0 THEN active_customers END) OVER (PARTITION BY cohort) AS cohort_size,
+       active_customers, {sqlparts.round2('revenue')} AS revenue
+FROM g
+"""
+
+PRODUCT_PROFIT_AT_HISTORICAL_COST_SQL = f"""
+WITH h AS (SELECT ProductID, StandardCost, dbt_valid_to,
+                  CASE WHEN row_number() OVER (PARTITION BY ProductID ORDER BY dbt_valid_from) = 1 THEN NULL
+                       ELSE dbt_valid_from END AS vfrom
+           FROM ({sqlparts.history_sql('product', SNAPSHOT_COLUMNS['product'])})),
+x AS (SELECT s.ProductID, s.OrderQty, s.LineTotal, h.StandardCost
+      FROM ({_S}) s JOIN h ON s.ProductID = h.ProductID
+        AND (h.vfrom IS NULL OR h.vfrom <= CAST(s.OrderDate AS TIMESTAMP))
+        AND (h.dbt_valid_to IS NULL OR CAST(s.OrderDate AS TIMESTAMP) < h.dbt_valid_to))
+SELECT ProductID, CAST(sum(OrderQty) AS BIGINT) AS units, {sqlparts.round2('sum(LineTotal)')} AS revenue,
+       {sqlparts.round2('sum(StandardCost * OrderQty)')} AS cost,
+       {sqlparts.round2('sum(LineTotal) - sum(StandardCost * OrderQty)')} AS gross_profit
+FROM x GROUP BY ProductID
+"""
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH b AS (SELECT CustomerID, customer_segment AS seg FROM ({clv_sql('2025-01-01', False, '2025-01-01')})),
+a AS (SELECT CustomerID, customer_segment AS seg FROM ({clv_sql('2026-01-01')}))
+SELECT coalesce(b.seg, 'None') AS segment_before, coalesce(a.seg, 'None') AS segment_after, count(*) AS customers
+FROM b FULL OUTER JOIN a ON a.CustomerID = b.CustomerID GROUP BY 1, 2
+"""
+
+SHIPPING_LEAD_TIMES_SQL = f"""
+WITH o AS (SELECT DISTINCT SalesOrderID, OrderDate, DueDate, ShipDate, ShipMethod FROM ({_S}))
+SELECT strftime(OrderDate, '%Y-%m') AS order_month, upper(trim(ShipMethod, ' ')) AS ship_method,
+       count(*) AS orders, count(ShipDate) AS shipped,
+       avg(date_diff('day', OrderDate, ShipDate)) AS avg_days,
+       CAST(max(date_diff('day', OrderDate, ShipDate)) AS INTEGER) AS max_days,
+       count(*) FILTER (WHERE ShipDate > DueDate) AS late
+FROM o GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ from stratum.operators.checks import (
     check_accepted_values, check_unique, count_nulls, freshness, orphans, row_count, union_all,
 )
 from stratum.operators.latest import latest_per_key
+from stratum.plans import sqlparts
 from stratum.plans.gold import SEGMENT_LABELS
 from stratum.sources.schemas import LOAD_ORDER, SOURCE_KEYS, SOURCE_REQUIRED
 
@@ -218,3 +219,142 @@ def duplicate_extract_report(sources: dict[str, DataFrame]) -> DataFrame:
         "keys",
         "multi_version_keys",
     )
+
+
+# ---------------------------------------------------------------- expected results (DuckDB)
+
+_BUILT_SQL = {
+    "silver_customer": sqlparts.SILVER_CUSTOMER_SQL,
+    "silver_product": sqlparts.SILVER_PRODUCT_SQL,
+    "silver_salesorder": sqlparts.SILVER_SALESORDER_SQL,
+}
+
+
+def _unique_sql() -> str:
+    from stratum.plans import gold
+
+    built = dict(_BUILT_SQL, gold_sales_summary=gold.GOLD_SALES_SUMMARY_SQL,
+                 gold_customer_lifetime_value=gold.GOLD_CUSTOMER_LIFETIME_VALUE_SQL,
+                 gold_product_performance=gold.GOLD_PRODUCT_PERFORMANCE_SQL)
+    parts = []
+    for name, cols in UNIQUE_RULES.items():
+        key = cols[0]
+        parts.append(f"SELECT '{name}' AS table_name, CAST({key} AS VARCHAR) AS key_value, count(*) AS row_count "
+                     f"FROM ({built[name]}) WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_UNIQUE_KEYS_SQL = _unique_sql()
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for t in LOAD_ORDER:
+        for c in SOURCE_REQUIRED[t]:
+            parts.append(f"SELECT 'src_{t}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM src_{t}")
+    for name, cols in SILVER_REQUIRED.items():
+        for c in cols:
+            parts.append(f"SELECT '{name}', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM ({_BUILT_SQL[name]})")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+
+
+def _accepted_sql() -> str:
+    from stratum.plans import gold
+
+    labels = ", ".join(f"'{label}'" for label in SEGMENT_LABELS)
+    return (f"SELECT CustomerID, customer_segment FROM ({gold.GOLD_CUSTOMER_LIFETIME_VALUE_SQL}) "
+            f"WHERE customer_segment IS NOT NULL AND customer_segment NOT IN ({labels})")
+
+
+CHECK_ACCEPTED_SEGMENTS_SQL = _accepted_sql()
+
+
+def _freshness_sql(as_of: str = "2026-01-01 00:00:00") -> str:
+    parts = []
+    for t in LOAD_ORDER:
+        parts.append(f"""SELECT '{t}' AS table_name, m AS max_modified,
+  (epoch_us(TIMESTAMP '{as_of}') - epoch_us(m)) / 3600000000.0 AS age_hours,
+  CASE WHEN m IS NULL THEN 'error'
+       WHEN (epoch_us(TIMESTAMP '{as_of}') - epoch_us(m)) / 3600000000.0 > 48 THEN 'error'
+       WHEN (epoch_us(TIMESTAMP '{as_of}') - epoch_us(m)) / 3600000000.0 > 24 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT max({sqlparts.utc('ModifiedDate')}) AS m FROM src_{t})""")
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_FRESHNESS_SQL = _freshness_sql()
+
+_LATEST = {t: sqlparts.latest_sql(t) for t in LOAD_ORDER}
+
+
+def _integrity_sql() -> str:
+    parts = []
+    for rel, child, ref, parent, key in RELATIONS:
+        parts.append(f"SELECT '{rel}' AS relation, count(*) AS orphan_count FROM ({_LATEST[child]}) c "
+                     f"WHERE c.{ref} IS NOT NULL AND NOT EXISTS "
+                     f"(SELECT 1 FROM ({_LATEST[parent]}) p WHERE p.{key} = c.{ref})")
+    return "\nUNION ALL\n".join(parts)
+
+
+REFERENTIAL_INTEGRITY_CHECK_SQL = _integrity_sql()
+
+ORDER_TOTAL_RECONCILIATION_SQL = f"""
+SELECT SalesOrderID, sub_total, line_sum, CAST(sub_total - line_sum AS DECIMAL(38,4)) AS difference
+FROM (SELECT SalesOrderID, SubTotal AS sub_total, CAST(round(sum(LineTotal), 4) AS DECIMAL(38,4)) AS line_sum
+      FROM ({sqlparts.SILVER_SALESORDER_SQL}) GROUP BY SalesOrderID, SubTotal)
+WHERE sub_total <> line_sum
+"""
+
+
+def _late_sql() -> str:
+    gap = f"date_diff('day', {sqlparts.utc_date('ModifiedDate')}, ingest_date)"
+    parts = [f"""SELECT '{t}' AS table_name, ingest_date, count(*) AS rows,
+  count(*) FILTER (WHERE {gap} > 1) AS late_rows,
+  CAST(max(CASE WHEN {gap} > 1 THEN {gap} END) AS INTEGER) AS max_delay_days,
+  count(*) FILTER (WHERE ModifiedDate IS NULL) AS undated_rows
+FROM src_{t} GROUP BY ingest_date""" for t in LOAD_ORDER]
+    return "\nUNION ALL\n".join(parts)
+
+
+LATE_ARRIVAL_REPORT_SQL = _late_sql()
+
+
+def _duplicates_sql() -> str:
+    from stratum.sources.schemas import SOURCE_SCHEMAS
+
+    parts = []
+    for t in LOAD_ORDER:
+        cols = [f.name for f in SOURCE_SCHEMAS[t].fields]
+        no_day = ", ".join(c for c in cols if c != "ingest_date")
+        keys = ", ".join(SOURCE_KEYS[t])
+        parts.append(f"""SELECT '{t}' AS table_name, r AS rows, r - d AS exact_repeats, r - u - (r - d) AS relanded,
+  k AS keys, mv AS multi_version_keys
+FROM (SELECT (SELECT count(*) FROM src_{t}) AS r,
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM src_{t})) AS d,
+             (SELECT count(*) FROM (SELECT DISTINCT {no_day} FROM src_{t})) AS u,
+             (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM src_{t})) AS k,
+             (SELECT count(*) FROM (SELECT {keys} FROM src_{t} GROUP BY {keys}
+                HAVING count(DISTINCT ModifiedDate) + max(CASE WHEN ModifiedDate IS NULL THEN 1 ELSE 0 END) > 1))
+               AS mv)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+DUPLICATE_EXTRACT_REPORT_SQL = _duplicates_sql()
+
+
+def _row_count_sql() -> str:
+    from stratum.plans import gold, marts
+
+    built = dict(_BUILT_SQL, gold_sales_summary=gold.GOLD_SALES_SUMMARY_SQL,
+                 gold_customer_lifetime_value=gold.GOLD_CUSTOMER_LIFETIME_VALUE_SQL,
+                 gold_product_performance=gold.GOLD_PRODUCT_PERFORMANCE_SQL,
+                 dim_customer=marts.DIM_CUSTOMER_SQL, dim_product=marts.DIM_PRODUCT_SQL)
+    parts = [f"SELECT 'src_{t}' AS table_name, count(*) AS row_count FROM src_{t}" for t in LOAD_ORDER]
+    parts += [f"SELECT '{n}', count(*) FROM ({sql})" for n, sql in built.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+ROW_COUNT_AUDIT_SQL = _row_count_sql()
