@@ -1,78 +1,5 @@
-"""Shared fixtures: one local Spark session, the test-data folder and DuckDB views of the sources."""
+"""Make the shared fixtures visible to every test module."""
 
-from __future__ import annotations
+from fixtures import data_root, duck, scratch_dir, sf_dir, spark
 
-import os
-import sys
-import tempfile
-import time
-
-import pytest
-
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-os.environ["TZ"] = "UTC"
-time.tzset()
-
-SOURCE_TABLES = [
-    "src_customer", "src_address", "src_customeraddress", "src_product", "src_productmodel",
-    "src_productcategory", "src_salesorderheader", "src_salesorderdetail",
-]
-
-
-@pytest.fixture(scope="session")
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-@pytest.fixture(scope="session")
-def sf_dir(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-
-    from stratum.session import WAREHOUSE_CONF
-
-    scratch = tempfile.mkdtemp(prefix="stratum-tests-")
-    builder = (
-        SparkSession.builder.master("local[4]")
-        .appName("stratum-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", f"{scratch}/shared")
-    )
-    for key, value in WAREHOUSE_CONF.items():
-        builder = builder.config(key, value)
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture
-def scratch_dir() -> str:
-    return tempfile.mkdtemp(prefix="stratum-case-")
-
-
-def duck_for(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-@pytest.fixture(scope="session")
-def duck(sf_dir):
-    return duck_for(sf_dir)
+__all__ = ["data_root", "duck", "scratch_dir", "sf_dir", "spark"]

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_bag
-from conftest import duck_for
+from fixtures import duck_for
 from stratum import jobs
 from stratum.plans import bronze, gold, insights, marts, quality, silver, snapshots
 
