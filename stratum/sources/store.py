@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,46 +22,102 @@ log = logging.getLogger(__name__)
 
 
 class TableStore:
-    """Versioned Parquet tables under ``root`` (any Hadoop-supported URI)."""
+    """Versioned Parquet tables under ``root`` (any Hadoop-supported URI).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``register_views=True`` also exposes every table written as a temporary
+    view under its name, for SQL users of the same session.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, register_views: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.register_views = register_views
         self._current: dict[str, str] = {}
+        self._schemas: dict[str, object] = {}
+
+    def _fs_call(self, path: str):
+        """Hadoop FileSystem and Path for ``path`` through the JVM, or None where there is no JVM gateway."""
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is None:
+            return None
+        try:
+            jpath = jvm.org.apache.hadoop.fs.Path(path)
+            fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        except Exception:
+            return None
+        return fs, jpath
+
+    def _write_pointer(self, folder: str, text: str) -> None:
+        """Add a pointer file to ``folder``; names sort by creation, so the newest one wins.
+
+        The file is written under a hidden name and then renamed, so readers
+        never see a partial pointer; nothing is overwritten or removed.
+        """
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        handle = self._fs_call(folder)
+        if handle is None:
+            rows = [(text,)]
+            self.spark.createDataFrame(rows, "path string").coalesce(1).write.text(f"{folder}/{name}")
+            return
+        fs, _ = handle
+        jvm = self.spark._jvm
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.tmp")
+        out = fs.create(tmp, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"))
+
+    def _read_pointer(self, folder: str) -> str | None:
+        handle = self._fs_call(folder)
+        if handle is None:
+            try:
+                rows = self.spark.read.text(f"{folder}/*").select("value").collect()
+            except Exception:
+                return None
+            return rows[-1][0] if rows else None
+        fs, jfolder = handle
+        if not fs.exists(jfolder):
+            return None
+        names = sorted(st.getPath().getName() for st in fs.listStatus(jfolder)
+                       if not st.getPath().getName().startswith((".", "_")))
+        if not names:
+            return None
+        latest = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{names[-1]}")
+        if fs.getFileStatus(latest).isDirectory():
+            row = self.spark.read.text(f"{folder}/{names[-1]}").first()
+            return row[0] if row else None
+        stream = fs.open(latest)
+        try:
+            jio = self.spark._jvm.java.io
+            return jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _pointer_dir(self, name: str) -> str:
-        return f"{self.table_dir(name)}/_current"
+        return f"{self.table_dir(name)}/_CURRENT"
 
     def new_version_path(self, name: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.table_dir(name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
     def point(self, name: str, path: str, register: bool = True) -> None:
-        """Make ``path`` the current version of ``name`` (and a temp view of it, if ``register``)."""
-        (
-            self.spark.createDataFrame([(path,)], "path string")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .text(self._pointer_dir(name))
-        )
+        """Make ``path`` the current version of ``name`` (one small file, replaced by rename)."""
+        self._write_pointer(self._pointer_dir(name), path)
         self._current[name] = path
-        if register:
+        self._schemas.pop(name, None)
+        if register and self.register_views:
             self.spark.read.parquet(path).createOrReplaceTempView(re.sub(r"\W", "_", name))
 
     def current_path(self, name: str) -> str | None:
         if name in self._current:
             return self._current[name]
-        try:
-            row = self.spark.read.text(self._pointer_dir(name)).first()
-        except Exception:
-            return None
-        if row is None:
-            return None
-        self._current[name] = row[0]
-        return row[0]
+        path = self._read_pointer(self._pointer_dir(name))
+        if path:
+            self._current[name] = path
+        return path or None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -69,27 +126,31 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise KeyError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.parquet(path)
+        schema = self._schemas.get(name)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(path)
 
     def batch_version_path(self, name: str, batch_id: int) -> str:
-        return f"{self.table_dir(name)}/batch-{batch_id:012d}"
+        return f"{self.table_dir(name)}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
     def applied_batch(self, name: str) -> int:
         """Highest stream batch id whose result is the current version (-1 if none)."""
         path = self.current_path(name) or ""
         tail = path.rstrip("/").rsplit("/", 1)[-1]
-        return int(tail[6:]) if tail.startswith("batch-") else -1
+        return int(tail[6:18]) if tail.startswith("batch-") else -1
 
     def write_batch(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         """Store the result of stream batch ``batch_id`` as the new version of ``name``.
 
-        The version folder is named by the batch id and overwritten on retry,
-        so replaying a batch after a failure writes the same version again.
+        The version folder is named by the batch id (plus a unique suffix),
+        so a batch replayed after a failure is recognised and skipped; an
+        attempt that failed before moving the pointer leaves an unused folder.
         """
         path = self.batch_version_path(name, batch_id)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self.point(name, path)
-        return self.spark.read.parquet(path)
+        self._schemas[name] = df.schema
+        return self.read(name)
 
     def write(
         self,
@@ -107,5 +168,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.point(name, path)
+        if not partition_by:
+            self._schemas[name] = df.schema
         log.info("stored %s at %s", name, path)
-        return self.spark.read.parquet(path)
+        return self.read(name)

@@ -81,8 +81,8 @@ def history_stream(
         state = spark.read.parquet(f"{current}/state") if current else None
         new_history, new_state = extend_history(history, state, batch, keys, compared, run_hour)
         path = store.batch_version_path(name, batch_id)
-        new_history.write.mode("overwrite").parquet(f"{path}/history")
-        new_state.write.mode("overwrite").parquet(f"{path}/state")
+        new_history.write.mode("errorifexists").parquet(f"{path}/history")
+        new_state.write.mode("errorifexists").parquet(f"{path}/state")
         store.point(name, path, register=False)
 
     stream = read_extract_stream(spark, source_dir, table, max_files_per_trigger)
