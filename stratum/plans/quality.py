@@ -137,10 +137,17 @@ RELATIONS = [
 
 
 def referential_integrity_check(sources: dict[str, DataFrame]) -> DataFrame:
-    """Orphan references per relation over the latest row of each key."""
-    latest = {t: latest_per_key(df, SOURCE_KEYS[t]) for t, df in sources.items()}
+    """Orphan references per relation over the latest row of each key.
+
+    A child's reference is read from its latest row; a parent key exists if
+    any row of it exists, so the parent side is a distinct key list (a hash
+    aggregate), not a window.
+    """
+    children = {child for _, child, _, _, _ in RELATIONS}
+    latest = {t: latest_per_key(sources[t], SOURCE_KEYS[t]) for t in children}
     return union_all([
-        orphans(latest[child], ref, latest[parent], key, rel) for rel, child, ref, parent, key in RELATIONS
+        orphans(latest[child], ref, sources[parent].select(key).distinct(), key, rel)
+        for rel, child, ref, parent, key in RELATIONS
     ])
 
 
@@ -175,47 +182,52 @@ def late_arrival_report(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_extract_report(sources: dict[str, DataFrame]) -> DataFrame:
-    """Per source: rows, exact repeats, rows landed again on another day, keys and multi-version keys."""
+    """Per source: rows, exact repeats, rows landed again on another day, keys and multi-version keys.
+
+    Rows are grouped once by every column except the landing day, counting
+    rows and distinct landing days per group: distinct rows are the sum of
+    those day counts and distinct rows ignoring the day are the groups. A
+    single distinct aggregate is planned with one shuffle on the grouping
+    columns. Keys and their versions take one more aggregate per table.
+    """
     parts = []
     for t in LOAD_ORDER:
         if t not in sources:
             continue
         df = sources[t]
-        keys = SOURCE_KEYS[t]
-        cols = df.columns
-        no_day = [c for c in cols if c != "ingest_date"]
-        exact = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        undated = df.groupBy(*no_day).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.count(F.lit(1)).alias("value"))
-        versions = df.groupBy(*keys).agg(
-            (F.countDistinct("ModifiedDate") + F.max(F.col("ModifiedDate").isNull().cast("int"))).alias("v")
-        ).agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("v") > 1).alias("multi"))
-        metrics = union_all([
-            exact.select(F.lit("rows").alias("metric"), F.col("rows").cast("bigint").alias("value")),
-            exact.select(F.lit("distinct_rows").alias("metric"), F.col("distinct_rows").cast("bigint").alias("value")),
-            undated.select(F.lit("distinct_undated").alias("metric"), F.col("value").cast("bigint")),
-            versions.select(F.lit("keys").alias("metric"), F.col("keys").cast("bigint").alias("value")),
-            versions.select(F.lit("multi_version_keys").alias("metric"), F.col("multi").cast("bigint").alias("value")),
-        ])
-        parts.append(metrics.withColumn("table_name", F.lit(t)))
-    long = union_all(parts)
-
-    def metric(name: str):
-        return F.sum(F.when(F.col("metric") == name, F.col("value")))
-
-    wide = long.groupBy("table_name").agg(
-        metric("rows").alias("rows"),
-        metric("distinct_rows").alias("_distinct"),
-        metric("distinct_undated").alias("_distinct_undated"),
-        metric("keys").alias("keys"),
-        metric("multi_version_keys").alias("multi_version_keys"),
+        no_day = [c for c in df.columns if c != "ingest_date"]
+        rows = df.groupBy(*no_day).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.countDistinct(F.struct("ingest_date")).alias("days"),
+        ).agg(
+            F.sum("n").alias("rows"),
+            F.sum("days").alias("distinct_rows"),
+            F.count(F.lit(1)).alias("distinct_undated"),
+        )
+        versions = df.groupBy(*SOURCE_KEYS[t]).agg(
+            F.countDistinct(F.struct("ModifiedDate")).alias("v")
+        ).agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("v") > 1).alias("multi_version_keys"))
+        parts.append(rows.select(
+            F.lit(t).alias("table_name"),
+            F.col("rows").cast("bigint").alias("rows"),
+            F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
+            F.col("distinct_undated").cast("bigint").alias("distinct_undated"),
+            F.lit(None).cast("bigint").alias("keys"),
+            F.lit(None).cast("bigint").alias("multi_version_keys"),
+        ))
+        parts.append(versions.select(
+            F.lit(t).alias("table_name"),
+            *[F.lit(None).cast("bigint").alias(c) for c in ("rows", "distinct_rows", "distinct_undated")],
+            F.col("keys").cast("bigint"), F.col("multi_version_keys").cast("bigint"),
+        ))
+    wide = union_all(parts).groupBy("table_name").agg(
+        *[F.max(c).alias(c) for c in ("rows", "distinct_rows", "distinct_undated", "keys", "multi_version_keys")]
     )
     return wide.select(
         "table_name",
         "rows",
-        (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
-        (F.col("rows") - F.col("_distinct_undated") - (F.col("rows") - F.col("_distinct"))).alias("relanded"),
+        (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
+        (F.col("distinct_rows") - F.col("distinct_undated")).alias("relanded"),
         "keys",
         "multi_version_keys",
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.keys import run_timestamp
 from stratum.functions.text import blank_to_null, join_present, trim_lower, trim_spaces
+from stratum.operators.clean import require_not_null
 from stratum.operators.latest import latest_per_key
 from stratum.plans import sqlparts
 
@@ -26,7 +27,7 @@ def silver_customer(customer: DataFrame, loaded_at=None) -> DataFrame:
     Blank name parts stay ''. FullName joins the non-blank trimmed first, middle
     and last names with one space, '' when none are present.
     """
-    latest = latest_per_key(customer, ["CustomerID"]).filter(F.col("CustomerID").isNotNull())
+    latest = require_not_null(latest_per_key(customer, ["CustomerID"]), ["CustomerID"])
     trimmed = ["Title", "FirstName", "MiddleName", "LastName", "Suffix", "CompanyName", "SalesPerson"]
     return latest.select(
         "CustomerID",
@@ -42,9 +43,7 @@ def silver_customer(customer: DataFrame, loaded_at=None) -> DataFrame:
 
 def silver_product(product: DataFrame, loaded_at=None) -> DataFrame:
     """Latest product row with a name; blank colour and size become NULL; typed prices and dates."""
-    latest = latest_per_key(product, ["ProductID"]).filter(
-        F.col("ProductID").isNotNull() & F.col("Name").isNotNull()
-    )
+    latest = require_not_null(latest_per_key(product, ["ProductID"]), ["ProductID", "Name"])
     return latest.select(
         "ProductID",
         trim_spaces("Name").alias("Name"),
@@ -66,9 +65,7 @@ def silver_product(product: DataFrame, loaded_at=None) -> DataFrame:
 
 def silver_order_headers(header: DataFrame) -> DataFrame:
     """Latest header per order with a known customer, cleaned and typed."""
-    latest = latest_per_key(header, ["SalesOrderID"]).filter(
-        F.col("SalesOrderID").isNotNull() & F.col("CustomerID").isNotNull()
-    )
+    latest = require_not_null(latest_per_key(header, ["SalesOrderID"]), ["SalesOrderID", "CustomerID"])
     return latest.select(
         "SalesOrderID",
         F.col("RevisionNumber").cast("int").alias("RevisionNumber"),
@@ -95,7 +92,7 @@ def silver_order_headers(header: DataFrame) -> DataFrame:
 
 def silver_order_lines(detail: DataFrame) -> DataFrame:
     """Latest version of each order line, typed; LineTotal is kept as the source computed it."""
-    latest = latest_per_key(detail, ["SalesOrderDetailID"]).filter(F.col("SalesOrderDetailID").isNotNull())
+    latest = require_not_null(latest_per_key(detail, ["SalesOrderDetailID"]), ["SalesOrderDetailID"])
     return latest.select(
         "SalesOrderDetailID",
         "SalesOrderID",

@@ -34,3 +34,17 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 def with_source_dir(df: DataFrame, out: str = "_source_path") -> DataFrame:
     """Add the directory each row's file was read from (not the file name)."""
     return df.withColumn(out, F.regexp_replace(F.col("_metadata.file_path"), r"/[^/]*$", ""))
+
+
+def write_table(df: DataFrame, name: str, path: str, database: str | None = None) -> None:
+    """Replace the data and schema of a catalog table stored at an explicit location.
+
+    Creates the database if it is missing. Writing a table that the same job
+    reads is refused by Parquet tables; use ``TableStore`` for versioned
+    replacement in that case.
+    """
+    spark = df.sparkSession
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        name = f"{database}.{name}"
+    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)

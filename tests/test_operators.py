@@ -162,3 +162,13 @@ def test_zorder_keeps_rows_and_narrows_files_per_filter(spark, scratch_dir):
         return spark.read.parquet(path).filter("a < 100").select(F.input_file_name()).distinct().count()
 
     assert files_hit(clustered) < files_hit(plain)
+
+
+def test_lenient_casts_turn_bad_values_into_null(spark):
+    from stratum.operators.clean import cast_columns, require_not_null
+
+    df = spark.createDataFrame([("1",), ("x",), (None,)], "v string")
+    assert [r.v for r in cast_columns(df, {"v": "int"}, lenient=True).collect()] == [1, None, None]
+    assert require_not_null(cast_columns(df, {"v": "int"}, lenient=True), ["v"]).count() == 1
+    with pytest.raises(Exception):
+        cast_columns(df, {"v": "int"}).collect()
