@@ -122,7 +122,9 @@ def ingest_all(
     counts = []
     for table in tables:
         if table not in done:
-            ingest_table(spark, store, table, extract_path(landing_dir, table), loaded_at, keys=keys.get(table))
+            if not keys.get(table):
+                raise MissingKey(f"no key configured for table {table!r}; tables loaded so far stay in place")
+            ingest_table(spark, store, table, extract_path(landing_dir, table), loaded_at, keys=keys[table])
             done.add(table)
             store.write(done_name, spark.createDataFrame([(t,) for t in sorted(done)], "table_name string"))
         counts.append(store.read(f"bronze_{table}").select(F.lit(table).alias("table_name"),
