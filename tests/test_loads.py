@@ -97,3 +97,31 @@ def test_history_stream_restart_equals_batch_history(spark, sf_dir, scratch_dir)
                                   checkpoint, max_files_per_trigger=1)
     assert sorted(rows_of(streamed), key=repr) == sorted(rows_of(snapshot_history(src, "customer")), key=repr)
     assert os.path.isdir(checkpoint)
+
+
+def test_sketch_counts_stay_within_the_stated_error(spark, sf_dir):
+    from stratum import jobs
+
+    approx = {r.order_month: r for r in jobs.approx_monthly_distinct_counts(spark, sf_dir).collect()}
+    exact = {r.order_month: r for r in jobs.gold_sales_summary(spark, sf_dir).collect()}
+    assert set(approx) == set(exact)
+    errors = []
+    for month, e in exact.items():
+        a = approx[month]
+        errors += [abs(a.total_orders - e.total_orders) / e.total_orders,
+                   abs(a.unique_customers - e.unique_customers) / e.unique_customers]
+    assert max(errors) <= 0.05
+    assert sum(err <= 0.02 for err in errors) >= 0.95 * len(errors)
+
+
+def test_nightly_run_repeated_for_a_date_changes_nothing(spark, data_root, scratch_dir):
+    from stratum.plans.warehouse import nightly_run
+
+    small = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, scratch_dir)
+    first = {(r.step, r.table_name): r.row_count for r in nightly_run(spark, small, store, "2026-01-01").collect()}
+    history = sorted(rows_of(store.read("customer_snapshot")), key=repr)
+    second = {(r.step, r.table_name): r.row_count for r in nightly_run(spark, small, store, "2026-01-01").collect()}
+    assert first == second
+    assert sorted(rows_of(store.read("customer_snapshot")), key=repr) == history
+    assert store.read("data_quality_report").filter("test = 'unique' AND status = 'fail'").count() == 0
