@@ -85,7 +85,15 @@ def zorder_rewrite(df: DataFrame, cols: Sequence[str], n_files: int, bits: int =
     their min/max statistics. The caller writes the result.
     """
     z = z_order_value(df, cols, bits)
-    return df.withColumn("_z", z).repartitionByRange(n_files, "_z").sortWithinPartitions("_z").drop("_z")
+    # A hash of the whole row breaks ties between equal Z-values, so a very
+    # common combination of clustering values still spreads over several files.
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return (
+        df.withColumns({"_z": z, "_spread": spread})
+        .repartitionByRange(n_files, "_z", "_spread")
+        .sortWithinPartitions("_z")
+        .drop("_z", "_spread")
+    )
 
 
 def compact(df: DataFrame, n_files: int) -> DataFrame:
