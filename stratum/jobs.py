@@ -312,6 +312,10 @@ def fact_sales_current(spark, landing_dir) -> DataFrame:
 
 def _built(spark, landing_dir, run_ts, as_of, names) -> dict[str, DataFrame]:
     sales = _silver_sales(spark, landing_dir, run_ts)
+    if len(names) > 1:
+        # Several checks and models read the order lines; compute them once.
+        checkpoint_ready(spark)
+        sales = sales.checkpoint(eager=True)
     customers = silver.silver_customer(_src(spark, landing_dir, "customer"), run_ts)
     products = silver.silver_product(_src(spark, landing_dir, "product"), run_ts)
     builders = {
@@ -449,7 +453,7 @@ def partition_by_month(spark, landing_dir, out_dir=None, run_ts=DEFAULT_RUN_TS)
     store = _store(spark, "partition_by_month", out_dir)
     path = store.new_version_path("silver_salesorder_by_month")
     layout.write_partitioned(
-        layout.with_month_partition(_silver_sales(spark, landing_dir, run_ts), "OrderDate"), path, ["order_month"]
+        layout.with_month_partition(_silver_sales(spark, landing_dir, run_ts), "OrderDate"), path, "order_month"
     )
     store.point("silver_salesorder_by_month", path)
     return spark.read.parquet(path).select("SalesOrderDetailID", "OrderDate", "order_month")

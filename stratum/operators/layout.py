@@ -77,14 +77,19 @@ def z_order_value(df: DataFrame, cols: Sequence[str], bits: int = 10, rel_error:
     return z
 
 
-def zorder_rewrite(df: DataFrame, cols: Sequence[str], n_files: int, bits: int = 10) -> DataFrame:
+def bits_for(n_files: int, n_cols: int) -> int:
+    """Bits per column that resolve ``n_files`` ranges of the Z-curve with room to spare."""
+    return max(4, min(16, math.ceil(math.log2(max(n_files, 2)) / n_cols) + 4))
+
+
+def zorder_rewrite(df: DataFrame, cols: Sequence[str], n_files: int, bits: int | None = None) -> DataFrame:
     """Rows arranged so each output file covers a compact box of the clustering columns.
 
     Range-partitions on the Z-value into ``n_files`` partitions and sorts
     within each, so a filter on any one clustering column can skip files by
     their min/max statistics. The caller writes the result.
     """
-    z = z_order_value(df, cols, bits)
+    z = z_order_value(df, cols, bits or bits_for(n_files, len(cols)))
     # A hash of the whole row breaks ties between equal Z-values, so a very
     # common combination of clustering values still spreads over several files.
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
@@ -106,18 +111,19 @@ def with_month_partition(df: DataFrame, date_col: str, out: str = "order_month")
     return df.withColumn(out, F.trunc(F.col(date_col), "month"))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "errorifexists") -> None:
-    """Write Parquet partitioned by ``partition_cols``.
+def write_partitioned(
+    df: DataFrame, path: str, partition_col: str, n_tasks: int | None = None, mode: str = "errorifexists"
+) -> None:
+    """Write Parquet partitioned by ``partition_col``, one file per value and task.
 
-    The rebalance hint lets adaptive execution split large partitions into
-    several files and merge small ones, instead of one task per partition value.
+    Rows are range-partitioned on the partition value (then a row hash), so
+    each task writes a contiguous run of values and a very large value still
+    spreads over several tasks. ``n_tasks`` defaults to the shuffle partitions.
     """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode(mode)
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    from stratum.sources.extracts import clustered_for_partitions
+
+    n = n_tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered_for_partitions(df, partition_col, n).write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
 def column_stats(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

@@ -115,18 +115,14 @@ def ingest_all(
     """
     tables = tables or LOAD_ORDER
     keys = keys if keys is not None else SOURCE_KEYS
-    done_name = f"_ingest_done_{run_id}"
-    done = set()
-    if store.exists(done_name):
-        done = {r[0] for r in store.read(done_name).collect()}
+    progress = f"ingest-{run_id}"
     counts = []
     for table in tables:
-        if table not in done:
+        if not store.recorded(progress, table):
             if not keys.get(table):
                 raise MissingKey(f"no key configured for table {table!r}; tables loaded so far stay in place")
             ingest_table(spark, store, table, extract_path(landing_dir, table), loaded_at, keys=keys[table])
-            done.add(table)
-            store.write(done_name, spark.createDataFrame([(t,) for t in sorted(done)], "table_name string"))
+            store.record(progress, table)
         counts.append(store.read(f"bronze_{table}").select(F.lit(table).alias("table_name"),
                                                            F.lit(1).alias("_one")))
     report = counts[0]

@@ -126,6 +126,6 @@ def silver_salesorder(header: DataFrame, detail: DataFrame, loaded_at=None) -> D
 
 
 # Expected results in DuckDB over the source views (used by the tests).
-SILVER_CUSTOMER_REFERENCE_SQL = sqlparts.SILVER_CUSTOMER_SQL
-SILVER_PRODUCT_REFERENCE_SQL = sqlparts.SILVER_PRODUCT_SQL
-SILVER_SALESORDER_REFERENCE_SQL = sqlparts.SILVER_SALESORDER_SQL
+SILVER_CUSTOMER_SQL = sqlparts.SILVER_CUSTOMER_SQL
+SILVER_PRODUCT_SQL = sqlparts.SILVER_PRODUCT_SQL
+SILVER_SALESORDER_SQL = sqlparts.SILVER_SALESORDER_SQL

@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC clock, ANSI casts, adaptive execution with
-# skew handling, and no hash-based broadcast of tables that grow with the data.
+# Settings every job assumes: UTC clock, ANSI casts, and adaptive execution
+# with skew handling (broadcasts are chosen from measured sizes at run time).
 WAREHOUSE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -18,7 +18,6 @@ WAREHOUSE_CONF = {
     # one order, product or account may hold a large share of all lines.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

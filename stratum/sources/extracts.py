@@ -35,15 +35,39 @@ def with_next_watermark(increment: DataFrame, ts_col: str = CHANGED_COL) -> Data
     return increment.withColumn("next_watermark", F.lit(mark).cast("timestamp"))
 
 
-def land_partitioned(df: DataFrame, path: str, partition_col: str = LANDED_COL) -> None:
+def clustered_for_partitions(df: DataFrame, partition_col: str, n_tasks: int) -> DataFrame:
+    """Rows range-partitioned by ``partition_col`` (then a row hash) into ``n_tasks`` sorted tasks.
+
+    Each task covers a contiguous run of partition values and writes one file
+    per value; the row hash lets a very large value spread over several tasks.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return (
+        df.withColumn("_spread", spread)
+        .repartitionByRange(n_tasks, F.col(partition_col), F.col("_spread"))
+        .sortWithinPartitions(partition_col)
+        .drop("_spread")
+    )
+
+
+def land_partitioned(df: DataFrame, path: str, partition_col: str = LANDED_COL, n_tasks: int | None = None) -> None:
     """Write extracts under ``path`` partitioned by ``partition_col``, replacing only the partitions written.
 
     Dynamic partition overwrite leaves every other day untouched, so writing
-    a day again (a rerun) replaces just that day. The rebalance hint splits
-    a large day into several files.
+    a day again (a rerun) replaces just that day. ``n_tasks`` defaults to one
+    task per 128 MB of input files, and at least two tasks per core so that
+    many small partitions are still written in parallel.
     """
+    if n_tasks is None:
+        from stratum.operators.layout import file_count_for, input_bytes
+
+        parallel = 2 * df.sparkSession.sparkContext.defaultParallelism
+        try:
+            n_tasks = max(parallel, file_count_for(input_bytes(df)))
+        except Exception:
+            n_tasks = parallel
     (
-        df.hint("rebalance", partition_col)
+        clustered_for_partitions(df, partition_col, n_tasks)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -93,6 +93,13 @@ class TableStore:
         finally:
             stream.close()
 
+    def record(self, log: str, entry: str) -> None:
+        """Note ``entry`` as done in the progress log ``log`` (one small file per entry)."""
+        self._write_pointer(f"{self.root}/_progress/{log}/{entry}", entry)
+
+    def recorded(self, log: str, entry: str) -> bool:
+        return self._read_pointer(f"{self.root}/_progress/{log}/{entry}") is not None
+
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -12,9 +12,9 @@ from stratum import jobs
 from stratum.plans import bronze, gold, insights, marts, quality, silver, snapshots
 
 CASES = [
-    ("silver_customer", jobs.silver_customer, silver.SILVER_CUSTOMER_REFERENCE_SQL),
-    ("silver_product", jobs.silver_product, silver.SILVER_PRODUCT_REFERENCE_SQL),
-    ("silver_salesorder", jobs.silver_salesorder, silver.SILVER_SALESORDER_REFERENCE_SQL),
+    ("silver_customer", jobs.silver_customer, silver.SILVER_CUSTOMER_SQL),
+    ("silver_product", jobs.silver_product, silver.SILVER_PRODUCT_SQL),
+    ("silver_salesorder", jobs.silver_salesorder, silver.SILVER_SALESORDER_SQL),
     ("gold_sales_summary", jobs.gold_sales_summary, gold.GOLD_SALES_SUMMARY_SQL),
     ("gold_sales_summary_order_grain", jobs.gold_sales_summary_order_grain, gold.GOLD_SALES_SUMMARY_ORDER_GRAIN_SQL),
     ("customer_metrics", jobs.customer_metrics, gold.CUSTOMER_METRICS_SQL),
@@ -59,7 +59,7 @@ def _duck(folder: str):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, name, job, sql):
     path = os.path.join(data_root, folder)
     assert_same_bag(job(spark, path), _duck(path), sql)
 
@@ -92,6 +92,6 @@ MORE = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
-def test_checks_and_analyses_match_reference_sql(spark, data_root, folder, name, job, sql):
+def test_checks_and_analyses_match_expected_sql(spark, data_root, folder, name, job, sql):
     path = os.path.join(data_root, folder)
     assert_same_bag(job(spark, path), _duck(path), sql)
