@@ -253,11 +253,22 @@ def upsert_latest(
 ) -> DataFrame:
     """Upsert that never replaces a newer row with an older one.
 
-    The union of target and batch is reduced to the latest row per key by
-    the shared version rule, so batches may arrive in any order or grouping,
-    and loading a batch twice changes nothing. Rows with a NULL key part are
-    dropped.
+    The batch is reduced to its latest row per key; target rows whose key is
+    not in the batch pass through untouched, and only the rows of keys in the
+    batch (target and batch together) go through the version rule. The
+    target is matched against the batch's key list by a join that adaptive
+    execution broadcasts when the list is small, so the large table is
+    scanned but not shuffled. Batches may arrive in any order or grouping and
+    loading one twice changes nothing. Rows with a NULL key part are dropped.
     """
     keys = list(keys)
-    both = target.unionByName(source, allowMissingColumns=True).filter(_all_not_null(keys))
-    return latest_per_key(both, keys, changed_col, landed_col, extra_order=extra_order)
+    batch = latest_per_key(source.filter(_all_not_null(keys)), keys, changed_col, landed_col,
+                           extra_order=extra_order)
+    hits = batch.select(*keys, F.lit(True).alias("_in_batch"))
+    marked = target.join(hits, keys, "left")
+    untouched = marked.filter(F.col("_in_batch").isNull()).drop("_in_batch")
+    touched = marked.filter(F.col("_in_batch")).drop("_in_batch")
+    merged = latest_per_key(
+        touched.unionByName(batch, allowMissingColumns=True), keys, changed_col, landed_col, extra_order=extra_order
+    )
+    return untouched.unionByName(merged.select(*untouched.columns))
