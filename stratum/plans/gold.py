@@ -17,6 +17,7 @@ from stratum.functions.keys import run_date
 from stratum.functions.money import decimal_mean, round_money, safe_ratio
 from stratum.operators.ranking import SortKey, asc, desc, ntile
 from stratum.plans import sqlparts
+from stratum.session import materialize
 
 SEGMENT_LABELS = [
     "Champions", "Loyal Customers", "Potential Loyalists", "New Customers", "At Risk", "Lost", "Needs Attention",
@@ -224,7 +225,8 @@ def gold_customer_lifetime_value(
     ranking jobs reread it instead of recomputing it.
     """
     if metrics is None:
-        metrics = customer_metrics_raw(sales)
+        # Counted once and ranked three times: read the metrics from a checkpoint.
+        metrics = materialize(customer_metrics_raw(sales))
     scored = rfm_segments(
         rfm_scores(metrics, as_of=as_of, high_is_best=high_is_best, rows_per_bucket=rows_per_bucket)
     )

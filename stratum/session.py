@@ -110,3 +110,16 @@ def build_local(app: str = "stratum", cores: int = 8, shuffle_partitions: int =
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared folder so later passes reread it instead of its lineage.
+
+    Without a shared folder (a local session that set none) the DataFrame is
+    returned as it is: results stay the same, only the lineage is recomputed.
+    """
+    spark = df.sparkSession
+    if not shared_dir(spark):
+        return df
+    checkpoint_ready(spark)
+    return df.checkpoint(eager=True)
