@@ -531,6 +531,16 @@ def approx_monthly_distinct_counts(spark, landing_dir, run_ts=DEFAULT_RUN_TS) ->
     return insights.approx_monthly_distinct_counts(_silver_sales(spark, landing_dir, run_ts))
 
 
+def product_price_changes(spark, landing_dir) -> DataFrame:
+    """Every list price or standard cost change of every product, from the product history."""
+    return insights.product_price_changes(_history(spark, landing_dir, "product"))
+
+
+def repeat_customer_share(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Monthly orders and the share placed by customers who had bought in an earlier month."""
+    return insights.repeat_customer_share(_silver_sales(spark, landing_dir, run_ts))
+
+
 def as_of_date(value: str | dt.date) -> str:
     return str(value)[:10]
 

@@ -209,10 +209,59 @@ def approx_monthly_distinct_counts(sales: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
+def product_price_changes(product_history: DataFrame) -> DataFrame:
+    """Every change of a product's list price or standard cost, from its type-2 history.
+
+    One row per version whose price or cost differs from the version before
+    it: when it took effect, old and new values, and the list price change in
+    percent (2 places). Versions that changed other attributes only are skipped.
+    """
+    by_product = Window.partitionBy("ProductID").orderBy("dbt_valid_from")
+    versions = product_history.select(
+        "ProductID", "dbt_valid_from", "ListPrice", "StandardCost",
+        F.lag("ListPrice").over(by_product).alias("old_list_price"),
+        F.lag("StandardCost").over(by_product).alias("old_standard_cost"),
+        F.row_number().over(by_product).alias("_n"),
+    )
+    changed = versions.filter(
+        (F.col("_n") > 1)
+        & (~F.col("ListPrice").eqNullSafe(F.col("old_list_price"))
+           | ~F.col("StandardCost").eqNullSafe(F.col("old_standard_cost")))
+    )
+    pct = (F.col("ListPrice") - F.col("old_list_price")) / F.nullif(F.col("old_list_price"), F.lit(0)) * 100
+    return changed.select(
+        "ProductID",
+        F.col("dbt_valid_from").alias("changed_at"),
+        "old_list_price",
+        F.col("ListPrice").alias("new_list_price"),
+        round_money(pct).alias("list_price_change_pct"),
+        "old_standard_cost",
+        F.col("StandardCost").alias("new_standard_cost"),
+    )
+
+
+def repeat_customer_share(sales: DataFrame) -> DataFrame:
+    """Per order month: orders, orders from customers who had bought in an earlier month, and their share.
+
+    Lines fold to one row per order first; each customer's first order month
+    comes from a window per customer over those orders.
+    """
+    orders = sales.select("SalesOrderID", "CustomerID", "OrderDate").distinct()
+    orders = orders.withColumn("_m", _month_index("OrderDate"))
+    first = F.min("_m").over(Window.partitionBy("CustomerID"))
+    flagged = orders.withColumn("_repeat", F.col("_m") > first)
+    monthly = flagged.groupBy(month_label("OrderDate").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("_repeat").alias("repeat_orders")
+    )
+    return monthly.withColumn(
+        "repeat_share_pct", F.round(F.col("repeat_orders").cast("double") / F.col("orders") * 100, 1)
+    )
+
+
 __all__ = [
     "sales_by_category_month", "sales_by_ship_region_month", "customer_cohort_retention",
     "product_profit_at_historical_cost", "segment_migration", "shipping_lead_times",
-    "approx_monthly_distinct_counts", "scd2_current",
+    "approx_monthly_distinct_counts", "product_price_changes", "repeat_customer_share", "scd2_current",
 ]
 
 
@@ -286,3 +335,30 @@ SELECT strftime(OrderDate, '%Y-%m') AS order_month, upper(trim(ShipMethod, ' '))
        count(*) FILTER (WHERE ShipDate > DueDate) AS late
 FROM o GROUP BY 1, 2
 """
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH v AS (SELECT ProductID, dbt_valid_from, ListPrice, StandardCost,
+                  lag(ListPrice) OVER w AS old_list_price, lag(StandardCost) OVER w AS old_standard_cost,
+                  row_number() OVER w AS n
+           FROM ({sqlparts.history_sql('product', SNAPSHOT_COLUMNS['product'])})
+           WINDOW w AS (PARTITION BY ProductID ORDER BY dbt_valid_from))
+SELECT ProductID, dbt_valid_from AS changed_at, old_list_price, ListPrice AS new_list_price,
+       CASE WHEN old_list_price = 0 THEN NULL ELSE CAST(CAST(
+         sign(CAST((ListPrice - old_list_price) * 100000000 AS HUGEINT)) *
+         ((2 * abs(CAST((ListPrice - old_list_price) * 100000000 AS HUGEINT)) + CAST(old_list_price * 10000 AS HUGEINT))
+          // (2 * CAST(old_list_price * 10000 AS HUGEINT))) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) END
+         AS list_price_change_pct,
+       old_standard_cost, StandardCost AS new_standard_cost
+FROM v WHERE n > 1 AND (ListPrice IS DISTINCT FROM old_list_price OR StandardCost IS DISTINCT FROM old_standard_cost)
+"""
+
+REPEAT_CUSTOMER_SHARE_SQL = f"""
+WITH o AS (SELECT DISTINCT SalesOrderID, CustomerID, OrderDate, year(OrderDate) * 12 + month(OrderDate) AS m
+           FROM ({_S})),
+f AS (SELECT CustomerID, min(m) AS first_m FROM o GROUP BY CustomerID)
+SELECT strftime(OrderDate, '%Y-%m') AS order_month, count(*) AS orders,
+       count(*) FILTER (WHERE m > first_m) AS repeat_orders,
+       CAST((2 * count(*) FILTER (WHERE m > first_m) * 1000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10
+         AS repeat_share_pct
+FROM o JOIN f USING (CustomerID) GROUP BY 1
+"""

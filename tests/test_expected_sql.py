@@ -80,6 +80,8 @@ MORE = [
      insights.PRODUCT_PROFIT_AT_HISTORICAL_COST_SQL),
     ("segment_migration", jobs.segment_migration, insights.SEGMENT_MIGRATION_SQL),
     ("shipping_lead_times", jobs.shipping_lead_times, insights.SHIPPING_LEAD_TIMES_SQL),
+    ("product_price_changes", jobs.product_price_changes, insights.PRODUCT_PRICE_CHANGES_SQL),
+    ("repeat_customer_share", jobs.repeat_customer_share, insights.REPEAT_CUSTOMER_SHARE_SQL),
     ("sales_surrogate_keys", jobs.sales_surrogate_keys, jobs.SALES_SURROGATE_KEYS_SQL),
     ("incremental_extract", jobs.incremental_extract, jobs.INCREMENTAL_EXTRACT_SQL),
     ("compact_table", jobs.compact_table, jobs.ORDER_LINE_EXTRACT_SQL),
