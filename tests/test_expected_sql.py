@@ -69,6 +69,7 @@ MORE = [
     ("check_not_null", jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     ("check_accepted_segments", jobs.check_accepted_segments, quality.CHECK_ACCEPTED_SEGMENTS_SQL),
     ("source_freshness", jobs.source_freshness, quality.SOURCE_FRESHNESS_SQL),
+    ("row_count_audit", jobs.row_count_audit, quality.ROW_COUNT_AUDIT_SQL),
     ("referential_integrity_check", jobs.referential_integrity_check, quality.REFERENTIAL_INTEGRITY_CHECK_SQL),
     ("order_total_reconciliation", jobs.order_total_reconciliation, quality.ORDER_TOTAL_RECONCILIATION_SQL),
     ("late_arrival_report", jobs.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
