@@ -172,3 +172,45 @@ def test_lenient_casts_turn_bad_values_into_null(spark):
     assert require_not_null(cast_columns(df, {"v": "int"}, lenient=True), ["v"]).count() == 1
     with pytest.raises(Exception):
         cast_columns(df, {"v": "int"}).collect()
+
+
+def test_history_as_of_each_run_returns_that_days_state(spark):
+    from stratum.operators.history import scd2_as_of
+
+    rng = random.Random(11)
+    src = source_df(spark, "address", _address_rows(rng, 15, 7))
+    keys, cmp = ["AddressID"], ["City", "CountryRegion"]
+    history = scd2_replay(src, keys, cmp)
+    for d in sorted({r.ingest_date for r in src.select("ingest_date").distinct().collect()}):
+        state = latest_per_key(src.filter(F.col("ingest_date") <= F.lit(d)), keys).select(*keys, *cmp)
+        as_of = scd2_as_of(history, version_start(F.lit(d), 2)).select(*keys, *cmp)
+        assert sorted(as_of.collect(), key=repr) == sorted(state.collect(), key=repr)
+    versions = sorted(history.collect(), key=lambda r: (r.AddressID, r.dbt_valid_from))
+    for a, b in zip(versions, versions[1:]):
+        if a.AddressID == b.AddressID:
+            assert a.dbt_valid_to == b.dbt_valid_from
+
+
+def test_upsert_is_idempotent_and_order_free_for_generated_batches(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.fixed_dictionaries({
+        "AddressID": st.integers(0, 4),
+        "City": st.sampled_from(["x", "y", None]),
+        "ModifiedDate": st.one_of(st.none(), st.integers(1, 5).map(ts)),
+        "ingest_date": st.integers(1, 5).map(day),
+        "rowguid": st.just("r"),
+    })
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=12), st.lists(row, min_size=1, max_size=12))
+    def check(first, second):
+        a, b = source_df(spark, "address", first), source_df(spark, "address", second)
+        ab = upsert_latest(upsert_latest(a.limit(0), a, ["AddressID"]), b, ["AddressID"])
+        ba = upsert_latest(upsert_latest(b.limit(0), b, ["AddressID"]), a, ["AddressID"])
+        again = upsert_latest(ab, b, ["AddressID"])
+        assert sorted(ab.collect(), key=repr) == sorted(ba.collect(), key=repr)
+        assert sorted(again.collect(), key=repr) == sorted(ab.collect(), key=repr)
+
+    check()
