@@ -49,9 +49,11 @@ def _sources(spark: SparkSession, landing_dir: str, tables=None) -> dict[str, Da
     return {t: _src(spark, landing_dir, t) for t in (tables or LOAD_ORDER)}
 
 
-def _silver_sales(spark: SparkSession, landing_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def _silver_sales(spark: SparkSession, landing_dir: str, run_ts=DEFAULT_RUN_TS, columns=None) -> DataFrame:
+    """Silver order lines; ``columns`` narrows what is read to what the caller uses."""
     return silver.silver_salesorder(
-        _src(spark, landing_dir, "salesorderheader"), _src(spark, landing_dir, "salesorderdetail"), run_ts
+        _src(spark, landing_dir, "salesorderheader"), _src(spark, landing_dir, "salesorderdetail"), run_ts,
+        columns=columns,
     )
 
 
@@ -148,22 +150,22 @@ def silver_salesorder(spark, landing_dir, out_dir=None, run_ts=DEFAULT_RUN_TS) -
 def gold_sales_summary(spark, landing_dir, out_dir=None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Monthly KPIs (header amounts once per line), stored sorted by month."""
     store = _store(spark, "gold_sales_summary", out_dir)
-    table = gold.gold_sales_summary(_silver_sales(spark, landing_dir, run_ts)).coalesce(1)
+    table = gold.gold_sales_summary(_silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT)).coalesce(1)
     return store.write("gold_sales_summary", table, sort_within=["order_month"])
 
 
 def gold_sales_summary_order_grain(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Monthly KPIs with each order's tax, freight and total counted once."""
-    return gold.gold_sales_summary(_silver_sales(spark, landing_dir, run_ts), header_grain="order")
+    return gold.gold_sales_summary(_silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT), header_grain="order")
 
 
 def customer_metrics(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Per buying customer: orders, revenue, average order value, dates, tenure, active months."""
-    return gold.customer_metrics(_silver_sales(spark, landing_dir, run_ts))
+    return gold.customer_metrics(_silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT))
 
 
 def _metrics(spark, landing_dir, run_ts, orders_before: str | None = None) -> DataFrame:
-    sales = _silver_sales(spark, landing_dir, run_ts)
+    sales = _silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT)
     if orders_before:
         sales = sales.filter(F.col("OrderDate") < F.to_date(F.lit(orders_before)))
     # The ranking reads the metrics several times; cut the lineage once.
@@ -206,13 +208,13 @@ def gold_product_performance(spark, landing_dir, out_dir=None, run_ts=DEFAULT_RU
     """Per product: volume, price range, discount, margin and profit; stored."""
     store = _store(spark, "gold_product_performance", out_dir)
     products = silver.silver_product(_src(spark, landing_dir, "product"), run_ts)
-    table = gold.gold_product_performance(_silver_sales(spark, landing_dir, run_ts), products)
+    table = gold.gold_product_performance(_silver_sales(spark, landing_dir, run_ts, gold.PRODUCT_INPUT), products)
     return store.write("gold_product_performance", table)
 
 
 def sales_surrogate_keys(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Stable hash keys per sales line and per order-product-customer."""
-    sales = _silver_sales(spark, landing_dir, run_ts)
+    sales = _silver_sales(spark, landing_dir, run_ts, ["SalesOrderDetailID", "SalesOrderID", "ProductID", "CustomerID"])
     return sales.select(
         "SalesOrderDetailID",
         surrogate_key("SalesOrderID", "SalesOrderDetailID").alias("line_sk"),
@@ -322,10 +324,12 @@ def _built(spark, landing_dir, run_ts, as_of, names) -> dict[str, DataFrame]:
         "silver_customer": lambda: customers,
         "silver_product": lambda: products,
         "silver_salesorder": lambda: sales,
-        "gold_sales_summary": lambda: gold.gold_sales_summary(sales),
+        "gold_sales_summary": lambda: gold.gold_sales_summary(
+            _silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT)),
         "gold_customer_lifetime_value": lambda: gold.gold_customer_lifetime_value(
             None, customers, as_of=as_of, metrics=_metrics(spark, landing_dir, run_ts)),
-        "gold_product_performance": lambda: gold.gold_product_performance(sales, products),
+        "gold_product_performance": lambda: gold.gold_product_performance(
+            _silver_sales(spark, landing_dir, run_ts, gold.PRODUCT_INPUT), products),
         "dim_customer": lambda: marts.dim_customer(
             _history(spark, landing_dir, "customer"), _history(spark, landing_dir, "customeraddress"),
             _history(spark, landing_dir, "address")),
@@ -384,7 +388,8 @@ def referential_integrity_check(spark, landing_dir) -> DataFrame:
 
 def order_total_reconciliation(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Orders whose SubTotal differs from the sum of their lines."""
-    return quality.order_total_reconciliation(_silver_sales(spark, landing_dir, run_ts))
+    return quality.order_total_reconciliation(
+        _silver_sales(spark, landing_dir, run_ts, quality.RECONCILIATION_INPUT))
 
 
 def late_arrival_report(spark, landing_dir) -> DataFrame:
@@ -492,43 +497,46 @@ def sales_by_category_month(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFr
     """Monthly units, revenue and orders per top-level and sub category."""
     categories = latest_per_key(_src(spark, landing_dir, "productcategory"), SOURCE_KEYS["productcategory"])
     products = silver.silver_product(_src(spark, landing_dir, "product"), run_ts)
-    return insights.sales_by_category_month(_silver_sales(spark, landing_dir, run_ts), products, categories)
+    sales = _silver_sales(spark, landing_dir, run_ts, insights.CATEGORY_INPUT)
+    return insights.sales_by_category_month(sales, products, categories)
 
 
 def sales_by_ship_region_month(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Monthly revenue, orders and customers by ship-to country and state."""
     addresses = latest_per_key(_src(spark, landing_dir, "address"), SOURCE_KEYS["address"])
-    return insights.sales_by_ship_region_month(_silver_sales(spark, landing_dir, run_ts), addresses)
+    return insights.sales_by_ship_region_month(_silver_sales(spark, landing_dir, run_ts, insights.REGION_INPUT),
+                                               addresses)
 
 
 def customer_cohort_retention(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Monthly first-order cohorts and how many of them order again in each later month."""
-    return insights.customer_cohort_retention(_silver_sales(spark, landing_dir, run_ts))
+    return insights.customer_cohort_retention(_silver_sales(spark, landing_dir, run_ts, insights.COHORT_INPUT))
 
 
 def product_profit_at_historical_cost(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Per product, gross profit at the standard cost valid on each order date."""
     return insights.product_profit_at_historical_cost(
-        _silver_sales(spark, landing_dir, run_ts), _history(spark, landing_dir, "product")
+        _silver_sales(spark, landing_dir, run_ts, insights.HISTORICAL_COST_INPUT), _history(spark, landing_dir, "product")
     )
 
 
 def segment_migration(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Customers moving between RFM segments from the 2025-01-01 run to the 2026-01-01 run."""
     checkpoint_ready(spark)
-    sales = _silver_sales(spark, landing_dir, run_ts).checkpoint(eager=True)
+    sales = _silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT).checkpoint(eager=True)
     customers = silver.silver_customer(_src(spark, landing_dir, "customer"), run_ts)
     return insights.segment_migration(sales, customers)
 
 
 def shipping_lead_times(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Days from order to shipment per month and ship method."""
-    return insights.shipping_lead_times(_silver_sales(spark, landing_dir, run_ts))
+    return insights.shipping_lead_times(_silver_sales(spark, landing_dir, run_ts, insights.SHIPPING_INPUT))
 
 
 def approx_monthly_distinct_counts(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Monthly distinct orders and customers estimated by sketches (about 1% error)."""
-    return insights.approx_monthly_distinct_counts(_silver_sales(spark, landing_dir, run_ts))
+    return insights.approx_monthly_distinct_counts(
+        _silver_sales(spark, landing_dir, run_ts, insights.DISTINCT_COUNT_INPUT))
 
 
 def product_price_changes(spark, landing_dir) -> DataFrame:
@@ -538,7 +546,7 @@ def product_price_changes(spark, landing_dir) -> DataFrame:
 
 def repeat_customer_share(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Monthly orders and the share placed by customers who had bought in an earlier month."""
-    return insights.repeat_customer_share(_silver_sales(spark, landing_dir, run_ts))
+    return insights.repeat_customer_share(_silver_sales(spark, landing_dir, run_ts, insights.DISTINCT_COUNT_INPUT))
 
 
 def as_of_date(value: str | dt.date) -> str:
@@ -580,11 +588,13 @@ def _column_stats_sql() -> str:
 _S = sqlparts.SILVER_SALESORDER_SQL
 _DETAIL = _utc_cols("salesorderdetail")
 
+_KEYS_S = sqlparts.silver_salesorder_sql(["SalesOrderDetailID", "SalesOrderID", "ProductID", "CustomerID"])
+
 SALES_SURROGATE_KEYS_SQL = f"""SELECT SalesOrderDetailID,
   md5(coalesce(CAST(SalesOrderID AS VARCHAR), 'NULL') || '|' || coalesce(CAST(SalesOrderDetailID AS VARCHAR), 'NULL'))
     AS line_sk,
   md5(coalesce(CAST(SalesOrderID AS VARCHAR), 'NULL') || '|' || coalesce(CAST(ProductID AS VARCHAR), 'NULL') || '|' ||
-      coalesce(CAST(CustomerID AS VARCHAR), 'NULL')) AS order_product_sk FROM ({_S})"""
+      coalesce(CAST(CustomerID AS VARCHAR), 'NULL')) AS order_product_sk FROM ({_KEYS_S})"""
 
 INCREMENTAL_EXTRACT_SQL = f"""SELECT *, max(ModifiedDate) OVER () AS next_watermark FROM (
   SELECT {_DETAIL} FROM src_salesorderdetail WHERE ModifiedDate >= TIMESTAMPTZ '2025-12-01 00:00:00+00')"""

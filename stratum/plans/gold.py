@@ -19,6 +19,11 @@ from stratum.operators.ranking import SortKey, asc, desc, ntile
 from stratum.plans import sqlparts
 from stratum.session import materialize
 
+# Silver columns each model reads; jobs ask silver for just these, so scans stay narrow.
+ORDER_INPUT = ["SalesOrderDetailID", "SalesOrderID", "CustomerID", "OrderDate", "OnlineOrderFlag", "TaxAmt",
+               "Freight", "TotalDue", "OrderQty", "LineTotal"]
+PRODUCT_INPUT = ["SalesOrderID", "ProductID", "OrderDate", "OrderQty", "UnitPrice", "UnitPriceDiscount", "LineTotal"]
+
 SEGMENT_LABELS = [
     "Champions", "Loyal Customers", "Potential Loyalists", "New Customers", "At Risk", "Lost", "Needs Attention",
 ]
@@ -338,7 +343,8 @@ __all__ = [
 
 # ---------------------------------------------------------------- expected results (DuckDB)
 
-_S = sqlparts.SILVER_SALESORDER_SQL
+_S = sqlparts.silver_salesorder_sql(ORDER_INPUT)
+_S_PRODUCT = sqlparts.silver_salesorder_sql(PRODUCT_INPUT)
 _mean = sqlparts.mean_round_sql
 _r2 = sqlparts.round2
 
@@ -447,7 +453,7 @@ WITH m AS (SELECT ProductID, CAST(sum(OrderQty) AS BIGINT) AS units, count(DISTI
                   min(UnitPrice) AS mn, max(UnitPrice) AS mx, sum(UnitPriceDiscount) AS disc_sum,
                   count(UnitPriceDiscount) AS disc_n, sum(UnitPriceDiscount * UnitPrice * OrderQty) AS disc_amt,
                   min(OrderDate) AS first_d, max(OrderDate) AS last_d
-           FROM ({_S}) GROUP BY ProductID)
+           FROM ({_S_PRODUCT}) GROUP BY ProductID)
 SELECT p.ProductID, p.Name AS product_name, p.ProductNumber, p.Color, p.StandardCost, p.ListPrice, p.Size, p.Weight,
        p.SellStartDate, p.SellEndDate, p.DiscontinuedDate, m.units AS total_units_sold, m.orders AS total_orders,
        {_r2('m.rev')} AS total_revenue, {_mean('m.price_sum', 'm.price_n', 4)} AS avg_selling_price,

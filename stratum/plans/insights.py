@@ -23,6 +23,14 @@ from stratum.plans.snapshots import SNAPSHOT_COLUMNS
 
 UNKNOWN = "Unknown"
 
+# Silver columns each analysis reads; jobs ask silver for just these.
+CATEGORY_INPUT = ["SalesOrderID", "ProductID", "OrderDate", "OrderQty", "LineTotal"]
+REGION_INPUT = ["SalesOrderID", "CustomerID", "OrderDate", "ShipToAddressID", "LineTotal"]
+COHORT_INPUT = ["CustomerID", "OrderDate", "LineTotal"]
+HISTORICAL_COST_INPUT = ["ProductID", "OrderDate", "OrderQty", "LineTotal"]
+SHIPPING_INPUT = ["SalesOrderID", "OrderDate", "DueDate", "ShipDate", "ShipMethod"]
+DISTINCT_COUNT_INPUT = ["SalesOrderID", "CustomerID", "OrderDate"]
+
 
 def sales_by_category_month(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Monthly units, revenue and orders per top-level and sub category.
@@ -269,6 +277,11 @@ __all__ = [
 
 _S = sqlparts.SILVER_SALESORDER_SQL
 
+
+def _silver(cols: list[str]) -> str:
+    return sqlparts.silver_salesorder_sql(cols)
+
+
 SALES_BY_CATEGORY_MONTH_SQL = f"""
 WITH cat AS ({sqlparts.latest_sql('productcategory')}),
 pc AS (SELECT p.ProductID, trim(c.Name, ' ') AS category,
@@ -279,7 +292,7 @@ pc AS (SELECT p.ProductID, trim(c.Name, ' ') AS category,
 SELECT strftime(s.OrderDate, '%Y-%m') AS order_month, coalesce(pc.parent_category, 'Unknown') AS parent_category,
        coalesce(pc.category, 'Unknown') AS category, CAST(sum(s.OrderQty) AS BIGINT) AS units,
        {sqlparts.round2('sum(s.LineTotal)')} AS revenue, count(DISTINCT s.SalesOrderID) AS orders
-FROM ({_S}) s LEFT JOIN pc ON s.ProductID = pc.ProductID
+FROM ({_silver(CATEGORY_INPUT)}) s LEFT JOIN pc ON s.ProductID = pc.ProductID
 GROUP BY 1, 2, 3
 """
 
@@ -288,13 +301,13 @@ WITH a AS ({sqlparts.latest_sql('address')})
 SELECT strftime(s.OrderDate, '%Y-%m') AS order_month, coalesce(trim(a.CountryRegion, ' '), 'Unknown') AS country,
        coalesce(trim(a.StateProvince, ' '), 'Unknown') AS state, {sqlparts.round2('sum(s.LineTotal)')} AS revenue,
        count(DISTINCT s.SalesOrderID) AS orders, count(DISTINCT s.CustomerID) AS customers
-FROM ({_S}) s LEFT JOIN a ON s.ShipToAddressID = a.AddressID
+FROM ({_silver(REGION_INPUT)}) s LEFT JOIN a ON s.ShipToAddressID = a.AddressID
 GROUP BY 1, 2, 3
 """
 
 CUSTOMER_COHORT_RETENTION_SQL = f"""
 WITH cm AS (SELECT CustomerID, year(OrderDate) * 12 + month(OrderDate) AS m, sum(LineTotal) AS revenue
-            FROM ({_S}) GROUP BY 1, 2),
+            FROM ({_silver(COHORT_INPUT)}) GROUP BY 1, 2),
 c AS (SELECT *, min(m) OVER (PARTITION BY CustomerID) AS cohort FROM cm),
 g AS (SELECT cohort, CAST(m - cohort AS INTEGER) AS months_since, count(*) AS active_customers,
              sum(revenue) AS revenue FROM c GROUP BY 1, 2)
@@ -310,7 +323,7 @@ WITH h AS (SELECT ProductID, StandardCost, dbt_valid_to,
                        ELSE dbt_valid_from END AS vfrom
            FROM ({sqlparts.history_sql('product', SNAPSHOT_COLUMNS['product'])})),
 x AS (SELECT s.ProductID, s.OrderQty, s.LineTotal, h.StandardCost
-      FROM ({_S}) s JOIN h ON s.ProductID = h.ProductID
+      FROM ({_silver(HISTORICAL_COST_INPUT)}) s JOIN h ON s.ProductID = h.ProductID
         AND (h.vfrom IS NULL OR h.vfrom <= CAST(s.OrderDate AS TIMESTAMP))
         AND (h.dbt_valid_to IS NULL OR CAST(s.OrderDate AS TIMESTAMP) < h.dbt_valid_to))
 SELECT ProductID, CAST(sum(OrderQty) AS BIGINT) AS units, {sqlparts.round2('sum(LineTotal)')} AS revenue,
@@ -327,7 +340,7 @@ FROM b FULL OUTER JOIN a ON a.CustomerID = b.CustomerID GROUP BY 1, 2
 """
 
 SHIPPING_LEAD_TIMES_SQL = f"""
-WITH o AS (SELECT DISTINCT SalesOrderID, OrderDate, DueDate, ShipDate, ShipMethod FROM ({_S}))
+WITH o AS (SELECT DISTINCT SalesOrderID, OrderDate, DueDate, ShipDate, ShipMethod FROM ({_silver(SHIPPING_INPUT)}))
 SELECT strftime(OrderDate, '%Y-%m') AS order_month, upper(trim(ShipMethod, ' ')) AS ship_method,
        count(*) AS orders, count(ShipDate) AS shipped,
        avg(date_diff('day', OrderDate, ShipDate)) AS avg_days,
@@ -354,7 +367,7 @@ FROM v WHERE n > 1 AND (ListPrice IS DISTINCT FROM old_list_price OR StandardCos
 
 REPEAT_CUSTOMER_SHARE_SQL = f"""
 WITH o AS (SELECT DISTINCT SalesOrderID, CustomerID, OrderDate, year(OrderDate) * 12 + month(OrderDate) AS m
-           FROM ({_S})),
+           FROM ({_silver(DISTINCT_COUNT_INPUT)})),
 f AS (SELECT CustomerID, min(m) AS first_m FROM o GROUP BY CustomerID)
 SELECT strftime(OrderDate, '%Y-%m') AS order_month, count(*) AS orders,
        count(*) FILTER (WHERE m > first_m) AS repeat_orders,

@@ -122,6 +122,9 @@ def data_quality_report(
     )
 
 
+# Silver columns the reconciliation reads.
+RECONCILIATION_INPUT = ["SalesOrderID", "SubTotal", "LineTotal"]
+
 # Child reference -> parent key, per relation.
 RELATIONS = [
     ("line_order", "salesorderdetail", "SalesOrderID", "salesorderheader", "SalesOrderID"),
@@ -316,7 +319,7 @@ REFERENTIAL_INTEGRITY_CHECK_SQL = _integrity_sql()
 ORDER_TOTAL_RECONCILIATION_SQL = f"""
 SELECT SalesOrderID, sub_total, line_sum, CAST(sub_total - line_sum AS DECIMAL(38,4)) AS difference
 FROM (SELECT SalesOrderID, SubTotal AS sub_total, CAST(round(sum(LineTotal), 4) AS DECIMAL(38,4)) AS line_sum
-      FROM ({sqlparts.SILVER_SALESORDER_SQL}) GROUP BY SalesOrderID, SubTotal)
+      FROM ({sqlparts.silver_salesorder_sql(RECONCILIATION_INPUT)}) GROUP BY SalesOrderID, SubTotal)
 WHERE sub_total <> line_sum
 """
 

@@ -63,45 +63,83 @@ def silver_product(product: DataFrame, loaded_at=None) -> DataFrame:
     )
 
 
-def silver_order_headers(header: DataFrame) -> DataFrame:
-    """Latest header per order with a known customer, cleaned and typed."""
-    latest = require_not_null(latest_per_key(header, ["SalesOrderID"]), ["SalesOrderID", "CustomerID"])
-    return latest.select(
-        "SalesOrderID",
-        F.col("RevisionNumber").cast("int").alias("RevisionNumber"),
-        F.to_date("OrderDate").alias("OrderDate"),
-        F.to_date("DueDate").alias("DueDate"),
-        F.to_date("ShipDate").alias("ShipDate"),
-        F.col("Status").cast("tinyint").alias("Status"),
-        F.col("OnlineOrderFlag").cast("boolean").alias("OnlineOrderFlag"),
-        trim_spaces("SalesOrderNumber").alias("SalesOrderNumber"),
-        blank_to_null("PurchaseOrderNumber").alias("PurchaseOrderNumber"),
-        blank_to_null("AccountNumber").alias("AccountNumber"),
-        "CustomerID",
-        "ShipToAddressID",
-        "BillToAddressID",
-        trim_spaces("ShipMethod").alias("ShipMethod"),
-        F.col("SubTotal").cast("decimal(19,4)").alias("SubTotal"),
-        F.col("TaxAmt").cast("decimal(19,4)").alias("TaxAmt"),
-        F.col("Freight").cast("decimal(19,4)").alias("Freight"),
-        F.col("TotalDue").cast("decimal(19,4)").alias("TotalDue"),
-        blank_to_null("Comment").alias("Comment"),
-        F.col("ModifiedDate").cast("timestamp").alias("ModifiedDate"),
-    )
+def _header_exprs() -> dict[str, Column]:
+    """Cleaned and typed header columns, by output name."""
+    return {
+        "RevisionNumber": F.col("RevisionNumber").cast("int"),
+        "OrderDate": F.to_date("OrderDate"),
+        "DueDate": F.to_date("DueDate"),
+        "ShipDate": F.to_date("ShipDate"),
+        "Status": F.col("Status").cast("tinyint"),
+        "OnlineOrderFlag": F.col("OnlineOrderFlag").cast("boolean"),
+        "SalesOrderNumber": trim_spaces("SalesOrderNumber"),
+        "PurchaseOrderNumber": blank_to_null("PurchaseOrderNumber"),
+        "AccountNumber": blank_to_null("AccountNumber"),
+        "CustomerID": F.col("CustomerID"),
+        "ShipToAddressID": F.col("ShipToAddressID"),
+        "BillToAddressID": F.col("BillToAddressID"),
+        "ShipMethod": trim_spaces("ShipMethod"),
+        "SubTotal": F.col("SubTotal").cast("decimal(19,4)"),
+        "TaxAmt": F.col("TaxAmt").cast("decimal(19,4)"),
+        "Freight": F.col("Freight").cast("decimal(19,4)"),
+        "TotalDue": F.col("TotalDue").cast("decimal(19,4)"),
+        "Comment": blank_to_null("Comment"),
+        "ModifiedDate": F.col("ModifiedDate").cast("timestamp"),
+    }
+
+
+def _line_exprs() -> dict[str, Column]:
+    """Typed order-line columns, by output name; LineTotal is kept as the source computed it."""
+    return {
+        "OrderQty": F.col("OrderQty").cast("int"),
+        "ProductID": F.col("ProductID"),
+        "UnitPrice": F.col("UnitPrice").cast("decimal(19,4)"),
+        "UnitPriceDiscount": F.col("UnitPriceDiscount").cast("decimal(5,4)"),
+        "LineTotal": F.col("LineTotal").cast("decimal(38,6)"),
+    }
+
+
+HEADER_COLUMNS = [
+    "RevisionNumber", "OrderDate", "DueDate", "ShipDate", "Status", "OnlineOrderFlag", "SalesOrderNumber",
+    "PurchaseOrderNumber", "AccountNumber", "CustomerID", "ShipToAddressID", "BillToAddressID", "ShipMethod",
+    "SubTotal", "TaxAmt", "Freight", "TotalDue", "Comment", "ModifiedDate",
+]
+LINE_COLUMNS = ["OrderQty", "ProductID", "UnitPrice", "UnitPriceDiscount", "LineTotal"]
 
 
-def silver_order_lines(detail: DataFrame) -> DataFrame:
-    """Latest version of each order line, typed; LineTotal is kept as the source computed it."""
-    latest = require_not_null(latest_per_key(detail, ["SalesOrderDetailID"]), ["SalesOrderDetailID"])
-    return latest.select(
-        "SalesOrderDetailID",
-        "SalesOrderID",
-        F.col("OrderQty").cast("int").alias("OrderQty"),
-        "ProductID",
-        F.col("UnitPrice").cast("decimal(19,4)").alias("UnitPrice"),
-        F.col("UnitPriceDiscount").cast("decimal(5,4)").alias("UnitPriceDiscount"),
-        F.col("LineTotal").cast("decimal(38,6)").alias("LineTotal"),
-    )
+def header_source_columns(columns) -> list[str]:
+    """Header source columns needed for the given silver columns (key, customer, change and landing always)."""
+    wanted = set(columns) | {"CustomerID"}
+    return ["SalesOrderID", *[c for c in HEADER_COLUMNS if c in wanted and c != "ModifiedDate"],
+            "ModifiedDate", "ingest_date"]
+
+
+def line_source_columns(columns) -> list[str]:
+    wanted = set(columns)
+    return ["SalesOrderDetailID", "SalesOrderID", *[c for c in LINE_COLUMNS if c in wanted],
+            "ModifiedDate", "ingest_date"]
+
+
+def silver_order_headers(header: DataFrame, columns=None) -> DataFrame:
+    """Latest header per order with a known customer, cleaned and typed.
+
+    Only the columns asked for (all by default) are read, so the latest-row
+    window, which orders by every column it sees, does not force a full scan.
+    """
+    cols = [c for c in HEADER_COLUMNS if columns is None or c in columns or c == "CustomerID"]
+    source = header.select(*header_source_columns(cols))
+    latest = require_not_null(latest_per_key(source, ["SalesOrderID"]), ["SalesOrderID", "CustomerID"])
+    exprs = _header_exprs()
+    return latest.select("SalesOrderID", *[exprs[c].alias(c) for c in cols])
+
+
+def silver_order_lines(detail: DataFrame, columns=None) -> DataFrame:
+    """Latest version of each order line, typed (only the columns asked for)."""
+    cols = [c for c in LINE_COLUMNS if columns is None or c in columns]
+    source = detail.select(*line_source_columns(cols))
+    latest = require_not_null(latest_per_key(source, ["SalesOrderDetailID"]), ["SalesOrderDetailID"])
+    exprs = _line_exprs()
+    return latest.select("SalesOrderDetailID", "SalesOrderID", *[exprs[c].alias(c) for c in cols])
 
 
 SILVER_SALESORDER_COLUMNS = [
@@ -112,20 +150,24 @@ SILVER_SALESORDER_COLUMNS = [
 ]
 
 
-def silver_salesorder(header: DataFrame, detail: DataFrame, loaded_at=None) -> DataFrame:
+def silver_salesorder(header: DataFrame, detail: DataFrame, loaded_at=None, columns=None) -> DataFrame:
     """One row per current order line joined to the current header of its order.
 
     Inner join: lines of unknown orders and orders without lines drop out.
-    Header values repeat on every line of the order.
+    Header values repeat on every line of the order. ``columns`` limits the
+    output (and what is read) to a subset of the silver columns, for models
+    that need only a few; rows and values are those of the full table.
     """
-    headers = silver_order_headers(header)
-    lines = silver_order_lines(detail)
+    out = [c for c in SILVER_SALESORDER_COLUMNS if columns is None or c in columns]
+    header_cols = [c for c in out if c in HEADER_COLUMNS]
+    line_cols = [c for c in out if c in LINE_COLUMNS]
+    headers = silver_order_headers(header, header_cols)
+    lines = silver_order_lines(detail, line_cols)
     joined = lines.join(headers, "SalesOrderID", "inner")
-    return joined.withColumn("_loaded_at", run_timestamp(loaded_at)).select(*SILVER_SALESORDER_COLUMNS)
-
+    return joined.withColumn("_loaded_at", run_timestamp(loaded_at)).select(*out)
 
 
 # Expected results in DuckDB over the source views (used by the tests).
 SILVER_CUSTOMER_SQL = sqlparts.SILVER_CUSTOMER_SQL
 SILVER_PRODUCT_SQL = sqlparts.SILVER_PRODUCT_SQL
-SILVER_SALESORDER_SQL = sqlparts.SILVER_SALESORDER_SQL
+SILVER_SALESORDER_SQL = sqlparts.silver_salesorder_sql()

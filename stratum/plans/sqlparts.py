@@ -20,14 +20,24 @@ def tiebreak_columns(table: str) -> list[str]:
             if f.name not in keys and f.name not in (CHANGED_COL, LANDED_COL, "rowguid")]
 
 
-def latest_sql(table: str) -> str:
-    """SELECT of the latest row per key of ``src_<table>``: newest change, NULL dates last, later landing, greatest values."""
+def latest_sql(table: str, columns: list[str] | None = None) -> str:
+    """SELECT of the latest row per key of ``src_<table>``: newest change, NULL dates last, later landing, greatest values.
+
+    With ``columns``, only those source columns (plus key, change and landing
+    columns) are read, and ties are settled on them.
+    """
     keys = ", ".join(SOURCE_KEYS[table])
-    ties = "".join(f", {c} DESC NULLS LAST" for c in tiebreak_columns(table))
+    ties_on = tiebreak_columns(table) if columns is None else [c for c in tiebreak_columns(table) if c in columns]
+    ties = "".join(f", {c} DESC NULLS LAST" for c in ties_on)
+    source = f"src_{table}"
+    if columns is not None:
+        keep = [f.name for f in SOURCE_SCHEMAS[table].fields
+                if f.name in columns or f.name in SOURCE_KEYS[table] or f.name in (CHANGED_COL, LANDED_COL)]
+        source = f"(SELECT {', '.join(keep)} FROM src_{table})"
     return (
         f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
         f"ORDER BY {CHANGED_COL} DESC NULLS LAST, {LANDED_COL} DESC NULLS LAST{ties}) AS _rn "
-        f"FROM src_{table}) WHERE _rn = 1"
+        f"FROM {source}) WHERE _rn = 1"
     )
 
 
@@ -62,32 +72,45 @@ def mean_round_sql(total: str, count: str, scale: int = 4, places: int = 2) -> s
     return f"CASE WHEN ({count}) = 0 THEN NULL ELSE CAST(CAST({q} AS DECIMAL(38,0)) / {10 ** places} AS DECIMAL(38,{places})) END"
 
 
-SILVER_HEADER_SQL = f"""
-SELECT SalesOrderID,
-       {utc_date('OrderDate')} AS OrderDate, {utc_date('DueDate')} AS DueDate, {utc_date('ShipDate')} AS ShipDate,
-       CAST(Status AS TINYINT) AS Status, OnlineOrderFlag,
-       {trim_sql('SalesOrderNumber')} AS SalesOrderNumber,
-       {blank_null_sql('PurchaseOrderNumber')} AS PurchaseOrderNumber,
-       {blank_null_sql('AccountNumber')} AS AccountNumber,
-       CustomerID, ShipToAddressID, BillToAddressID, {trim_sql('ShipMethod')} AS ShipMethod,
-       SubTotal, TaxAmt, Freight, TotalDue, {blank_null_sql('Comment')} AS Comment,
-       {utc('ModifiedDate')} AS ModifiedDate
-FROM ({latest_sql('salesorderheader')}) WHERE CustomerID IS NOT NULL
-"""
-
-SILVER_LINE_SQL = f"""
-SELECT SalesOrderDetailID, SalesOrderID, CAST(OrderQty AS INTEGER) AS OrderQty, ProductID, UnitPrice,
-       UnitPriceDiscount, LineTotal
-FROM ({latest_sql('salesorderdetail')})
-"""
-
-SILVER_SALESORDER_SQL = f"""
-SELECT d.SalesOrderDetailID, d.SalesOrderID, h.SalesOrderNumber, h.CustomerID, h.OrderDate, h.DueDate,
-       h.ShipDate, h.Status, h.OnlineOrderFlag, h.PurchaseOrderNumber, h.AccountNumber, h.ShipToAddressID,
-       h.BillToAddressID, h.ShipMethod, h.SubTotal, h.TaxAmt, h.Freight, h.TotalDue, h.Comment, d.ProductID,
-       d.OrderQty, d.UnitPrice, d.UnitPriceDiscount, d.LineTotal, h.ModifiedDate, {RUN_TS_SQL} AS _loaded_at
-FROM ({SILVER_LINE_SQL}) d JOIN ({SILVER_HEADER_SQL}) h ON d.SalesOrderID = h.SalesOrderID
-"""
+_HEADER_SQL_EXPRS = {
+    "OrderDate": utc_date("OrderDate"), "DueDate": utc_date("DueDate"), "ShipDate": utc_date("ShipDate"),
+    "Status": "CAST(Status AS TINYINT)", "OnlineOrderFlag": "OnlineOrderFlag",
+    "SalesOrderNumber": trim_sql("SalesOrderNumber"), "PurchaseOrderNumber": blank_null_sql("PurchaseOrderNumber"),
+    "AccountNumber": blank_null_sql("AccountNumber"), "CustomerID": "CustomerID",
+    "ShipToAddressID": "ShipToAddressID", "BillToAddressID": "BillToAddressID", "ShipMethod": trim_sql("ShipMethod"),
+    "SubTotal": "SubTotal", "TaxAmt": "TaxAmt", "Freight": "Freight", "TotalDue": "TotalDue",
+    "Comment": blank_null_sql("Comment"), "ModifiedDate": utc("ModifiedDate"),
+}
+_LINE_SQL_EXPRS = {
+    "ProductID": "ProductID", "OrderQty": "CAST(OrderQty AS INTEGER)", "UnitPrice": "UnitPrice",
+    "UnitPriceDiscount": "UnitPriceDiscount", "LineTotal": "LineTotal",
+}
+_SALES_ORDER = [
+    "SalesOrderDetailID", "SalesOrderID", "SalesOrderNumber", "CustomerID", "OrderDate", "DueDate",
+    "ShipDate", "Status", "OnlineOrderFlag", "PurchaseOrderNumber", "AccountNumber", "ShipToAddressID",
+    "BillToAddressID", "ShipMethod", "SubTotal", "TaxAmt", "Freight", "TotalDue", "Comment", "ProductID",
+    "OrderQty", "UnitPrice", "UnitPriceDiscount", "LineTotal", "ModifiedDate", "_loaded_at",
+]
+
+
+def silver_salesorder_sql(columns: list[str] | None = None) -> str:
+    """The silver order lines (all columns, or the listed ones) as a DuckDB statement."""
+    out = [c for c in _SALES_ORDER if columns is None or c in columns]
+    h_cols = [c for c in _HEADER_SQL_EXPRS if c in out or c == "CustomerID"]
+    l_cols = [c for c in _LINE_SQL_EXPRS if c in out]
+    header = (f"SELECT SalesOrderID, {', '.join(f'{_HEADER_SQL_EXPRS[c]} AS {c}' for c in h_cols)} "
+              f"FROM ({latest_sql('salesorderheader', h_cols)}) WHERE CustomerID IS NOT NULL")
+    line_list = "".join(f", {_LINE_SQL_EXPRS[c]} AS {c}" for c in l_cols)
+    lines = f"SELECT SalesOrderDetailID, SalesOrderID{line_list} FROM ({latest_sql('salesorderdetail', ['SalesOrderID', *l_cols])})"
+    pick = {c: f"h.{c}" for c in h_cols}
+    pick.update({c: f"d.{c}" for c in l_cols})
+    pick.update({"SalesOrderDetailID": "d.SalesOrderDetailID", "SalesOrderID": "d.SalesOrderID",
+                 "_loaded_at": f"{RUN_TS_SQL} AS _loaded_at"})
+    select = ", ".join(pick[c] for c in out)
+    return f"SELECT {select} FROM ({lines}) d JOIN ({header}) h ON d.SalesOrderID = h.SalesOrderID"
+
+
+SILVER_SALESORDER_SQL = silver_salesorder_sql()
 
 SILVER_CUSTOMER_SQL = f"""
 SELECT CustomerID, NameStyle, {trim_sql('Title')} AS Title, {trim_sql('FirstName')} AS FirstName,
