@@ -21,13 +21,27 @@ def _loaded_at(loaded_at) -> Column:
     return run_timestamp(loaded_at).alias("_loaded_at")
 
 
+# Source columns the customer and product models read: the password columns
+# and the product photo are never loaded, not even to settle ties.
+CUSTOMER_SOURCE_COLUMNS = [
+    "CustomerID", "NameStyle", "Title", "FirstName", "MiddleName", "LastName", "Suffix", "CompanyName",
+    "SalesPerson", "EmailAddress", "Phone", "ModifiedDate", "ingest_date",
+]
+PRODUCT_SOURCE_COLUMNS = [
+    "ProductID", "Name", "ProductNumber", "Color", "StandardCost", "ListPrice", "Size", "Weight",
+    "ProductCategoryID", "ProductModelID", "SellStartDate", "SellEndDate", "DiscontinuedDate", "ModifiedDate",
+    "ingest_date",
+]
+
+
 def silver_customer(customer: DataFrame, loaded_at=None) -> DataFrame:
     """Latest customer row, trimmed text, lower-case e-mail and a display FullName.
 
     Blank name parts stay ''. FullName joins the non-blank trimmed first, middle
     and last names with one space, '' when none are present.
     """
-    latest = require_not_null(latest_per_key(customer, ["CustomerID"]), ["CustomerID"])
+    source = customer.select(*CUSTOMER_SOURCE_COLUMNS)
+    latest = require_not_null(latest_per_key(source, ["CustomerID"]), ["CustomerID"])
     trimmed = ["Title", "FirstName", "MiddleName", "LastName", "Suffix", "CompanyName", "SalesPerson"]
     return latest.select(
         "CustomerID",
@@ -43,7 +57,8 @@ def silver_customer(customer: DataFrame, loaded_at=None) -> DataFrame:
 
 def silver_product(product: DataFrame, loaded_at=None) -> DataFrame:
     """Latest product row with a name; blank colour and size become NULL; typed prices and dates."""
-    latest = require_not_null(latest_per_key(product, ["ProductID"]), ["ProductID", "Name"])
+    source = product.select(*PRODUCT_SOURCE_COLUMNS)
+    latest = require_not_null(latest_per_key(source, ["ProductID"]), ["ProductID", "Name"])
     return latest.select(
         "ProductID",
         trim_spaces("Name").alias("Name"),

@@ -120,7 +120,8 @@ SELECT CustomerID, NameStyle, {trim_sql('Title')} AS Title, {trim_sql('FirstName
        concat_ws(' ', {blank_null_sql('FirstName')}, {blank_null_sql('MiddleName')}, {blank_null_sql('LastName')})
            AS FullName,
        {utc('ModifiedDate')} AS ModifiedDate, {RUN_TS_SQL} AS _loaded_at
-FROM ({latest_sql('customer')})
+FROM ({latest_sql('customer', ['NameStyle', 'Title', 'FirstName', 'MiddleName', 'LastName', 'Suffix',
+                                 'CompanyName', 'SalesPerson', 'EmailAddress', 'Phone'])})
 """
 
 SILVER_PRODUCT_SQL = f"""
@@ -129,7 +130,9 @@ SELECT ProductID, {trim_sql('Name')} AS Name, {trim_sql('ProductNumber')} AS Pro
        ProductCategoryID, ProductModelID, {utc_date('SellStartDate')} AS SellStartDate,
        {utc_date('SellEndDate')} AS SellEndDate, {utc_date('DiscontinuedDate')} AS DiscontinuedDate,
        {utc('ModifiedDate')} AS ModifiedDate, {RUN_TS_SQL} AS _loaded_at
-FROM ({latest_sql('product')}) WHERE Name IS NOT NULL
+FROM ({latest_sql('product', ['Name', 'ProductNumber', 'Color', 'StandardCost', 'ListPrice', 'Size', 'Weight',
+                               'ProductCategoryID', 'ProductModelID', 'SellStartDate', 'SellEndDate',
+                               'DiscontinuedDate'])}) WHERE Name IS NOT NULL
 """
 
 
