@@ -142,16 +142,17 @@ RELATIONS = [
 def referential_integrity_check(sources: dict[str, DataFrame]) -> DataFrame:
     """Orphan references per relation over the latest row of each key.
 
-    A child's reference is read from its latest row; a parent key exists if
-    any row of it exists, so the parent side is a distinct key list (a hash
+    A child's reference is read from its latest row, deduplicated on just the
+    key, the reference and the version columns; a parent key exists if any
+    row of it exists, so the parent side is a distinct key list (a hash
     aggregate), not a window.
     """
-    children = {child for _, child, _, _, _ in RELATIONS}
-    latest = {t: latest_per_key(sources[t], SOURCE_KEYS[t]) for t in children}
-    return union_all([
-        orphans(latest[child], ref, sources[parent].select(key).distinct(), key, rel)
-        for rel, child, ref, parent, key in RELATIONS
-    ])
+    parts = []
+    for rel, child, ref, parent, key in RELATIONS:
+        keys = SOURCE_KEYS[child]
+        narrow = sources[child].select(*dict.fromkeys([*keys, ref, "ModifiedDate", "ingest_date"]))
+        parts.append(orphans(latest_per_key(narrow, keys), ref, sources[parent].select(key).distinct(), key, rel))
+    return union_all(parts)
 
 
 def order_total_reconciliation(sales: DataFrame) -> DataFrame:
@@ -308,7 +309,8 @@ _LATEST = {t: sqlparts.latest_sql(t) for t in LOAD_ORDER}
 def _integrity_sql() -> str:
     parts = []
     for rel, child, ref, parent, key in RELATIONS:
-        parts.append(f"SELECT '{rel}' AS relation, count(*) AS orphan_count FROM ({_LATEST[child]}) c "
+        parts.append(f"SELECT '{rel}' AS relation, count(*) AS orphan_count "
+                     f"FROM ({sqlparts.latest_sql(child, [ref])}) c "
                      f"WHERE c.{ref} IS NOT NULL AND NOT EXISTS "
                      f"(SELECT 1 FROM ({_LATEST[parent]}) p WHERE p.{key} = c.{ref})")
     return "\nUNION ALL\n".join(parts)
