@@ -14,6 +14,7 @@ drives recency. The defaults describe the nightly run of 2026-01-01 at
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -471,7 +472,8 @@ def column_stats(spark, landing_dir) -> DataFrame:
     """
     path = extract_path(landing_dir, "salesorderdetail")
     try:
-        layout.analyze_for_optimizer(spark, "src_salesorderdetail_stats", path)
+        name = f"src_salesorderdetail_{hashlib.md5(path.encode('utf-8')).hexdigest()[:12]}"
+        layout.analyze_for_optimizer(spark, name, path)
     except Exception as exc:  # statistics are an optimisation; the report still runs
         log.warning("could not store optimizer statistics: %s", exc)
     return layout.column_stats(_src(spark, landing_dir, "salesorderdetail"), exclude=["rowguid"])
