@@ -47,7 +47,7 @@ CASES = [
 ]
 
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["sf0.01", "odd", "sf0.001"]
 _DUCKS: dict[str, object] = {}
 
 
