@@ -47,7 +47,7 @@ CASES = [
 ]
 
 
-FOLDERS = ["sf0.01", "odd", "sf0.001"]
+FOLDERS = [os.environ["STRATUM_TEST_FOLDER"]] if os.environ.get("STRATUM_TEST_FOLDER") else ["sf0.01", "odd", "sf0.001"]
 _DUCKS: dict[str, object] = {}
 
 
