@@ -13,7 +13,6 @@ drives recency. The defaults describe the nightly run of 2026-01-01 at
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import logging
 
@@ -551,10 +550,6 @@ def repeat_customer_share(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFram
     return insights.repeat_customer_share(_silver_sales(spark, landing_dir, run_ts, insights.DISTINCT_COUNT_INPUT))
 
 
-def as_of_date(value: str | dt.date) -> str:
-    return str(value)[:10]
-
-
 # ---------------------------------------------------------------- nightly run
 
 def nightly_warehouse_run(spark, landing_dir, out_dir=None, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.keys import run_date
 from stratum.functions.money import decimal_mean, round_money, safe_ratio
-from stratum.operators.ranking import SortKey, asc, desc, ntile
+from stratum.operators.ranking import asc, desc, ntile
 from stratum.plans import sqlparts
 from stratum.session import materialize
 
@@ -336,7 +336,7 @@ def gold_product_performance(sales: DataFrame, products: DataFrame) -> DataFrame
 
 
 __all__ = [
-    "SortKey", "gold_sales_summary", "customer_metrics", "customer_metrics_raw", "rfm_scores", "rfm_segments",
+    "gold_sales_summary", "customer_metrics", "customer_metrics_raw", "rfm_scores", "rfm_segments",
     "gold_customer_lifetime_value", "product_metrics", "gold_product_performance", "SEGMENT_LABELS",
 ]
 

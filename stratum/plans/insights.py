@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stratum.functions.money import round_money
 from stratum.functions.text import trim_spaces, trim_upper
-from stratum.operators.history import scd2_current
 from stratum.plans import sqlparts
 from stratum.plans.gold import clv_sql, gold_customer_lifetime_value, month_label
 from stratum.plans.snapshots import SNAPSHOT_COLUMNS
@@ -269,7 +268,7 @@ def repeat_customer_share(sales: DataFrame) -> DataFrame:
 __all__ = [
     "sales_by_category_month", "sales_by_ship_region_month", "customer_cohort_retention",
     "product_profit_at_historical_cost", "segment_migration", "shipping_lead_times",
-    "approx_monthly_distinct_counts", "product_price_changes", "repeat_customer_share", "scd2_current",
+    "approx_monthly_distinct_counts", "product_price_changes", "repeat_customer_share",
 ]
 
 

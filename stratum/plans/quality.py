@@ -36,9 +36,6 @@ SILVER_REQUIRED: dict[str, list[str]] = {
     ],
 }
 
-LAYER_OF = {"source": "source", "silver": "silver", "gold": "gold"}
-
-
 def raw_name(table: str) -> str:
     return f"src_{table}"
 
