@@ -41,12 +41,26 @@ def _numeric(c: str, dtype: T.DataType) -> Column:
     return F.col(c).cast("double")
 
 
-def _rank_bucket(value: Column, bounds: list[float]) -> Column:
-    """Index of ``value`` among sorted bounds (binary search of literals); NULL sorts first."""
+def _rank_bucket(value: Column, quantiles: list[float]) -> Column:
+    """Rank bucket of ``value`` (0..len(quantiles)) from sorted quantiles, by binary search of literals.
+
+    A value that fills several quantiles (a hot key) takes the position of its
+    last one, so the buckets of other values keep spanning the whole range and
+    every bit of the bucket number stays useful. NULL sorts first.
+    """
+    bounds, positions = [], []
+    for i, q in enumerate(quantiles):
+        if q is None:
+            continue
+        if bounds and q == bounds[-1]:
+            positions[-1] = i + 1
+        else:
+            bounds.append(q)
+            positions.append(i + 1)
 
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
-            return F.lit(lo)
+            return F.lit(0 if lo == 0 else positions[lo - 1])
         mid = (lo + hi) // 2
         return F.when(value >= F.lit(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
 
@@ -67,13 +81,13 @@ def z_order_value(df: DataFrame, cols: Sequence[str], bits: int = 10, rel_error:
     quantiles = numeric.approxQuantile(list(cols), probs, rel_error)
     buckets = []
     for c, qs in zip(cols, quantiles):
-        bounds = sorted(set(q for q in qs if q is not None))
-        buckets.append(_rank_bucket(_numeric(c, types[c]), bounds).cast("long"))
+        buckets.append(_rank_bucket(_numeric(c, types[c]), sorted(q for q in qs if q is not None)).cast("long"))
+    # The first column listed takes the most significant bit of each level.
     z = F.lit(0).cast("long")
     n = len(cols)
     for bit in range(bits):
         for i, b in enumerate(buckets):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1).cast("long")), bit * n + i))
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1).cast("long")), bit * n + (n - 1 - i)))
     return z
 
 
