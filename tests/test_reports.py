@@ -61,3 +61,21 @@ def test_quality_report_agrees_with_the_single_checks(spark, sf_dir):
     assert all(r.failures == 0 for k, r in rows.items() if k[2] in ("unique", "accepted_values"))
     only_gold = jobs.data_quality_report(spark, sf_dir, layers=["gold"]).collect()
     assert only_gold and all(r.table_name.startswith("gold_") for r in only_gold)
+
+
+def test_clustered_sales_skip_files_on_every_clustering_column(spark, sf_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    clustered = jobs.zorder_rewrite(spark, sf_dir, n_files=8)
+    path = clustered.inputFiles()[0].rsplit("/", 1)[0]
+    plain = f"{scratch_dir}/plain"
+    spark.read.parquet(path).repartition(8).write.parquet(plain)
+    q = spark.read.parquet(path).select("CustomerID", F.unix_date("OrderDate").alias("d"), "ProductID") \
+        .approxQuantile(["CustomerID", "d", "ProductID"], [0.1], 0.0)
+    filters = [F.col("CustomerID") <= q[0][0], F.unix_date("OrderDate") <= q[1][0], F.col("ProductID") <= q[2][0]]
+
+    def files_hit(p, cond):
+        return spark.read.parquet(p).filter(cond).select(F.input_file_name()).distinct().count()
+
+    for cond in filters:
+        assert files_hit(path, cond) < files_hit(plain, cond)
