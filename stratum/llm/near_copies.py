@@ -155,7 +155,9 @@ class SignatureTree:
                 a, b = a[:PAIRS_AT_ONCE], b[:PAIRS_AT_ONCE]
             bitmap, least, most, hidden = self.levels[level]
             component = self.component[level]
-            needed = self.threshold * np.maximum(least[a], least[b]) - 1e-9
+            # Similar sets share this part of the larger one, and of both sizes together.
+            needed = np.maximum(self.threshold * np.maximum(least[a], least[b]),
+                                self.threshold / (1 + self.threshold) * (least[a] + least[b])) - 1e-6
             stay = ((component[a] != component[b]) | (component[a] < 0)) & (np.minimum(most[a], most[b]) >= needed)
             a, b, needed = a[stay], b[stay], needed[stay]
             overlap = np.bitwise_count(bitmap[a] & bitmap[b]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
