@@ -98,15 +98,17 @@ def top_k(df: DataFrame, queries: Column, k: int = 5, key: str = "vec_id", vecto
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     columns = ("key", "row", "vector")
     base = rows.select(*columns, F.pmod(hashed, F.lit(blocks)).cast("int").alias("block"), every(query_blocks).alias("query_block"))
-    asked = (rows.where("asks").select(*columns, F.pmod(hashed, F.lit(query_blocks)).cast("int").alias("query_block"))
-             .select("*", every(blocks).alias("block")))
+    # New names throughout: Spark mixes up the two sides if they share columns.
+    asked = (rows.where("asks").select(*(F.col(c).alias(f"query_{c}") for c in columns),
+                                       F.pmod(hashed, F.lit(query_blocks)).cast("int").alias("asked_block"))
+             .select("*", every(blocks).alias("of_block")))
 
     def search(asked: pa.Table, base: pa.Table) -> pa.Table:
         found = []
         if asked.num_rows and base.num_rows:
-            vectors, questions = (matrix(t["vector"].combine_chunks(), width) for t in (base, asked))
+            vectors, questions = (matrix(v.combine_chunks(), width) for v in (base["vector"], asked["query_vector"]))
             keys, ids = base["key"].to_numpy(), base["row"].to_numpy()
-            query_keys, query_ids = asked["key"].to_numpy(), asked["row"].to_numpy()
+            query_keys, query_ids = asked["query_key"].to_numpy(), asked["query_row"].to_numpy()
             for number, members, scores in ImpactIndex(vectors).search(questions, k + 1):
                 other = ids[members] != query_ids[number]
                 members, scores = members[other], scores[other]
@@ -116,7 +118,7 @@ def top_k(df: DataFrame, queries: Column, k: int = 5, key: str = "vec_id", vecto
         return pa.table({n: pa.array(list(v), pa.int64()) for n, v in zip(names, zip(*found) if found else [[]] * 5)})
 
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "key", "row")
-    return (asked.groupBy("query_block", "block").cogroup(base.groupBy("query_block", "block"))
+    return (asked.groupBy("asked_block", "of_block").cogroup(base.groupBy("query_block", "block"))
             .applyInArrow(search, "query bigint, query_row bigint, key bigint, row bigint, score bigint")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(F.col("query").alias(f"query_{key}"), "rank", F.col("key").alias(key), "score"))
