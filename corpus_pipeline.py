@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm import bpe, credentials, language_id, mixing, near_copies
 from stratum.llm.bpe_vocabulary import read_tokenizer, tokenizer_path
-from stratum.llm.common import ready, scan
+from stratum.llm.common import ready, scan, small_side, stored
 from stratum.session import run_folder
 
 
@@ -25,10 +25,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies (five-word shingles, similarity 0.8 or more)."""
-    first = (near_copies.link_near_copies(docs, width=5, threshold=0.8).where("first")
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    verdict = stored(near_copies.link_near_copies(docs, width=5, threshold=0.8)
+                     .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+                     .agg(F.max("first").alias("_first"), F.count("*").alias("_rows")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Rows repeated with key and text are the only ones to be compared with each other again.
+    again = small_side(stored(verdict.where("_first and _rows > 1")), 1_000_000)
+    other = small_side(stored(verdict.where("not _first or _rows > 1")), 1_000_000)
+    return (docs.join(other, same, "left_anti")
+            .unionByName(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
