@@ -192,55 +192,52 @@ def tree_links(members: DataFrame, texts: DataFrame, width: int, threshold: floa
 
 
 def group_links(groups: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Links between similar texts of the same group (node, component), by tasks of bounded size.
+    """Links between similar texts of the same group (node, component, n_shingles), by tasks of bounded size.
 
-    Small groups share tasks. A large one is dealt into parts, each with a tree of
-    its own. Then the largest components of its parts are compared, and last every
-    text outside the group's largest component with all parts. A group of copies of
-    one text is done after the second step, so its work grows with its size only.
+    Small groups share tasks. A large one is cut into parts by size of the sets, each
+    with a tree of its own. Then the largest components of its parts are compared, and
+    last the texts outside the group's largest component with all parts whose sizes
+    allow it. A group of copies of one text is done after the second step, so its work
+    grows with its size only.
     """
-    counted = groups.groupBy("component").agg(F.count("*").alias("size"))
-    rows = stored(groups.join(counted, "component").select(
-        "node", F.col("component").alias("of"), F.ceil(F.col("size") / GROUP_ROWS).alias("parts"),
-        F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / GROUP_ROWS)).alias("part")))
-    tasks = rows.where("parts = 1").count() * 2 // GROUP_ROWS + 1
-    task = F.when(F.col("parts") == 1, F.xxhash64(F.pmod(F.xxhash64("of"), F.lit(tasks)))).otherwise(F.xxhash64("of", "part"))
+    by_size = Window.partitionBy("component").orderBy("n_shingles", "node")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    rows = stored(groups.join(sizes, "component").select(
+        "node", F.col("component").alias("of"), "n_shingles", (F.col("size") > GROUP_ROWS).alias("large"),
+        F.floor(F.row_number().over(by_size) / GROUP_ROWS).alias("part")))
+    tasks = rows.where("not large").count() * 2 // GROUP_ROWS + 1
+    task = F.when(F.col("large"), F.xxhash64("of", "part")).otherwise(F.xxhash64(F.pmod(F.xxhash64("of"), F.lit(tasks))))
     members = rows.select(task.alias("task"), "node", F.col("node").alias("label"))
-    links = stored(tree_links(stored(members), texts, width, threshold))
-    large = stored(rows.where("parts > 1"))
+    links = stored(tree_links(members, texts, width, threshold))
+    large = stored(rows.where("large").drop("large"))
     if large.isEmpty():
         return links
 
     def labelled(links: DataFrame) -> DataFrame:
         found = connected_components(links)
-        return large.join(found, "node", "left").select(
-            "node", "of", "parts", "part", F.coalesce("component", "node").alias("label"))
+        return stored(large.join(found, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))
 
-    parts = stored(labelled(links))
+    parts = labelled(links)
     main = (parts.groupBy("of", "part", "label").agg(F.count("*").alias("size"))
             .groupBy("of", "part").agg(F.max_by("label", F.struct("size", "label")).alias("node")))
-    heads = stored(main.select(F.xxhash64("of").alias("task"), "node", F.col("node").alias("label")))
+    heads = main.select(F.xxhash64("of").alias("task"), "node", F.col("node").alias("label"))
     links = stored(links.union(tree_links(heads, texts, width, threshold)))
 
-    parts = stored(labelled(links))
-    sizes = parts.groupBy("of", "label").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("of").agg(F.max_by("label", F.struct("size", "label")).alias("largest"))
-    others = stored(parts.join(largest, "of").where("label != largest").drop("largest"))
-    if others.isEmpty():
-        return links
-    shares = (others.groupBy("of").agg(F.count("*").alias("size"), F.max("parts").alias("parts"))
-              .select("of", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / GROUP_ROWS) - 1)).alias("share"),
-                      F.ceil(F.col("size") / GROUP_ROWS).alias("shares"), F.col("parts").alias("n")))
-    task = F.xxhash64("of", "share", "part").alias("task")
-    outside = (others.drop("part").join(shares, "of").where(F.pmod(F.xxhash64("node", F.lit(1)), F.col("shares")) == F.col("share"))
-               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1))))
-    inside = parts.join(shares, "of")
-    meeting = outside.select(task, "node", "label").union(inside.select(task, "node", "label")).distinct()
-    return stored(links.union(tree_links(stored(meeting), texts, width, threshold)))
+    parts = labelled(links)
+    largest = (parts.groupBy("of", "label").agg(F.count("*").alias("size"))
+               .groupBy("of").agg(F.max_by("label", F.struct("size", "label")).alias("largest")))
+    others = parts.join(largest, "of").where("label != largest")
+    ranges = lambda rows, name: rows.groupBy("of", F.col("part").alias(name)).agg(
+        F.min("n_shingles").alias(f"{name}_least"), F.max("n_shingles").alias(f"{name}_most"))
+    meetings = stored(ranges(others, "a").join(ranges(parts, "b"), "of").where(
+        (F.col("b_least") * threshold <= F.col("a_most")) & (F.col("a_least") * threshold <= F.col("b_most")))
+        .select("of", "a", "b", F.xxhash64("of", "a", "b").alias("task")))
+    outside = others.join(meetings, (others["of"] == meetings["of"]) & (others["part"] == meetings["a"])).select("task", "node", "label")
+    inside = parts.join(meetings, (parts["of"] == meetings["of"]) & (parts["part"] == meetings["b"])).select("task", "node", "label")
+    return stored(links.union(tree_links(outside.union(inside).distinct(), texts, width, threshold)))
 
 
-SIGNATURE = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("node", T.LongType()),
-                          T.StructField("segments", T.ArrayType(T.LongType()))])
+SIGNATURE = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("node", T.LongType())])
 
 
 def link_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
@@ -249,7 +246,7 @@ def link_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", wid
 
     Returns ``key``, ``text_hash``, ``n_shingles``, ``component_id`` (the smallest key
     that links reach, the row's own included) and ``first`` (true for one row of each
-    component). Two texts are linked if their shingle sets have a Jaccard similarity of
+    component, one with the smallest key). Two texts are linked if their shingle sets have a Jaccard similarity of
     ``threshold`` or more. A text without words has no shingles and links with nothing.
     Repeated rows, also with equal keys, are rows of their own; a null key is the
     smallest only where there is no other. Sets and shingles are told apart by 64-bit hashes.
@@ -261,35 +258,43 @@ def link_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", wid
         for batch in texts:
             sets = [shingles(t, width) for t in batch.to_pylist()]
             nodes = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
-            keys = [segment_keys(s, threshold) for s in sets]
+            yield pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes)], ["n_shingles", "node"])
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def segments(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            keys = [segment_keys(shingles(t, width), threshold) for t in batch.to_pylist()]
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            yield pa.StructArray.from_arrays([
-                pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))],
-                ["n_shingles", "node", "segments"])
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        """Node and text of the first row with each set. Texts only move where the list is too long for a broadcast."""
+        same = F.col("key").eqNullSafe(F.col("_key")) & (F.xxhash64("text") == F.col("_hash"))
+        return (df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+                .join(small_side(nodes.select("node", F.col("least").alias("_key"), F.col("text_hash").alias("_hash")), 1_000_000), same)
+                .select("node", "text"))
 
     text_hash = F.xxhash64(F.col(text))
     rows = stored(df.select(F.col(key).alias("key"), text_hash.alias("text_hash"), signature(F.col(text)).alias("s"))
                   .select("key", "text_hash", "s.*", F.monotonically_increasing_id().alias("row")))
-    sets = stored(rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("row").alias("row"), F.min("key").alias("least")))
+    first_row = F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash", "row", "n_shingles"))
+    sets = stored(rows.where("n_shingles > 0").groupBy("node").agg(first_row.alias("f"))
+                  .select("node", F.col("f.key").alias("least"), "f.text_hash", "f.row", "f.n_shingles"))
 
     # Sets with a common segment lead to the first of them; so connected, they form the groups.
-    segments = rows.join(small_side(sets.select("row"), 1_000_000), "row").select("node", F.explode("segments").alias("segment"))
+    segmented = texts_of(sets).select("node", F.explode(segments("text")).alias("segment"))
     first = F.first("node").over(Window.partitionBy("segment").orderBy("node"))
-    groups = stored(connected_components(segments.select(F.col("node").alias("a"), first.alias("b")).where("a != b")))
-
-    wanted = stored(groups.select("node").join(sets, "node").join(rows.select("row", "key", "text_hash"), "row")
-                    .select("node", F.col("key").alias("_key"), F.col("text_hash").alias("_hash")))
-    texts = stored(df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-                   .join(small_side(wanted, 1_000_000), F.col("key").eqNullSafe(F.col("_key")) & (F.xxhash64("text") == F.col("_hash")))
-                   .select("node", "text").dropDuplicates(["node"]))
+    groups = stored(connected_components(segmented.select(F.col("node").alias("a"), first.alias("b")).where("a != b")))
+    texts = stored(texts_of(stored(sets.join(groups.select("node"), "node"))).dropDuplicates(["node"]))
+    groups = groups.join(sets.select("node", "n_shingles"), "node")
     found = connected_components(group_links(groups, texts, width, threshold))
 
     named = stored(sets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"), F.min("row").alias("first_row"))
+    lowest = F.min(F.struct(F.col("least").isNull().alias("no_key"), "least", "row"))
+    least = (named.groupBy("component").agg(lowest.alias("l"))
+             .select("component", F.col("l.least").alias("component_id"), F.col("l.row").alias("first_row")))
     components = stored(named.join(least, "component").select("node", "component_id", "first_row"))
-    return (rows.drop("segments").join(components, "node", "left")
+    return (rows.join(components, "node", "left")
             .select(F.col("key").alias(key), "text_hash", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"),
                     F.coalesce(F.col("row") == F.col("first_row"), F.lit(True)).alias("first")))
