@@ -103,25 +103,33 @@ ingest_salesorderdetail = _ingest_job("salesorderdetail")
 
 def ingest_all_tables(
     spark: SparkSession, landing_dir: str, out_dir: str | None = None, run_ts=DEFAULT_RUN_TS,
-    run_id: str = "default",
+    run_id: str | None = None,
 ) -> DataFrame:
     """The daily load of all eight sources in order; rows per bronze table."""
     store = _store(spark, "ingest_all", out_dir)
     return bronze.ingest_all(spark, store, landing_dir, run_ts, run_id=run_id)
 
 
+FIRST_WATERMARK = "2025-12-01 00:00:00"
+
+
 def incremental_extract(
-    spark: SparkSession, landing_dir: str, watermark: str = "2025-12-01 00:00:00", out_dir: str | None = None,
+    spark: SparkSession, landing_dir: str, watermark: str | None = None, out_dir: str | None = None,
 ) -> DataFrame:
     """Order lines changed at or after ``watermark``, with the next watermark on every row.
 
-    The next watermark is stored for the following run.
+    The next watermark is stored for the following run with the same ``out_dir``, which
+    starts there by default; a run that finds nothing new keeps the stored one.
     """
+    store = _store(spark, "incremental_extract", out_dir)
+    stored_mark = "salesorderdetail_watermark"
+    if watermark is None:
+        watermark = store.read(stored_mark).first()[0] if store.exists(stored_mark) else FIRST_WATERMARK
     increment = extract_incremental(_src(spark, landing_dir, "salesorderdetail"), watermark)
     result = with_next_watermark(increment)
-    store = _store(spark, "incremental_extract", out_dir)
     mark = result.select("next_watermark").limit(1)
-    store.write("salesorderdetail_watermark", mark)
+    if not mark.isEmpty():
+        store.write(stored_mark, mark)
     return result
 
 

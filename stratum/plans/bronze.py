@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,9 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class MissingKey(KeyError):
     """A table has no configured key, so it cannot be merged."""
 
@@ -48,8 +53,16 @@ def stamp_load(df: DataFrame, loaded_at=None) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a landed extract with its declared schema, after checking the files fit it."""
-    enforce_schema(spark.read.parquet(path).schema, SOURCE_SCHEMAS[table])
+    """Read a landed extract with its declared schema, after checking that every file fits it.
+
+    One file's schema says nothing about the others, and a column that a file lacks
+    would read as NULL. Only the files' footers are read, several at a time.
+    """
+    def check(file: str) -> None:
+        enforce_schema(spark.read.parquet(file).schema, SOURCE_SCHEMAS[table])
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, spark.read.parquet(path).inputFiles()))
     return scan_parquet(spark, path, SOURCE_SCHEMAS[table])
 
 
@@ -105,17 +118,17 @@ def ingest_all(
     loaded_at=None,
     tables: list[str] | None = None,
     keys: dict[str, list[str]] | None = None,
-    run_id: str = "default",
+    run_id: str | None = None,
 ) -> DataFrame:
     """The daily load: ingest each source in order; the first failure stops the run.
 
-    Finished tables are recorded under the run id, so rerunning the same run
-    after a stop only loads the remaining tables. Returns ``table_name`` and
+    With a run id, finished tables are recorded under it, so rerunning the same run
+    after a stop only loads the remaining tables. Without one, every call loads them all. Returns ``table_name`` and
     ``row_count`` per bronze table.
     """
     tables = tables or LOAD_ORDER
     keys = keys if keys is not None else SOURCE_KEYS
-    progress = f"ingest-{run_id}"
+    progress = f"ingest-{run_id or uuid.uuid4().hex}"
     counts = []
     for table in tables:
         if not store.recorded(progress, table):

@@ -84,10 +84,11 @@ def sales_by_ship_region_month(sales: DataFrame, addresses: DataFrame) -> DataFr
         trim_spaces("StateProvince").alias("_state"),
     )
     joined = per_order.join(addr, F.col("ShipToAddressID") == F.col("_aid"), "left")
+    missing = F.col("_aid").isNull()  # an address without country or state keeps its NULL
     return joined.groupBy(
         month_label("OrderDate").alias("order_month"),
-        F.coalesce("_country", F.lit(UNKNOWN)).alias("country"),
-        F.coalesce("_state", F.lit(UNKNOWN)).alias("state"),
+        F.when(missing, UNKNOWN).otherwise(F.col("_country")).alias("country"),
+        F.when(missing, UNKNOWN).otherwise(F.col("_state")).alias("state"),
     ).agg(
         round_money(F.sum("revenue")).alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
@@ -297,8 +298,8 @@ GROUP BY 1, 2, 3
 
 SALES_BY_SHIP_REGION_MONTH_SQL = f"""
 WITH a AS ({sqlparts.latest_sql('address')})
-SELECT strftime(s.OrderDate, '%Y-%m') AS order_month, coalesce(trim(a.CountryRegion, ' '), 'Unknown') AS country,
-       coalesce(trim(a.StateProvince, ' '), 'Unknown') AS state, {sqlparts.round2('sum(s.LineTotal)')} AS revenue,
+SELECT strftime(s.OrderDate, '%Y-%m') AS order_month, CASE WHEN a.AddressID IS NULL THEN 'Unknown' ELSE trim(a.CountryRegion, ' ') END AS country,
+       CASE WHEN a.AddressID IS NULL THEN 'Unknown' ELSE trim(a.StateProvince, ' ') END AS state, {sqlparts.round2('sum(s.LineTotal)')} AS revenue,
        count(DISTINCT s.SalesOrderID) AS orders, count(DISTINCT s.CustomerID) AS customers
 FROM ({_silver(REGION_INPUT)}) s LEFT JOIN a ON s.ShipToAddressID = a.AddressID
 GROUP BY 1, 2, 3

@@ -137,23 +137,27 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
-    def batch_version_path(self, name: str, batch_id: int) -> str:
-        return f"{self.table_dir(name)}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    def batch_version_path(self, name: str, batch_id: int, stream: str) -> str:
+        return f"{self.table_dir(name)}/batch-{batch_id:012d}-{stream}-{uuid.uuid4().hex[:8]}"
 
-    def applied_batch(self, name: str) -> int:
-        """Highest stream batch id whose result is the current version (-1 if none)."""
+    def applied_batch(self, name: str, stream: str) -> int:
+        """Highest batch id of ``stream`` whose result is the current version (-1 if another stream or load wrote it).
+
+        A stream with a new checkpoint counts from 0 again under a new name, so
+        its first batches are not taken for batches already applied.
+        """
         path = self.current_path(name) or ""
         tail = path.rstrip("/").rsplit("/", 1)[-1]
-        return int(tail[6:18]) if tail.startswith("batch-") else -1
+        return int(tail[6:18]) if tail.startswith("batch-") and tail[19:].startswith(f"{stream}-") else -1
 
-    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+    def write_batch(self, name: str, df: DataFrame, batch_id: int, stream: str) -> DataFrame:
         """Store the result of stream batch ``batch_id`` as the new version of ``name``.
 
-        The version folder is named by the batch id (plus a unique suffix),
+        The version folder is named by batch id and stream (plus a unique suffix),
         so a batch replayed after a failure is recognised and skipped; an
         attempt that failed before moving the pointer leaves an unused folder.
         """
-        path = self.batch_version_path(name, batch_id)
+        path = self.batch_version_path(name, batch_id, stream)
         df.write.mode("errorifexists").parquet(path)
         self.point(name, path)
         self._schemas[name] = df.schema

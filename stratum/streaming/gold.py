@@ -17,7 +17,7 @@ from stratum.plans.bronze import merge_batch
 from stratum.plans.gold import gold_sales_summary, month_label
 from stratum.plans.silver import silver_salesorder
 from stratum.sources.store import TableStore
-from stratum.streaming.ingest import read_extract_stream, run_available, stamp_stream
+from stratum.streaming.ingest import read_extract_stream, run_available, stamp_stream, stream_id
 
 HEADER, DETAIL, GOLD = "bronze_salesorderheader", "bronze_salesorderdetail", "gold_sales_summary"
 
@@ -74,17 +74,17 @@ def gold_summary_stream(
     """
 
     def apply_headers(batch: DataFrame, batch_id: int) -> None:
-        if store.applied_batch(HEADER) < batch_id:
+        if store.applied_batch(HEADER, stream_id(batch)) < batch_id:
             orders = batch.select("SalesOrderID").distinct()
             old = store.read(HEADER) if store.exists(HEADER) else None
             months = _months_of_orders(old, orders) if old is not None else set()
             months |= _months_of_orders(batch, orders)
             _save_pending(store, "headers", months, batch_id)
-            store.write_batch(HEADER, merge_batch(old, batch, ["SalesOrderID"]), batch_id)
+            store.write_batch(HEADER, merge_batch(old, batch, ["SalesOrderID"]), batch_id, stream_id(batch))
         refresh_months(store, _pending(store, "headers", batch_id), loaded_at)
 
     def apply_lines(batch: DataFrame, batch_id: int) -> None:
-        if store.applied_batch(DETAIL) < batch_id:
+        if store.applied_batch(DETAIL, stream_id(batch)) < batch_id:
             old = store.read(DETAIL) if store.exists(DETAIL) else None
             orders = batch.select("SalesOrderID")
             if old is not None:
@@ -92,7 +92,7 @@ def gold_summary_stream(
                 orders = orders.unionByName(moved.select("SalesOrderID"))
             months = _months_of_orders(store.read(HEADER), orders.distinct()) if store.exists(HEADER) else set()
             _save_pending(store, "lines", months, batch_id)
-            store.write_batch(DETAIL, merge_batch(old, batch, ["SalesOrderDetailID"]), batch_id)
+            store.write_batch(DETAIL, merge_batch(old, batch, ["SalesOrderDetailID"]), batch_id, stream_id(batch))
         refresh_months(store, _pending(store, "lines", batch_id), loaded_at)
 
     headers = stamp_stream(read_extract_stream(spark, header_dir, "salesorderheader", max_files_per_trigger),

@@ -1,7 +1,7 @@
 """Type-2 history kept current as extract files stream in.
 
-Besides the history the stream keeps a state table: the latest row of each
-key with its change date and landing day. A micro-batch (one or more landing
+Besides the history the stream keeps a state table: the latest rows of each
+key with their change dates and landing days. A micro-batch (one or more landing
 days, in landing order) is replayed on top of that state with the same
 closed-form replay the batch snapshot uses, so each landing day still acts as
 one snapshot run: new versions start at their day's run time, and the open
@@ -17,7 +17,7 @@ from stratum.operators.history import SCD_COLUMNS, scd2_replay, upsert_latest, v
 from stratum.plans.snapshots import snapshot_columns, snapshot_keys
 from stratum.sources.schemas import CHANGED_COL, LANDED_COL
 from stratum.sources.store import TableStore
-from stratum.streaming.ingest import read_extract_stream, run_available
+from stratum.streaming.ingest import read_extract_stream, run_available, stream_id
 
 
 def extend_history(
@@ -30,27 +30,27 @@ def extend_history(
 ) -> tuple[DataFrame, DataFrame]:
     """New (history, state) after the landing days in ``batch``.
 
-    ``state`` holds, per key, the latest row so far (keys, compared columns,
-    change date and landing day). Batch days must come after the days already
-    applied.
+    ``state`` holds, per key, the latest row landed before the last applied day and
+    the latest one of that day. More rows of the last day may follow in a later batch:
+    that day's run is replayed, and the versions that it opened are replaced.
     """
     cols = [*keys, *compared, CHANGED_COL, LANDED_COL]
     rows = batch.select(*cols)
     combined = rows if state is None else state.select(*cols).unionByName(rows)
     replayed = scd2_replay(combined, keys, compared, run_hour=run_hour)
-    new_state = upsert_latest(state.select(*cols), rows, keys) if state is not None else upsert_latest(
-        rows.limit(0), rows, keys)
+    last_day = combined.agg(F.max(LANDED_COL)).first()[0]
+    latest = lambda some: upsert_latest(some.limit(0), some, keys)
+    new_state = latest(combined.where(F.col(LANDED_COL) < F.lit(last_day))).unionByName(
+        latest(combined.where(F.col(LANDED_COL) == F.lit(last_day))))
     if history is None:
         return replayed, new_state
-    known = state.select(*keys, version_start(F.col(LANDED_COL), run_hour).alias("_known_from"))
-    fresh = replayed.join(known, keys, "left").filter(
-        F.col("_known_from").isNull() | (F.col("dbt_valid_from") > F.col("_known_from"))
-    ).drop("_known_from")
+    again = version_start(F.lit(state.agg(F.max(LANDED_COL)).first()[0]), run_hour)
+    fresh = replayed.where(F.col("dbt_valid_from") >= again)
     first_new = fresh.groupBy(*keys).agg(F.min("dbt_valid_from").alias("_close_at"))
-    closed = history.join(first_new, keys, "left").select(
+    open_again = F.col("dbt_valid_to").isNull() | (F.col("dbt_valid_to") >= again)
+    closed = history.where(F.col("dbt_valid_from") < again).join(first_new, keys, "left").select(
         *keys, *compared, "dbt_scd_id", "dbt_updated_at", "dbt_valid_from",
-        F.when(F.col("dbt_valid_to").isNull(), F.col("_close_at")).otherwise(F.col("dbt_valid_to")).alias(
-            "dbt_valid_to"),
+        F.when(open_again, F.col("_close_at")).otherwise(F.col("dbt_valid_to")).alias("dbt_valid_to"),
     )
     return closed.unionByName(fresh.select(*keys, *compared, *SCD_COLUMNS)), new_state
 
@@ -74,17 +74,18 @@ def history_stream(
     name = f"{table}_snapshot_stream"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.applied_batch(name) >= batch_id:
+        stream = stream_id(batch)
+        if store.applied_batch(name, stream) >= batch_id or batch.isEmpty():
             return
         current = store.current_path(name)
         history = spark.read.parquet(f"{current}/history") if current else None
         state = spark.read.parquet(f"{current}/state") if current else None
         new_history, new_state = extend_history(history, state, batch, keys, compared, run_hour)
-        path = store.batch_version_path(name, batch_id)
+        path = store.batch_version_path(name, batch_id, stream)
         new_history.write.mode("errorifexists").parquet(f"{path}/history")
         new_state.write.mode("errorifexists").parquet(f"{path}/state")
         store.point(name, path, register=False)
 
-    stream = read_extract_stream(spark, source_dir, table, max_files_per_trigger)
-    run_available(stream, apply, checkpoint, f"history_{table}")
+    landed = read_extract_stream(spark, source_dir, table, max_files_per_trigger)
+    run_available(landed, apply, checkpoint, f"history_{table}")
     return spark.read.parquet(f"{store.current_path(name)}/history")

@@ -4,7 +4,7 @@ The file source's checkpoint records which files were seen, so a restart
 reads only new files. Each micro-batch is reduced to its latest row per key
 and merged with the stored table by the shared version rule, so batches may
 arrive in any grouping and a newer row never loses to an older one. The
-merged table is written as a version named by the batch id; a batch replayed
+merged table is written as a version named by query and batch id; a batch replayed
 after a failure finds its version already current and is skipped.
 """
 
@@ -52,6 +52,11 @@ def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> Non
         raise query.exception()
 
 
+def stream_id(batch: DataFrame) -> str:
+    """The id of the query that a micro-batch belongs to; it lasts as long as the query's checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def upsert_stream(
     spark: SparkSession,
     source_dir: str,
@@ -67,12 +72,13 @@ def upsert_stream(
     name = name or f"bronze_{table}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.applied_batch(name) >= batch_id:
+        stream = stream_id(batch)
+        if store.applied_batch(name, stream) >= batch_id:
             log.info("%s: batch %d already applied", name, batch_id)
             return
         target = store.read(name) if store.exists(name) else None
-        store.write_batch(name, merge_batch(target, batch, keys), batch_id)
+        store.write_batch(name, merge_batch(target, batch, keys), batch_id, stream)
 
-    stream = stamp_stream(read_extract_stream(spark, source_dir, table, max_files_per_trigger), loaded_at)
-    run_available(stream, apply, checkpoint, f"upsert_{name}")
+    landed = stamp_stream(read_extract_stream(spark, source_dir, table, max_files_per_trigger), loaded_at)
+    run_available(landed, apply, checkpoint, f"upsert_{name}")
     return store.read(name)

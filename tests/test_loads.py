@@ -125,3 +125,58 @@ def test_nightly_run_repeated_for_a_date_changes_nothing(spark, data_root, scrat
     assert first == second
     assert sorted(rows_of(store.read("customer_snapshot")), key=repr) == history
     assert store.read("data_quality_report").filter("test = 'unique' AND status = 'fail'").count() == 0
+
+
+def _history(df):
+    return sorted(rows_of(df), key=repr)
+
+
+def test_landing_day_spread_over_batches_gives_the_batch_history(spark, sf_dir, scratch_dir):
+    """Each day's rows arrive in two files, dealt by a hash, and every file is a micro-batch."""
+    src = scan_source(spark, sf_dir, "productmodel").unionByName(
+        scan_source(spark, sf_dir, "productmodel").withColumns({"Name": F.lit("renamed later that day"),
+                                                                 "ModifiedDate": F.lit("2025-12-30").cast("timestamp"),
+                                                                 "ingest_date": F.lit("2025-12-31").cast("date")}))
+    half = F.pmod(F.xxhash64("ProductModelID", "Name", "ModifiedDate"), F.lit(2))
+    store, landing = TableStore(spark, f"{scratch_dir}/tables"), f"{scratch_dir}/landing"
+    late = src.where("ingest_date = '2025-12-31'")
+    for part in (src.where("ingest_date < '2025-12-31'"), late.where(half == 0), late.where(half == 1)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        streamed = history_stream(spark, landing, "productmodel", store, f"{scratch_dir}/checkpoint", max_files_per_trigger=1)
+    assert _history(streamed) == _history(snapshot_history(src, "productmodel"))
+    assert "None" not in store.current_path("productmodel_snapshot_stream")
+
+
+def test_second_checkpoint_and_second_daily_load_add_their_rows(spark, sf_dir, scratch_dir):
+    src = scan_source(spark, sf_dir, "productmodel")
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    for part in (0, 1):
+        src.where(F.col("ProductModelID") % 2 == part).coalesce(1).write.parquet(f"{scratch_dir}/landing{part}")
+        table = upsert_stream(spark, f"{scratch_dir}/landing{part}", "productmodel", store, f"{scratch_dir}/checkpoint{part}", RUN)
+    keys = src.select("ProductModelID").distinct().count()
+    assert table.count() == keys
+    daily = TableStore(spark, f"{scratch_dir}/daily")
+    for part, expected in ((0, None), (1, keys)):
+        src.where(F.col("ProductModelID") % 2 == part).write.parquet(f"{scratch_dir}/day{part}/src_productmodel.parquet")
+        report = bronze.ingest_all(spark, daily, f"{scratch_dir}/day{part}", RUN, tables=["productmodel"]).first()
+        assert expected in (None, report.row_count)
+
+
+def test_one_unfit_file_among_many_is_rejected(spark, sf_dir, scratch_dir):
+    src = scan_source(spark, sf_dir, "productmodel")
+    src.coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    src.drop("CatalogDescription").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+    store = TableStore(spark, f"{scratch_dir}/s")
+    with pytest.raises(SchemaMismatch):
+        bronze.ingest_table(spark, store, "productmodel", f"{scratch_dir}/landing")
+    assert not store.exists("bronze_productmodel")
+
+
+def test_incremental_extract_goes_on_from_its_watermark(spark, sf_dir, scratch_dir):
+    from stratum import jobs
+
+    first = jobs.incremental_extract(spark, sf_dir, out_dir=scratch_dir)
+    mark = first.first().next_watermark
+    assert jobs.incremental_extract(spark, sf_dir, "2090-01-01", out_dir=scratch_dir).isEmpty()
+    again = jobs.incremental_extract(spark, sf_dir, out_dir=scratch_dir)
+    assert again.count() == first.where(F.col("ModifiedDate") >= F.lit(mark)).count()
