@@ -178,14 +178,23 @@ class SignatureTree:
 
 
 def tree_links(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Links (a, b) between the members of each task (task, node, label), whose texts are looked up by node."""
+    """Links between the members of each task (task, node, label), whose texts are looked up by node.
+
+    Members with one label are connected already. Each label (a) that similar texts connect
+    with a smaller one is linked to the smallest of these (b).
+    """
 
     def search(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
         sets = [shingles(t, width) for t in table["text"].to_pylist()]
-        pairs = list(SignatureTree(sets, table["label"].to_numpy(), threshold).links())
-        a, b = (np.array(x, np.int64) for x in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
-        return pa.table({"a": nodes[a], "b": nodes[b]})
+        tree = SignatureTree(sets, table["label"].to_numpy(), threshold)
+        for _ in tree.links():
+            pass
+        smallest: dict[int, int] = {}
+        for label in sorted(tree.parent):
+            smallest.setdefault(tree.find(label), label)
+        pairs = [(label, smallest[tree.find(label)]) for label in tree.parent if smallest[tree.find(label)] != label]
+        a, b = zip(*pairs) if pairs else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return (texts.join(members, "node").select("task", "node", "label", "text")
             .groupBy("task").applyInArrow(search, "a bigint, b bigint"))
@@ -213,17 +222,16 @@ def group_links(groups: DataFrame, texts: DataFrame, width: int, threshold: floa
     if large.isEmpty():
         return links
 
-    def labelled(links: DataFrame) -> DataFrame:
-        found = connected_components(links)
-        return stored(large.join(found, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))
+    def relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+        return stored(rows.join(links, F.col("label") == F.col("a"), "left").withColumn("label", F.coalesce("b", "label")).drop("a", "b"))
 
-    parts = labelled(links)
+    parts = relabelled(large.withColumn("label", F.col("node")), links)
     main = (parts.groupBy("of", "part", "label").agg(F.count("*").alias("size"))
             .groupBy("of", "part").agg(F.max_by("label", F.struct("size", "label")).alias("node")))
     heads = main.select(F.xxhash64("of").alias("task"), "node", F.col("node").alias("label"))
-    links = stored(links.union(tree_links(heads, texts, width, threshold)))
+    between = stored(tree_links(heads, texts, width, threshold))
+    links, parts = links.union(between), relabelled(parts, between)
 
-    parts = labelled(links)
     largest = (parts.groupBy("of", "label").agg(F.count("*").alias("size"))
                .groupBy("of").agg(F.max_by("label", F.struct("size", "label")).alias("largest")))
     others = parts.join(largest, "of").where("label != largest")
