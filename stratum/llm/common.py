@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.session import materialize, prepare
+from stratum.session import prepare, run_folder
 
 # Limits of an Arrow batch, so that Python workers hold a few MB of text at a time.
 ARROW_BATCH = {
@@ -23,13 +23,16 @@ def ready(spark: SparkSession) -> SparkSession:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and go on from that copy.
+    """Write ``df`` as a compressed table in the shared folder and go on from that copy.
 
     Later passes read the same rows again even when an executor was lost, and
-    generated row numbers stay as they are.
+    generated row numbers stay as they are. Spark knows the size of such a table, so it
+    broadcasts only what is small.
     """
-    ready(df.sparkSession)
-    return materialize(df)
+    spark = ready(df.sparkSession)
+    path = run_folder(spark, "step")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
