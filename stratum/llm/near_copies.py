@@ -24,8 +24,7 @@ from stratum.llm.common import ready, small_side, stored
 from stratum.llm.components import connected_components
 
 SPREAD = 1.3  # sizes of a class lie within this factor
-SLACK = 1.2  # segments for each one that is needed, so that segments of few shingles can be left out
-FEW = 2  # a segment of so many shingles says little
+SLACK = 1.2  # segments for each one that is needed, so that those of few shingles can be left out
 GROUP_ROWS = 2000
 BITMAP_BITS = 4096
 PAIRS_AT_ONCE = 4096
@@ -71,7 +70,8 @@ def segment_keys(items: np.ndarray, threshold: float) -> np.ndarray:
     """Hashes of a set's segments; two similar but different sets have one in common.
 
     At most ``differ`` shingles are in one set only, so all but ``differ`` segments are
-    equal. Segments with few shingles are left out where enough others remain.
+    equal. Of the segments in one order for all sets, the first ``differ + 1`` are enough
+    then. Those with the most shingles come first, as they say the most.
     """
     keys = [np.zeros(0, np.uint64)]
     for number, largest in size_classes(len(items), threshold):
@@ -84,11 +84,7 @@ def segment_keys(items: np.ndarray, threshold: float) -> np.ndarray:
         sums = np.cumsum(np.concatenate([np.zeros(1, np.uint64), mixed(items)]), dtype=np.uint64)
         found = mixed((sums[edges[1:]] - sums[edges[:-1]]) * MIX + sizes.astype(np.uint64))
         found = mixed(found + np.arange(segments, dtype=np.uint64) * MIX + np.uint64(number))
-        for few in range(FEW, -1, -1):
-            if (sizes <= few).sum() < segments - differ:
-                found = found[sizes > few]
-                break
-        keys.append(found)
+        keys.append(found[np.lexsort((found, -sizes))[:differ + 1]])
     return np.concatenate(keys)
 
 
