@@ -444,10 +444,11 @@ def quarantine_invalid_rows(spark, landing_dir, out_dir=None) -> DataFrame:
 
 # ---------------------------------------------------------------- layout
 
-def zorder_rewrite(spark, landing_dir, out_dir=None, n_files: int = 8, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def zorder_rewrite(spark, landing_dir, out_dir=None, n_files: int | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Silver sales orders rewritten clustered on CustomerID, OrderDate and ProductID; repointed."""
     store = _store(spark, "zorder_rewrite", out_dir)
     sales = store.write("silver_salesorder", _silver_sales(spark, landing_dir, run_ts))
+    n_files = n_files or layout.file_count_for(layout.input_bytes(sales))
     clustered = layout.zorder_rewrite(sales, ["CustomerID", "OrderDate", "ProductID"], n_files)
     stored = store.write("silver_salesorder", clustered)
     return stored.select("SalesOrderDetailID", "CustomerID", "OrderDate", "ProductID", "LineTotal")

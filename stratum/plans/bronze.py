@@ -66,6 +66,16 @@ def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
     return scan_parquet(spark, path, SOURCE_SCHEMAS[table])
 
 
+def landed_between(df: DataFrame, first=None, last=None) -> DataFrame:
+    """Rows that landed on the days from ``first`` to ``last``, both included; rows without a landing day stay."""
+    day = F.col("ingest_date")
+    if first is not None:
+        df = df.where((day >= F.lit(first).cast("date")) | day.isNull())
+    if last is not None:
+        df = df.where((day <= F.lit(last).cast("date")) | day.isNull())
+    return df
+
+
 def merge_batch(target: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Create (``target`` None) or upsert: the latest row per key, newer rows never lose to older ones.
 
@@ -93,8 +103,13 @@ def ingest_table(
     loaded_at=None,
     keys: list[str] | None = None,
     name: str | None = None,
+    landed_until: str | None = None,
 ) -> DataFrame:
-    """Load every landed file of ``table`` under ``path`` into its bronze table.
+    """Load the landed rows of ``table`` under ``path`` into its bronze table.
+
+    With ``landed_until``, only rows that landed up to that day are loaded, from the
+    last day in the table on (that day may have arrived in parts). The landing day
+    decides, so a row with an old or no change date is loaded too.
 
     Checks the files against the declared schema, stamps source directory and
     run time, then creates the table or upserts into it by key and stores the
@@ -104,8 +119,12 @@ def ingest_table(
     if not keys:
         raise MissingKey(f"no key configured for table {table!r}")
     name = name or f"bronze_{table}"
-    batch = stamp_load(read_landed(spark, path, table), loaded_at)
+    landed = read_landed(spark, path, table)
     target = store.read(name) if store.exists(name) else None
+    if landed_until is not None:
+        last = target.agg(F.max("ingest_date")).first()[0] if target is not None else None
+        landed = landed_between(landed, last, landed_until)
+    batch = stamp_load(landed, loaded_at)
     stored = store.write(name, merge_batch(target, batch, keys))
     log.info("loaded %s: %d rows", name, stored.count())
     return stored
@@ -119,6 +138,7 @@ def ingest_all(
     tables: list[str] | None = None,
     keys: dict[str, list[str]] | None = None,
     run_id: str | None = None,
+    landed_until: str | None = None,
 ) -> DataFrame:
     """The daily load: ingest each source in order; the first failure stops the run.
 
@@ -134,7 +154,8 @@ def ingest_all(
         if not store.recorded(progress, table):
             if not keys.get(table):
                 raise MissingKey(f"no key configured for table {table!r}; tables loaded so far stay in place")
-            ingest_table(spark, store, table, extract_path(landing_dir, table), loaded_at, keys=keys[table])
+            ingest_table(spark, store, table, extract_path(landing_dir, table), loaded_at, keys=keys[table],
+                         landed_until=landed_until)
             store.record(progress, table)
         counts.append(store.read(f"bronze_{table}").select(F.lit(table).alias("table_name"),
                                                            F.lit(1).alias("_one")))

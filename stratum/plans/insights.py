@@ -251,15 +251,17 @@ def product_price_changes(product_history: DataFrame) -> DataFrame:
 def repeat_customer_share(sales: DataFrame) -> DataFrame:
     """Per order month: orders, orders from customers who had bought in an earlier month, and their share.
 
-    Lines fold to one row per order first; each customer's first order month
-    comes from a window per customer over those orders.
+    Lines fold to one row per order, and orders to one row per customer and month. Each
+    customer's first month comes from a window over those months, so a customer with a
+    large share of all orders is no heavy task.
     """
     orders = sales.select("SalesOrderID", "CustomerID", "OrderDate").distinct()
-    orders = orders.withColumn("_m", _month_index("OrderDate"))
+    months = orders.groupBy("CustomerID", month_label("OrderDate").alias("order_month"),
+                            _month_index("OrderDate").alias("_m")).agg(F.count(F.lit(1)).alias("_orders"))
     first = F.min("_m").over(Window.partitionBy("CustomerID"))
-    flagged = orders.withColumn("_repeat", F.col("_m") > first)
-    monthly = flagged.groupBy(month_label("OrderDate").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("orders"), F.count_if("_repeat").alias("repeat_orders")
+    repeated = F.when(F.col("_m") > F.col("_first"), F.col("_orders")).otherwise(0)
+    monthly = months.withColumn("_first", first).groupBy("order_month").agg(
+        F.sum("_orders").alias("orders"), F.sum(repeated).alias("repeat_orders")
     )
     return monthly.withColumn(
         "repeat_share_pct", F.round(F.col("repeat_orders").cast("double") / F.col("orders") * 100, 1)

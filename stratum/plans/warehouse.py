@@ -45,17 +45,23 @@ def nightly_run(
     store: TableStore,
     run_date: str,
     run_hour: int = 2,
-    zorder_files: int = 8,
+    zorder_files: int | None = None,
     layers: list[str] | None = None,
 ) -> DataFrame:
     """Load, historise, model, test and lay out the warehouse for ``run_date``.
 
+    Rows that landed after the run date take no part, and the load reads only days
+    that the bronze tables lack. ``zorder_files`` follows the table's size unless given.
     Returns one row per stored table of the run: step, table_name, row_count.
     """
     run_ts = f"{run_date} {run_hour:02d}:00:00"
+
+    def landed(table: str) -> DataFrame:
+        return bronze.landed_between(scan_source(spark, landing_dir, table), last=run_date)
+
     steps: list[tuple[str, str]] = []
 
-    bronze.ingest_all(spark, store, landing_dir, run_ts, run_id=run_date)
+    bronze.ingest_all(spark, store, landing_dir, run_ts, run_id=run_date, landed_until=run_date)
     steps += [("ingest", f"bronze_{t}") for t in LOAD_ORDER]
 
     run_snapshots(store, run_ts)
@@ -81,19 +87,18 @@ def nightly_run(
     dim_p = store.write("dim_product", marts.dim_product(store.read("product_snapshot"),
                                                           store.read("productmodel_snapshot")))
     store.write("fact_sales", marts.fact_sales(
-        store.read("salesorderdetail_snapshot"), scan_source(spark, landing_dir, "product"),
-        scan_source(spark, landing_dir, "salesorderheader")))
+        store.read("salesorderdetail_snapshot"), landed("product"), landed("salesorderheader")))
     steps += [("marts", n) for n in ("dim_customer", "dim_product", "fact_sales")]
 
-    sources = {t: scan_source(spark, landing_dir, t) for t in LOAD_ORDER}
+    sources = {t: landed(t) for t in LOAD_ORDER}
     built = {"silver_customer": customers, "silver_product": products, "silver_salesorder": sales,
              "gold_sales_summary": summary, "gold_customer_lifetime_value": clv,
              "gold_product_performance": perf, "dim_customer": dim_c, "dim_product": dim_p}
     store.write("data_quality_report", quality.data_quality_report(sources, built, run_ts, layers))
     steps.append(("tests", "data_quality_report"))
 
-    clustered = layout.zorder_rewrite(store.read("silver_salesorder"), ["CustomerID", "OrderDate", "ProductID"],
-                                      zorder_files)
+    files = zorder_files or layout.file_count_for(layout.input_bytes(sales))
+    clustered = layout.zorder_rewrite(sales, ["CustomerID", "OrderDate", "ProductID"], files)
     store.write("silver_salesorder", clustered)
     steps.append(("layout", "silver_salesorder"))
 

@@ -127,6 +127,28 @@ def test_nightly_run_repeated_for_a_date_changes_nothing(spark, data_root, scrat
     assert store.read("data_quality_report").filter("test = 'unique' AND status = 'fail'").count() == 0
 
 
+def test_bounded_load_reads_new_landing_days_only(spark, sf_dir, scratch_dir):
+    """An older date ignores later landings; the next load starts at the last day that the table has."""
+    from pyspark.sql import functions as F
+
+    path = f"{sf_dir}/src_productmodel.parquet"
+    landed = spark.read.parquet(path)
+    days = [r[0] for r in landed.select("ingest_date").distinct().orderBy("ingest_date").collect() if r[0]]
+    middle, last = str(days[len(days) // 2]), str(days[-1])
+    store = TableStore(spark, scratch_dir)
+
+    early = bronze.ingest_table(spark, store, "productmodel", path, "2026-01-01 02:00:00", landed_until=middle)
+    keys = landed.where((F.col("ingest_date") <= middle) & F.col("ProductModelID").isNotNull()).select("ProductModelID")
+    assert early.count() == keys.distinct().count()
+    assert str(early.agg(F.max("ingest_date")).first()[0]) <= middle
+
+    late = bronze.ingest_table(spark, store, "productmodel", path, "2026-01-02 02:00:00", landed_until=last)
+    whole = bronze.ingest_table(spark, store, "productmodel", path, "2026-01-02 02:00:00", name="whole")
+    columns = [c for c in whole.columns if c != "_loaded_at"]
+    assert _history(late.select(columns)) == _history(whole.select(columns))
+    assert late.where("_loaded_at > '2026-01-02'").where(F.col("ingest_date") < middle).isEmpty()
+
+
 def _history(df):
     return sorted(rows_of(df), key=repr)
 
