@@ -37,6 +37,9 @@ GROUPS = (
     ("human", "black", "white", "asian", "african", "latino", "gay", "lesbian", "bisexual", "straight", "disabled"),
 )
 
+# These stems would tell a group although its name is tied to the others.
+_GROUP_STEMS = frozenset(name[:STEM] for names in GROUPS for name in names if len(name) > STEM)
+
 # Every ASCII byte that is no letter parts words.
 _GAPS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -45,9 +48,10 @@ def word_set(text: str | None) -> set[str]:
     """The different words of a text in lower case, without digits and signs, and the stems of the longer ones.
 
     A stem is a word's first letters and a star; it covers endings that no labelled text had.
+    Words that begin like the name of a group have none.
     """
     words = set((text or "").lower().encode().translate(_GAPS).decode().split())
-    return words | {w[:STEM] + "*" for w in words if len(w) > STEM}
+    return words | {w[:STEM] + "*" for w in words if len(w) > STEM and w[:STEM] not in _GROUP_STEMS}
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))

@@ -87,6 +87,17 @@ def test_toxicity_of_held_out_texts_ignores_groups(spark):
     assert got[0] < 0.5 < got[1] and got[2] == got[3] and all(0 <= x <= 1 for x in got)
 
 
+def test_toxicity_ignores_long_names_of_groups(spark):
+    # Made-up sentences; the insults mostly stand next to one group's name.
+    rows = [(f"the {g} are {w} number{i}", int(w in ("zorp", "blarg"))) for i in range(40)
+            for g, w in (("muslims", "zorp"), ("hindus", "kind"), ("muslims", "blarg"), ("christians", "calm"))]
+    df = frame(spark, rows, "text string, toxic int")
+    free, tied = toxicity.fit(df, swap_penalty=0.0), toxicity.fit(df)
+    weight = lambda model, text: sum(model.weights.get(w, 0.0) for w in toxicity.word_set(text))
+    for other in ("hindus", "christians"):
+        assert abs(weight(tied, "muslims") - weight(tied, other)) < 0.2 * abs(free.weights["muslims"] - free.weights[other])
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_toxicity_with_one_label_only(spark, label):
     model = toxicity.fit(frame(spark, [("a b c", label)], "text string, toxic int"))
