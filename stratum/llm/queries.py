@@ -90,8 +90,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = scan(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
     labels = toxicity.pick_labels(scan(spark, folder, "labels").where(~held_out))
-    # At most toxicity.MOST_ROWS labels: small enough to send to every task.
-    model = toxicity.fit(documents.join(F.broadcast(labels), "doc_id"))
+    model = toxicity.fit(toxicity.labelled_texts(documents, labels))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

@@ -71,14 +71,31 @@ class ToxicityModel:
 def pick_labels(labels: DataFrame, key: str = "doc_id", label: str = "toxic", most: int = MOST_ROWS) -> DataFrame:
     """At most ``most`` different labelled keys, chosen by hash, so that reruns choose the same.
 
-    This bounds what the classifier is fitted on. Rows with a null key or label are left out.
+    Rows with a null key or label are left out.
     """
     return (labels.select(F.col(key), F.col(label).cast("int").alias(label)).dropna().distinct()
             .orderBy(F.xxhash64(key), key, label).limit(most))
 
 
+def labelled_texts(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+                   most: int = MOST_ROWS) -> DataFrame:
+    """Each different text of a labelled key once, and at most ``most`` of them: what the classifier is fitted on.
+
+    ``labels`` comes from ``pick_labels``. Beyond ``most``, texts are chosen by hash, so that
+    reruns choose the same, and a text's chance falls with the number of texts that its
+    key has: a key with very many of them does not crowd out the others.
+    """
+    texts = df.select(key, text, F.xxhash64(text).alias("_hash"))
+    found = stored(texts.join(F.broadcast(labels), key).select(key, label, "_hash").distinct())
+    shares = found.groupBy(key).agg(F.count("*").alias("_texts"))
+    even = (F.pmod(F.xxhash64(key, label, "_hash"), F.lit(1 << 52)) + 1) / F.lit(float(1 << 52))
+    chosen = (found.join(F.broadcast(shares), key).orderBy(-F.log(even) * F.col("_texts"), key, label, "_hash")
+              .limit(most).select(key, label, "_hash"))
+    return texts.join(F.broadcast(chosen), [key, "_hash"]).select(key, label, text).distinct()
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", swap_penalty: float = SWAP_PENALTY) -> ToxicityModel:
-    """Fit the classifier on labelled texts, whose number ``pick_labels`` bounds.
+    """Fit the classifier on labelled texts, whose number ``labelled_texts`` bounds.
 
     Spark counts each word's texts by label; the words that tell the labels apart
     best become features. Without texts of both labels no word gets a weight.

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.llm import bpe, language_id, line_quality, token_counts, toxicity
+from stratum.llm import bpe, language_id, line_quality, queries, token_counts, toxicity
 from stratum.llm.bpe_vocabulary import read_tokenizer, tokenizer_path
 
 # Invented texts: nulls, blanks, odd spaces, contractions, special tokens written out, many scripts, one long word.
@@ -98,6 +99,21 @@ def test_toxicity_ignores_long_names_of_groups(spark):
         assert abs(weight(tied, "muslims") - weight(tied, other)) < 0.2 * abs(free.weights["muslims"] - free.weights[other])
 
 
+def test_repeated_keys_do_not_crowd_out_labelled_texts(spark, tmp_path, monkeypatch):
+    rows = [(i, f"text {i}") for i in range(20)] + [(0, "text 0")] * 300 + [(1, f"other {i}") for i in range(300)] + [(99, "none")]
+    frame(spark, rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [(i, i % 2) for i in range(20)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    fitted, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda df: fitted.append(df) or fit(df))
+    assert queries.toxicity_scores(spark, str(tmp_path)).count() == len(rows)
+    used = [(r["doc_id"], r["text"]) for r in fitted[0].collect()]
+    learned = {i for i in range(20) if zlib.crc32(str(i).encode()) % 5}
+    assert sorted(used) == sorted({r for r in rows if r[0] in learned})
+    labels = frame(spark, [(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    few = toxicity.labelled_texts(frame(spark, rows, "doc_id long, text string"), labels, most=40).collect()
+    assert len(few) == 40 and len({r["doc_id"] for r in few}) >= 15
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_toxicity_with_one_label_only(spark, label):
     model = toxicity.fit(frame(spark, [("a b c", label)], "text string, toxic int"))
