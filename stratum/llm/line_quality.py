@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.llm.common import ready, stored
+from stratum.llm.common import ready, small_side, stored
 
 SYMBOLS = "#*$%&|<>"
 GAPS = " \t\n\v\f\r"
@@ -83,22 +83,23 @@ def score_lines(df: DataFrame, text: str = "text", host: str = "source", most_do
                 least_left: float = LEAST_LEFT, keep_text: bool = True) -> DataFrame:
     """Add the measures of each text, ``frequent_lines``, ``words_left``, ``base_failed`` and ``kept``.
 
-    A line counts once for each document of its host that has it, compared without
-    letter case and spacing. Lines of more than ``most_documents`` documents are
+    A line counts once for each different document of its host that has it, compared
+    without letter case and spacing; copies of a document count as one. Lines of more than ``most_documents`` documents are
     frequent; ``without_lines`` cuts them out. A document is kept unless a base rule
     fails (under 50 words, or more than half of them in repeated windows of three)
     or less than ``least_left`` of its words are left. A null host is a host; a null
-    text has no words and fails. Repeated rows are documents of their own. Columns
-    that already bear the new names are replaced.
+    text has no words and fails. Repeated rows get equal results. Columns that
+    already bear the new names are replaced.
     """
     ready(df.sparkSession)
     new = {*COUNTS, "frequent_lines", "words_left", "base_failed", "kept", "_row", "_host", "_m"}
     columns = [c for c in df.columns if c.lower() not in new and (keep_text or c != text)]
     rows = stored(df.withColumn("_m", measures(F.col(text)))
                   .select(*columns, F.col(host).alias("_host"), "_m.*", F.monotonically_increasing_id().alias("_row")))
-    lines = rows.select("_row", F.xxhash64("_host").alias("host"), F.inline("lines"))
-    frequent = (lines.groupBy("host", "hash").agg(F.count("*").alias("documents"))
-                .where(F.col("documents") > most_documents).select("host", "hash"))
+    lines = rows.select("_row", F.xxhash64("_host").alias("host"), F.xxhash64("lines").alias("document"), F.inline("lines"))
+    frequent = small_side(stored(lines.select("host", "hash", "document").distinct()
+                                 .groupBy("host", "hash").agg(F.count("*").alias("documents"))
+                                 .where(F.col("documents") > most_documents).select("host", "hash")))
     lost = (lines.join(frequent, ["host", "hash"])
             .groupBy(F.col("_row").alias("_of")).agg(F.sum("words").alias("lost"), F.collect_list("hash").alias("frequent")))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))

@@ -76,6 +76,13 @@ def test_quality_measures_and_frequent_lines(spark):
     assert [r["text"] for r in cut.orderBy("doc_id").collect()][:8] == own
 
 
+def test_copies_of_a_document_do_not_make_its_lines_frequent(spark):
+    text = "\n".join(" ".join(f"w{i}x{j}" for j in range(20)) for i in range(4))
+    df = frame(spark, [(i, "h", text) for i in range(150)], "doc_id long, source string, text string")
+    got = line_quality.score_lines(df).collect()
+    assert len(got) == 150 and all(r["kept"] and r["words_left"] == 80 and r["frequent_lines"] == [] for r in got)
+
+
 def test_toxicity_of_held_out_texts_ignores_groups(spark):
     # Made-up sentences; the insults only appear in texts labelled toxic, mostly next to one group's name.
     rows = [(f"the {g} are {w} number{i}", int(w in ("zorp", "blarg"))) for i in range(40)
