@@ -22,7 +22,8 @@ SYMBOLS = "#*$%&|<>"
 GAPS = " \t\n\v\f\r"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
-MOST_DOCUMENTS = 100  # of one host that may share a line
+MOST_SHARE = 0.05  # of a host's different documents that may share a line
+MOST_DOCUMENTS = 5  # that may share a line on any host, however small
 LEAST_LEFT = 0.5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -80,11 +81,12 @@ def measures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def score_lines(df: DataFrame, text: str = "text", host: str = "source", most_documents: int = MOST_DOCUMENTS,
-                least_left: float = LEAST_LEFT, keep_text: bool = True) -> DataFrame:
+                least_left: float = LEAST_LEFT, keep_text: bool = True, most_share: float = MOST_SHARE) -> DataFrame:
     """Add the measures of each text, ``frequent_lines``, ``words_left``, ``base_failed`` and ``kept``.
 
     A line counts once for each different document of its host that has it, compared
-    without letter case and spacing; copies of a document count as one. Lines of more than ``most_documents`` documents are
+    without letter case and spacing; copies of a document count as one. Lines of
+    more than ``most_documents`` documents and more than ``most_share`` of the host's are
     frequent; ``without_lines`` cuts them out. A document is kept unless a base rule
     fails (under 50 words, or more than half of them in repeated windows of three)
     or less than ``least_left`` of its words are left. A null host is a host; a null
@@ -96,10 +98,14 @@ def score_lines(df: DataFrame, text: str = "text", host: str = "source", most_do
     columns = [c for c in df.columns if c.lower() not in new and (keep_text or c != text)]
     rows = stored(df.withColumn("_m", measures(F.col(text)))
                   .select(*columns, F.col(host).alias("_host"), "_m.*", F.monotonically_increasing_id().alias("_row")))
-    lines = rows.select("_row", F.xxhash64("_host").alias("host"), F.xxhash64("lines").alias("document"), F.inline("lines"))
+    documents = rows.select("_row", F.xxhash64("_host").alias("host"), F.xxhash64("lines").alias("document"), "lines")
+    lines = documents.select("_row", "host", "document", F.inline("lines"))
+    hosts = small_side(stored(documents.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("all"))
+                              .where(F.col("all") > most_documents)))
     frequent = small_side(stored(lines.select("host", "hash", "document").distinct()
                                  .groupBy("host", "hash").agg(F.count("*").alias("documents"))
-                                 .where(F.col("documents") > most_documents).select("host", "hash")))
+                                 .where(F.col("documents") > most_documents).join(hosts, "host")
+                                 .where(F.col("documents") > most_share * F.col("all")).select("host", "hash")))
     lost = (lines.join(frequent, ["host", "hash"])
             .groupBy(F.col("_row").alias("_of")).agg(F.sum("words").alias("lost"), F.collect_list("hash").alias("frequent")))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))

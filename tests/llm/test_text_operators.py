@@ -83,6 +83,16 @@ def test_copies_of_a_document_do_not_make_its_lines_frequent(spark):
     assert len(got) == 150 and all(r["kept"] and r["words_left"] == 80 and r["frequent_lines"] == [] for r in got)
 
 
+def test_frequent_lines_are_the_same_share_of_small_and_large_hosts(spark):
+    # Each host has a menu in every fifth document and a remark in every fiftieth.
+    own = lambda host, i: " ".join(f"{host}{i}x{j}" for j in range(60))
+    rows = [(host, own(host, i) + "\nhome news contact" * (i % 5 == 0) + "\nsee you soon" * (i % 50 == 0))
+            for host, size in (("small", 50), ("large", 1000)) for i in range(size)]
+    got = line_quality.score_lines(frame(spark, rows, "source string, text string"))
+    lost = got.groupBy("source").agg(F.sum(F.col("n_words") - F.col("words_left")).alias("lost"), F.min("kept").alias("kept"))
+    assert {r["source"]: (r["lost"], r["kept"]) for r in lost.collect()} == {"small": (30, True), "large": (600, True)}
+
+
 def test_toxicity_of_held_out_texts_ignores_groups(spark):
     # Made-up sentences; the insults only appear in texts labelled toxic, mostly next to one group's name.
     rows = [(f"the {g} are {w} number{i}", int(w in ("zorp", "blarg"))) for i in range(40)
