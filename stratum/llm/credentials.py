@@ -3,8 +3,8 @@
 Strong findings (assigned secrets, access keys, long hexadecimal strings) count
 wherever they stand. Weak ones (account names, random-looking strings, network
 addresses) are common in harmless text and count only where a part that completes
-them starts within the same scope of characters: a secret goes with an account or
-an address, and either of these with a secret.
+them is near, with at most a scope of characters between the two: a secret goes with
+an account or an address, and either of these with a secret.
 """
 
 from __future__ import annotations
@@ -85,12 +85,15 @@ def find_credentials(df: DataFrame, text: str = "text", scope: int = SCOPE, out:
               .withColumn("end", F.sum(F.col("gap") + F.col("hit")).over(
                   texts.partitionBy("_row", "number").orderBy("place")))
               .where("valid").withColumn("start", F.col("end") - F.col("hit")))
-    # The parts of a text are joined by interval: each sees those that start within the scope around it.
-    near = texts.orderBy("start").rangeBetween(-scope, scope)
+    # How far the parts before reach, and where the next one starts; each way is one pass over a text's parts.
+    before = texts.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = texts.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    near = lambda wanted: F.coalesce(
+        F.max(F.when(wanted, F.col("end"))).over(before) >= F.col("start") - scope, F.lit(False)) | F.coalesce(
+        F.min(F.when(wanted, F.col("start"))).over(after) <= F.col("end") + scope, F.lit(False))
     role = F.element_at(F.array(*(F.lit(p.role) for p in PARTS)), F.col("number") + 1)
     strong = F.element_at(F.array(*(F.lit(p.strong) for p in PARTS)), F.col("number") + 1)
-    secret = F.max(role == SECRET).over(near)
-    other = F.max(role != SECRET).over(near)
+    secret, other = near(role == SECRET), near(role != SECRET)
     earlier = texts.orderBy("start", "number").rowsBetween(Window.unboundedPreceding, -1)
     kind = F.element_at(F.array(*(F.lit(p.kind) for p in PARTS)), F.col("number") + 1)
     reported = (placed.withColumn("linked", F.when(role == SECRET, other).otherwise(secret))
