@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import (bpe, credentials, impact_index, language_id, line_quality, mixing, near_copies, sharding,
-                         token_counts, toxicity)
+from stratum.llm import (bpe, credentials, impact_index, language_id, lexical_search, line_quality, mixing, near_copies, packing,
+                         sharding, token_alignment, token_counts, toxicity)
 from stratum.llm.bpe_vocabulary import read_tokenizer, tokenizer_path
 from stratum.llm.common import scan, stored
 
@@ -99,4 +99,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector, in whole numbers."""
     vectors = scan(spark, folder, "embeddings").where(impact_index.complete(F.col("embedding"))).select(
         "vec_id", impact_index.scaled(F.col("embedding"), 256).alias("vector"))
-    return impact_index.top_k(vectors, F.col("vec_id") % 50 == 0)
+    return impact_index.top_k(vectors, F.col("vec_id") % 50 == 0).withColumnRenamed("query_vec_id", "query_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens that hold related documents."""
+    packed = packing.pack_documents(scan(spark, folder, "documents"), read_tokenizer(tokenizer_path("byte_bpe_50k.json")))
+    return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def item_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return lexical_search.rank_documents(scan(spark, folder, "documents"), scan(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer correspond on every document."""
+    contents = (read_tokenizer(tokenizer_path(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokenizers(scan(spark, folder, "documents"), *contents)
