@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from stratum.functions.keys import surrogate_key
 from stratum.operators import layout
 from stratum.operators.latest import latest_per_key
-from stratum.plans import bronze, gold, insights, marts, quality, silver, snapshots, sqlparts, warehouse
+from stratum.operators.rules import run_tests
+from stratum.plans import (
+    address_changes, baskets, bronze, daily_load, declared_tests, gold, insights, marts, quality, restatement, silver, snapshots, sqlparts, warehouse,
+)
 from stratum.session import checkpoint_ready, prepare, run_folder
 from stratum.sources.extracts import extract_incremental, land_partitioned, with_next_watermark
 from stratum.sources.schemas import LOAD_ORDER, SOURCE_KEYS, SOURCE_REQUIRED, SOURCE_SCHEMAS
@@ -110,6 +113,24 @@ def ingest_all_tables(
     return bronze.ingest_all(spark, store, landing_dir, run_ts, run_id=run_id)
 
 
+def incremental_daily_load(
+    spark: SparkSession, landing_dir: str, out_dir: str | None = None, last_loaded: str = "2025-11-30",
+    run_date: str = "2025-12-31", run_ts=DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Load the days that landed since the last load into all bronze tables; what changed per table.
+
+    With an ``out_dir`` used before, the load goes on from the day stored there; a new one is first filled up to
+    ``last_loaded``.
+    """
+    store = _store(spark, "daily_load", out_dir)
+    return daily_load.incremental_daily_load(store, landing_dir, run_date, last_loaded, run_ts)
+
+
+def validated_bronze_load(spark: SparkSession, landing_dir: str, out_dir: str | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Load all bronze tables from valid rows only and set the others aside; what was held back per table."""
+    return daily_load.validated_load(_store(spark, "validated_load", out_dir), landing_dir, run_ts)
+
+
 FIRST_WATERMARK = "2025-12-01 00:00:00"
 
 
@@ -389,6 +410,20 @@ def data_quality_report(
     return store.write("data_quality_report", report)
 
 
+def declared_model_tests(spark, landing_dir, out_dir=None, run_ts=DEFAULT_RUN_TS, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Every test declared for the bronze views, gold tables and marts with failures and status; stored.
+
+    Gold tables and marts are stored first, so that the tests don't build them again.
+    """
+    store = _store(spark, "declared_tests", out_dir)
+    names = [n for n in declared_tests.DECLARED_TESTS if not n.startswith("bronze_") and n != "fact_sales"]
+    tables = {n: store.write(n, df) for n, df in _built(spark, landing_dir, run_ts, as_of, names).items()}
+    tables["fact_sales"] = marts.fact_sales(_history(spark, landing_dir, "salesorderdetail"), _src(spark, landing_dir, "product"),
+                                            _src(spark, landing_dir, "salesorderheader"))
+    tables |= {f"bronze_{t}": bronze.bronze_view(_src(spark, landing_dir, t), t, run_ts) for t in bronze.BRONZE_VIEW_COLUMNS}
+    return store.write("declared_model_tests", run_tests(tables, declared_tests.DECLARED_TESTS))
+
+
 def referential_integrity_check(spark, landing_dir) -> DataFrame:
     """Orphan references per relation over the latest row of each key."""
     return quality.referential_integrity_check(_sources(spark, landing_dir))
@@ -559,6 +594,22 @@ def repeat_customer_share(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFram
     return insights.repeat_customer_share(_silver_sales(spark, landing_dir, run_ts, insights.DISTINCT_COUNT_INPUT))
 
 
+def monthly_revenue_restatement(spark, landing_dir) -> DataFrame:
+    """Orders and revenue of every month as first reported at its close and as known now."""
+    return restatement.monthly_revenue_restatement(_src(spark, landing_dir, "salesorderheader"), _src(spark, landing_dir, "salesorderdetail"))
+
+
+def products_bought_together(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Every pair of products that an order holds, with orders and lift over chance."""
+    return baskets.products_bought_together(_silver_sales(spark, landing_dir, run_ts, baskets.BASKET_INPUT))
+
+
+def customer_address_history_report(spark, landing_dir) -> DataFrame:
+    """Per customer, how often the ship-to addresses changed, when last, and how many there are now."""
+    return address_changes.customer_address_history_report(
+        _history(spark, landing_dir, "customeraddress"), _history(spark, landing_dir, "address"))
+
+
 # ---------------------------------------------------------------- nightly run
 
 def nightly_warehouse_run(spark, landing_dir, out_dir=None, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -13,6 +13,7 @@ from stratum.functions.keys import run_timestamp
 from stratum.operators.history import upsert_latest
 from stratum.operators.latest import latest_per_key
 from stratum.plans import sqlparts
+from stratum.sources.parts import parts_for, upsert_parts
 from stratum.sources.schema_check import enforce_schema
 from stratum.sources.schemas import LOAD_ORDER, SOURCE_KEYS, SOURCE_SCHEMAS, source_columns
 from stratum.sources.store import TableStore
@@ -52,18 +53,24 @@ def stamp_load(df: DataFrame, loaded_at=None) -> DataFrame:
     return with_source_dir(df).withColumn("_loaded_at", run_timestamp(loaded_at))
 
 
-def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, table: str, store: TableStore | None = None) -> DataFrame:
     """Read a landed extract with its declared schema, after checking that every file fits it.
 
     One file's schema says nothing about the others, and a column that a file lacks
-    would read as NULL. Only the files' footers are read, several at a time.
+    would read as NULL. Only the files' footers are read, several at a time. With a
+    ``store``, files that an earlier load found in order are not opened again.
     """
     def check(file: str) -> None:
         enforce_schema(spark.read.parquet(file).schema, SOURCE_SCHEMAS[table])
 
+    landed, checked = scan_parquet(spark, path, SOURCE_SCHEMAS[table]), f"_checked_{table}"
+    known = {row[0] for row in store.read(checked).collect()} if store and store.exists(checked) else set()
+    new = sorted(set(landed.inputFiles()) - known)
     with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        list(pool.map(check, spark.read.parquet(path).inputFiles()))
-    return scan_parquet(spark, path, SOURCE_SCHEMAS[table])
+        list(pool.map(check, new))
+    if store and new:
+        store.write(checked, spark.createDataFrame([(file,) for file in sorted(known | {*new})], "file string").coalesce(1))
+    return landed
 
 
 def landed_between(df: DataFrame, first=None, last=None) -> DataFrame:
@@ -119,13 +126,17 @@ def ingest_table(
     if not keys:
         raise MissingKey(f"no key configured for table {table!r}")
     name = name or f"bronze_{table}"
-    landed = read_landed(spark, path, table)
-    target = store.read(name) if store.exists(name) else None
+    landed = read_landed(spark, path, table, store)
     if landed_until is not None:
-        last = target.agg(F.max("ingest_date")).first()[0] if target is not None else None
+        last = store.read(name).agg(F.max("ingest_date")).first()[0] if store.exists(name) else None
         landed = landed_between(landed, last, landed_until)
-    batch = stamp_load(landed, loaded_at)
-    stored = store.write(name, merge_batch(target, batch, keys))
+    return load_rows(store, landed, path, keys, name, loaded_at)
+
+
+def load_rows(store: TableStore, landed: DataFrame, path: str, keys: list[str], name: str, loaded_at=None) -> DataFrame:
+    """Upsert landed rows into a bronze table, which is created with parts for an extract of the size of ``path``."""
+    parts = parts_for(store.folder_bytes(path)) if not store.exists(name) else 0
+    stored = upsert_parts(store, name, stamp_load(landed, loaded_at), keys, merge_batch, parts)
     log.info("loaded %s: %d rows", name, stored.count())
     return stored
 

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+PART_MARK = "|"  # separates the folders of a table that is stored in parts
+
 
 class TableStore:
     """Versioned Parquet tables under ``root`` (any Hadoop-supported URI).
@@ -93,12 +95,24 @@ class TableStore:
         finally:
             stream.close()
 
+    def note(self, log: str, entry: str, text: str) -> None:
+        """Keep one line of text for ``entry`` of the progress log ``log``; the last one counts."""
+        self._write_pointer(f"{self.root}/_progress/{log}/{entry}", text)
+
+    def noted(self, log: str, entry: str) -> str | None:
+        return self._read_pointer(f"{self.root}/_progress/{log}/{entry}")
+
     def record(self, log: str, entry: str) -> None:
         """Note ``entry`` as done in the progress log ``log`` (one small file per entry)."""
-        self._write_pointer(f"{self.root}/_progress/{log}/{entry}", entry)
+        self.note(log, entry, entry)
 
     def recorded(self, log: str, entry: str) -> bool:
-        return self._read_pointer(f"{self.root}/_progress/{log}/{entry}") is not None
+        return self.noted(log, entry) is not None
+
+    def folder_bytes(self, path: str) -> int:
+        """Total size of the files under ``path`` by their listing; 0 if it can't be listed."""
+        handle = self._fs_call(path)
+        return int(handle[0].getContentSummary(handle[1]).getLength()) if handle else 0
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -135,7 +149,18 @@ class TableStore:
             raise KeyError(f"table {name!r} does not exist under {self.root}")
         schema = self._schemas.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(path)
+        return reader.parquet(*(self.parts(name) or [path]))
+
+    def parts(self, name: str) -> list[str]:
+        """The folders of a table that is stored in parts (see ``sources.parts``), or none."""
+        return (self.current_path(name) or "").split(PART_MARK)[1:]
+
+    def point_to_parts(self, name: str, version: str, folders: list[str], schema) -> None:
+        """Make ``folders`` the current parts of ``name``, as of the version folder ``version``."""
+        self.point(name, PART_MARK.join([version, *folders]), register=False)
+        self._schemas[name] = schema
+        if self.register_views:
+            self.read(name).createOrReplaceTempView(re.sub(r"\W", "_", name))
 
     def batch_version_path(self, name: str, batch_id: int, stream: str) -> str:
         return f"{self.table_dir(name)}/batch-{batch_id:012d}-{stream}-{uuid.uuid4().hex[:8]}"
@@ -146,7 +171,7 @@ class TableStore:
         A stream with a new checkpoint counts from 0 again under a new name, so
         its first batches are not taken for batches already applied.
         """
-        path = self.current_path(name) or ""
+        path = (self.current_path(name) or "").split(PART_MARK)[0]
         tail = path.rstrip("/").rsplit("/", 1)[-1]
         return int(tail[6:18]) if tail.startswith("batch-") and tail[19:].startswith(f"{stream}-") else -1
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stratum.plans.bronze import merge_batch
 from stratum.plans.gold import gold_sales_summary, month_label
 from stratum.plans.silver import silver_salesorder
+from stratum.sources.parts import upsert_parts
 from stratum.sources.store import TableStore
 from stratum.streaming.ingest import read_extract_stream, run_available, stamp_stream, stream_id
 
@@ -44,14 +45,14 @@ def refresh_months(store: TableStore, months: set[str], loaded_at=None) -> None:
     store.write(GOLD, fresh.coalesce(1), sort_within=["order_month"])
 
 
-def _save_pending(store: TableStore, stream: str, months: set[str], batch_id: int) -> None:
+def _save_pending(store: TableStore, source: str, months: set[str], batch_id: int, stream: str) -> None:
     rows = [(m,) for m in sorted(months)]
-    store.write_batch(f"_kpi_pending_{stream}", store.spark.createDataFrame(rows, "order_month string"), batch_id)
+    store.write_batch(f"_kpi_pending_{source}", store.spark.createDataFrame(rows, "order_month string"), batch_id, stream)
 
 
-def _pending(store: TableStore, stream: str, batch_id: int) -> set[str]:
-    name = f"_kpi_pending_{stream}"
-    if store.applied_batch(name) != batch_id:
+def _pending(store: TableStore, source: str, batch_id: int, stream: str) -> set[str]:
+    name = f"_kpi_pending_{source}"
+    if store.applied_batch(name, stream) != batch_id:
         return set()
     return {r[0] for r in store.read(name).collect()}
 
@@ -74,26 +75,27 @@ def gold_summary_stream(
     """
 
     def apply_headers(batch: DataFrame, batch_id: int) -> None:
-        if store.applied_batch(HEADER, stream_id(batch)) < batch_id:
+        stream = stream_id(batch)
+        if store.applied_batch(HEADER, stream) < batch_id:
             orders = batch.select("SalesOrderID").distinct()
-            old = store.read(HEADER) if store.exists(HEADER) else None
-            months = _months_of_orders(old, orders) if old is not None else set()
+            months = _months_of_orders(store.read(HEADER), orders) if store.exists(HEADER) else set()
             months |= _months_of_orders(batch, orders)
-            _save_pending(store, "headers", months, batch_id)
-            store.write_batch(HEADER, merge_batch(old, batch, ["SalesOrderID"]), batch_id, stream_id(batch))
-        refresh_months(store, _pending(store, "headers", batch_id), loaded_at)
+            _save_pending(store, "headers", months, batch_id, stream)
+            upsert_parts(store, HEADER, batch, ["SalesOrderID"], merge_batch, version=store.batch_version_path(HEADER, batch_id, stream))
+        refresh_months(store, _pending(store, "headers", batch_id, stream), loaded_at)
 
     def apply_lines(batch: DataFrame, batch_id: int) -> None:
-        if store.applied_batch(DETAIL, stream_id(batch)) < batch_id:
+        stream = stream_id(batch)
+        if store.applied_batch(DETAIL, stream) < batch_id:
             old = store.read(DETAIL) if store.exists(DETAIL) else None
             orders = batch.select("SalesOrderID")
             if old is not None:
                 moved = old.join(batch.select("SalesOrderDetailID"), "SalesOrderDetailID", "left_semi")
                 orders = orders.unionByName(moved.select("SalesOrderID"))
             months = _months_of_orders(store.read(HEADER), orders.distinct()) if store.exists(HEADER) else set()
-            _save_pending(store, "lines", months, batch_id)
-            store.write_batch(DETAIL, merge_batch(old, batch, ["SalesOrderDetailID"]), batch_id, stream_id(batch))
-        refresh_months(store, _pending(store, "lines", batch_id), loaded_at)
+            _save_pending(store, "lines", months, batch_id, stream)
+            upsert_parts(store, DETAIL, batch, ["SalesOrderDetailID"], merge_batch, version=store.batch_version_path(DETAIL, batch_id, stream))
+        refresh_months(store, _pending(store, "lines", batch_id, stream), loaded_at)
 
     headers = stamp_stream(read_extract_stream(spark, header_dir, "salesorderheader", max_files_per_trigger),
                            loaded_at)

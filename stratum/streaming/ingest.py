@@ -3,9 +3,10 @@
 The file source's checkpoint records which files were seen, so a restart
 reads only new files. Each micro-batch is reduced to its latest row per key
 and merged with the stored table by the shared version rule, so batches may
-arrive in any grouping and a newer row never loses to an older one. The
-merged table is written as a version named by query and batch id; a batch replayed
-after a failure finds its version already current and is skipped.
+arrive in any grouping and a newer row never loses to an older one. Only the
+parts of the table that hold the batch's keys are written anew, in a version
+named by query and batch id; a batch replayed after a failure finds its version
+already current and is skipped.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.keys import run_timestamp
 from stratum.plans.bronze import merge_batch
+from stratum.sources.parts import upsert_parts
 from stratum.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 from stratum.sources.store import TableStore
 
@@ -76,8 +78,7 @@ def upsert_stream(
         if store.applied_batch(name, stream) >= batch_id:
             log.info("%s: batch %d already applied", name, batch_id)
             return
-        target = store.read(name) if store.exists(name) else None
-        store.write_batch(name, merge_batch(target, batch, keys), batch_id, stream)
+        upsert_parts(store, name, batch, keys, merge_batch, version=store.batch_version_path(name, batch_id, stream))
 
     landed = stamp_stream(read_extract_stream(spark, source_dir, table, max_files_per_trigger), loaded_at)
     run_available(landed, apply, checkpoint, f"upsert_{name}")
