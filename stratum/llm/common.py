@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.session import prepare, run_folder
@@ -35,6 +37,16 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def apart(df: DataFrame, *working: Column | str, without: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``df`` as one value ``given``, and beside it the ``working`` columns of an operator.
+
+    So no name that an operator uses can meet one of its caller's. ``without`` names columns to leave out,
+    in any case. Selecting ``given.*`` brings the columns back.
+    """
+    dropped = {name.lower() for name in without}
+    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in dropped]).alias("given"), *working)
+
+
 def small_side(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """A narrow, stored table marked for broadcast if it has at most ``most_rows`` rows; beyond that as it is."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

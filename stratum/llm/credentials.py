@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.common import stored
+from stratum.llm.common import apart, stored
 
 SCOPE = 300
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -72,11 +72,11 @@ def find_credentials(df: DataFrame, text: str = "text", scope: int = SCOPE, out:
     A column that already bears the name ``out`` is replaced. ``keep_text=False``
     leaves the text out of the result and of the stored rows.
     """
-    columns = [c for c in df.columns if c.lower() not in (out.lower(), "_row", "_matches") and (keep_text or c != text)]
+    df, text = apart(df, F.col(text).alias("text"), without=[out] if keep_text else [out, text]), "text"
     # One column after another, so that a text is searched for each part only once.
-    searched = df.select(*columns, F.monotonically_increasing_id().alias("_row"),
+    searched = df.select("given", F.monotonically_increasing_id().alias("_row"),
                          *(matches(F.col(text), i, part).alias(f"_part{i}") for i, part in enumerate(PARTS)))
-    rows = stored(searched.select(*columns, "_row", F.filter(
+    rows = stored(searched.select("given", "_row", F.filter(
         F.array(*(F.col(f"_part{i}") for i in range(len(PARTS)))), lambda found: found.isNotNull()).alias("_matches")))
 
     texts = Window.partitionBy("_row")
@@ -109,8 +109,8 @@ def find_credentials(df: DataFrame, text: str = "text", scope: int = SCOPE, out:
     matched = F.size("_matches") > 0
     # Only texts with a match go through the join.
     some = rows.where(matched).join(spans, F.col("_row") == F.col("_of"), "left")
-    return (some.select(*columns, F.coalesce(listing.cast(shape), F.array().cast(shape)).alias(out))
-            .unionByName(rows.where(~matched).select(*columns, F.array().cast(shape).alias(out))))
+    return (some.select("given.*", F.coalesce(listing.cast(shape), F.array().cast(shape)).alias(out))
+            .unionByName(rows.where(~matched).select("given.*", F.array().cast(shape).alias(out))))
 
 
 def redact(text: Column, spans: Column, mark: str = "[removed]") -> Column:

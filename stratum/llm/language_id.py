@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 DIMENSIONS = 1024
 SYMBOLS = 64  # 0 is the gap between words, 1 to 26 are a to z, other letters share the rest
 PIECE_CHARS = 1 << 20
+NGRAMS_AT_ONCE = 4096  # whose bound vectors are in memory together
 
 
 @lru_cache(maxsize=1)
@@ -94,9 +95,10 @@ def text_vectors(texts: list[str | None], dimensions: int) -> np.ndarray:
         first = owners[0] if len(owners) else 0
         rows = int(owners[-1]) - first + 1 if len(owners) else 0
         counts = np.bincount((owners - first) * len(used) + slot[codes], minlength=rows * len(used))
-        vectors[first:first + rows] += (
-            counts.reshape(rows, -1).astype(np.float32) @ bound_vectors(used, dimensions) if rows else 0
-        )
+        counts = counts.reshape(rows, len(used))
+        for at in range(0, len(used), NGRAMS_AT_ONCE):
+            part = slice(at, at + NGRAMS_AT_ONCE)
+            vectors[first:first + rows] += counts[:, part].astype(np.float32) @ bound_vectors(used[part], dimensions)
     return vectors
 
 
@@ -129,7 +131,7 @@ def learn_profiles(df: DataFrame, text: str = "text", lang: str = "lang",
                     counts[name] = counts.get(name, 0) + found
         for name, found in counts.items():
             used, total = np.flatnonzero(found), np.zeros(dimensions)
-            for part in np.array_split(used, len(used) // 4096 + 1):
+            for part in np.array_split(used, len(used) // NGRAMS_AT_ONCE + 1):
                 total += found[part].astype(np.float64) @ bound_vectors(part, dimensions)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name] * dimensions), pa.array(np.arange(dimensions, dtype=np.int32)),
@@ -174,4 +176,5 @@ def identify_language(df: DataFrame, profiles: LanguageProfiles, text: str = "te
                 scores[known] = np.clip(cosines.max(axis=1), 0, 1)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    return df.withColumn(out, closest(F.col(text)))
+    # So marked, it runs once per text also where a filter on its result follows.
+    return df.withColumn(out, closest.asNondeterministic()(F.col(text)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.common import small_side, stored
+from stratum.llm.common import apart, small_side, stored
 
 MOST_REPEATS = 3
 LEVEL_BITS = 14
@@ -74,10 +74,9 @@ def mix_sources(df: DataFrame, weights: tuple[int, ...] = (1, 2, 3), source: str
         limits = stored(refine(sized, limits, LEVEL_BITS * (LEVELS - 1 - level), last=level == LEVELS - 1))
     plan = stored(budgets.join(limits.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
                   .select("_source", "source_size", "target", F.col("whole").alias("_whole"), F.col("limit").alias("_limit")))
-    return (df.drop("source_size", "target", "copies")
-            .join(small_side(plan), F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("copies", F.col("_whole") + (F.col("size_hash") < F.col("_limit")).cast("int"))
-            .drop("_source", "_whole", "_limit"))
+    return (apart(df, F.col(source).alias("source"), "size_hash", without=["source_size", "target", "copies"])
+            .join(small_side(plan), F.col("source").eqNullSafe(F.col("_source")))
+            .select("given.*", "source_size", "target", (F.col("_whole") + (F.col("size_hash") < F.col("_limit")).cast("int")).alias("copies")))
 
 
 def refine(sized: DataFrame, limits: DataFrame, shift: int, last: bool) -> DataFrame:

@@ -192,7 +192,8 @@ def tree_links(members: DataFrame, texts: DataFrame, width: int, threshold: floa
         a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return (texts.join(members, "node").select("task", "node", "label", "text")
+    # Texts only move to their tasks, not for the look-up too, while the list of members is short.
+    return (texts.join(small_side(stored(members), 1_000_000), "node").select("task", "node", "label", "text")
             .groupBy("task").applyInArrow(search, "a bigint, b bigint"))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.common import stored
+from stratum.llm.common import apart, stored
 
 SLOT_BUCKETS = 256  # parts in which a shard's rows are numbered side by side
 
@@ -53,16 +53,12 @@ def number_slots(df: DataFrame, shard: str = "shard", out: str = "slot") -> Data
     one task. The rows are stored first: their buckets then stay the same in all
     passes. ``df`` should hold only the columns that are wanted.
     """
-    helpers = ("_bucket", "_first")
-    if clash := {c.lower() for c in df.columns} & set(helpers):
-        df = df.drop(*clash)
-    dealt = stored(df.withColumn("_bucket", F.monotonically_increasing_id() % SLOT_BUCKETS))
-    counts = dealt.groupBy(F.col(shard).alias("_shard"), F.col("_bucket").alias("_part")).count()
+    dealt = stored(apart(df, F.col(shard).alias("shard"), (F.monotonically_increasing_id() % SLOT_BUCKETS).alias("_bucket"), without=[out]))
+    counts = dealt.groupBy(F.col("shard").alias("_shard"), F.col("_bucket").alias("_part")).count()
     before = Window.partitionBy("_shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select("_shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
-    within = Window.partitionBy(shard, "_bucket").orderBy("_bucket")
+    within = Window.partitionBy("shard", "_bucket").orderBy("_bucket")
     # SLOT_BUCKETS rows per shard: small enough to send to every task.
-    return (dealt.withColumn(out, F.row_number().over(within).cast("long") - 1)
-            .join(F.broadcast(first), F.col(shard).eqNullSafe(F.col("_shard")) & (F.col("_bucket") == F.col("_part")))
-            .withColumn(out, F.col(out) + F.col("_first"))
-            .drop("_bucket", "_shard", "_part", "_first"))
+    return (dealt.withColumn("_place", F.row_number().over(within).cast("long") - 1)
+            .join(F.broadcast(first), F.col("shard").eqNullSafe(F.col("_shard")) & (F.col("_bucket") == F.col("_part")))
+            .select("given.*", (F.col("_place") + F.col("_first")).alias(out)))
