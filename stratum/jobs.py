@@ -24,7 +24,7 @@ from stratum.operators import layout
 from stratum.operators.latest import latest_per_key
 from stratum.operators.rules import run_tests
 from stratum.plans import (
-    address_changes, baskets, bronze, daily_load, declared_tests, gold, insights, marts, quality, restatement, silver, snapshots, sqlparts, warehouse,
+    address_changes, baskets, bronze, daily_load, declared_tests, gold, insights, marts, optimize, quality, restatement, silver, snapshots, sqlparts, warehouse,
 )
 from stratum.session import checkpoint_ready, prepare, run_folder
 from stratum.sources.extracts import extract_incremental, land_partitioned, with_next_watermark
@@ -343,9 +343,9 @@ def fact_sales_current(spark, landing_dir) -> DataFrame:
 
 def _built(spark, landing_dir, run_ts, as_of, names) -> dict[str, DataFrame]:
     sales = _silver_sales(spark, landing_dir, run_ts)
+    checkpoint_ready(spark)
     if len(names) > 1:
         # Several checks and models read the order lines; compute them once.
-        checkpoint_ready(spark)
         sales = sales.checkpoint(eager=True)
     customers = silver.silver_customer(_src(spark, landing_dir, "customer"), run_ts)
     products = silver.silver_product(_src(spark, landing_dir, "product"), run_ts)
@@ -353,12 +353,10 @@ def _built(spark, landing_dir, run_ts, as_of, names) -> dict[str, DataFrame]:
         "silver_customer": lambda: customers,
         "silver_product": lambda: products,
         "silver_salesorder": lambda: sales,
-        "gold_sales_summary": lambda: gold.gold_sales_summary(
-            _silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT)),
+        "gold_sales_summary": lambda: gold.gold_sales_summary(sales),
         "gold_customer_lifetime_value": lambda: gold.gold_customer_lifetime_value(
-            None, customers, as_of=as_of, metrics=_metrics(spark, landing_dir, run_ts)),
-        "gold_product_performance": lambda: gold.gold_product_performance(
-            _silver_sales(spark, landing_dir, run_ts, gold.PRODUCT_INPUT), products),
+            None, customers, as_of=as_of, metrics=gold.customer_metrics_raw(sales).checkpoint(eager=True)),
+        "gold_product_performance": lambda: gold.gold_product_performance(sales, products),
         "dim_customer": lambda: marts.dim_customer(
             _history(spark, landing_dir, "customer"), _history(spark, landing_dir, "customeraddress"),
             _history(spark, landing_dir, "address")),
@@ -489,6 +487,21 @@ def zorder_rewrite(spark, landing_dir, out_dir=None, n_files: int | None = None,
     return stored.select("SalesOrderDetailID", "CustomerID", "OrderDate", "ProductID", "LineTotal")
 
 
+def optimize_warehouse_tables(spark, landing_dir, out_dir=None, run_ts=DEFAULT_RUN_TS, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Build the warehouse tables, cluster them on their join keys and store statistics; one row per table and column.
+
+    Tables that ``out_dir`` holds already are taken as they are.
+    """
+    store = _store(spark, "optimize", out_dir)
+    for t in LOAD_ORDER:
+        if not store.exists(f"bronze_{t}"):
+            bronze.ingest_table(spark, store, t, extract_path(landing_dir, t), run_ts)
+    missing = [n for n in map(optimize.stored_name, optimize.CLUSTERING) if not n.startswith("bronze_") and not store.exists(n)]
+    for name, df in _built(spark, landing_dir, run_ts, as_of, missing).items():
+        store.write(name, df)
+    return optimize.optimize_tables(store, optimize.CLUSTERING)
+
+
 def compact_table(spark, landing_dir, out_dir=None, target_mb: int = 128) -> DataFrame:
     """The order-line extract rewritten into files near ``target_mb``; repointed."""
     store = _store(spark, "compact_table", out_dir)

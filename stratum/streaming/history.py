@@ -1,58 +1,35 @@
 """Type-2 history kept current as extract files stream in.
 
-Besides the history the stream keeps a state table: the latest rows of each
-key with their change dates and landing days. A micro-batch (one or more landing
-days, in landing order) is replayed on top of that state with the same
-closed-form replay the batch snapshot uses, so each landing day still acts as
-one snapshot run: new versions start at their day's run time, and the open
-version of a key that changed is closed where its first new version starts.
+Besides the history the stream keeps its evidence: each key's newest row of every
+landing day. A micro-batch adds to the evidence of its keys, and the history of those
+keys alone is replayed from it, each landing day acting as one snapshot run. So a day
+that arrives after later ones finds its place, and files may come in any grouping.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stratum.operators.history import SCD_COLUMNS, scd2_replay, upsert_latest, version_start
+from stratum.operators.history import scd2_replay
+from stratum.operators.latest import latest_per_key
 from stratum.plans.snapshots import snapshot_columns, snapshot_keys
+from stratum.sources.parts import upsert_parts
 from stratum.sources.schemas import CHANGED_COL, LANDED_COL
 from stratum.sources.store import TableStore
 from stratum.streaming.ingest import read_extract_stream, run_available, stream_id
 
 
-def extend_history(
-    history: DataFrame | None,
-    state: DataFrame | None,
-    batch: DataFrame,
-    keys: list[str],
-    compared: list[str],
-    run_hour: int = 2,
-) -> tuple[DataFrame, DataFrame]:
-    """New (history, state) after the landing days in ``batch``.
+def newest_per_day(stored: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row of each key and landing day among stored and new ones."""
+    rows = batch if stored is None else stored.unionByName(batch)
+    return latest_per_key(rows.dropna(subset=[*keys, LANDED_COL]), [*keys, LANDED_COL])
 
-    ``state`` holds, per key, the latest row landed before the last applied day and
-    the latest one of that day. More rows of the last day may follow in a later batch:
-    that day's run is replayed, and the versions that it opened are replaced.
-    """
-    cols = [*keys, *compared, CHANGED_COL, LANDED_COL]
-    rows = batch.select(*cols)
-    combined = rows if state is None else state.select(*cols).unionByName(rows)
-    replayed = scd2_replay(combined, keys, compared, run_hour=run_hour)
-    last_day = combined.agg(F.max(LANDED_COL)).first()[0]
-    latest = lambda some: upsert_latest(some.limit(0), some, keys)
-    new_state = latest(combined.where(F.col(LANDED_COL) < F.lit(last_day))).unionByName(
-        latest(combined.where(F.col(LANDED_COL) == F.lit(last_day))))
-    if history is None:
-        return replayed, new_state
-    again = version_start(F.lit(state.agg(F.max(LANDED_COL)).first()[0]), run_hour)
-    fresh = replayed.where(F.col("dbt_valid_from") >= again)
-    first_new = fresh.groupBy(*keys).agg(F.min("dbt_valid_from").alias("_close_at"))
-    open_again = F.col("dbt_valid_to").isNull() | (F.col("dbt_valid_to") >= again)
-    closed = history.where(F.col("dbt_valid_from") < again).join(first_new, keys, "left").select(
-        *keys, *compared, "dbt_scd_id", "dbt_updated_at", "dbt_valid_from",
-        F.when(open_again, F.col("_close_at")).otherwise(F.col("dbt_valid_to")).alias("dbt_valid_to"),
-    )
-    return closed.unionByName(fresh.select(*keys, *compared, *SCD_COLUMNS)), new_state
+
+def replace_keys(stored: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows of the batch in place of what is stored for its keys."""
+    if stored is None:
+        return batch
+    return stored.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(batch)
 
 
 def history_stream(
@@ -64,28 +41,23 @@ def history_stream(
     run_hour: int = 2,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep ``<table>_snapshot`` current from a stream of landed extract files; returns the history.
+    """Keep ``<table>_snapshot_stream`` current from a stream of landed extract files; returns the history.
 
-    History and state of one batch are written side by side in one version
-    folder and committed by a single pointer move, so a batch replayed after a
-    failure sees either both old tables or both new ones.
+    Only the parts of both tables that hold a batch's keys are written anew. A batch that stopped between the
+    two is replayed whole, which adds nothing twice.
     """
     keys, compared = snapshot_keys(table), snapshot_columns(table)
-    name = f"{table}_snapshot_stream"
+    name, evidence = f"{table}_snapshot_stream", f"{table}_snapshot_evidence"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stream = stream_id(batch)
         if store.applied_batch(name, stream) >= batch_id or batch.isEmpty():
             return
-        current = store.current_path(name)
-        history = spark.read.parquet(f"{current}/history") if current else None
-        state = spark.read.parquet(f"{current}/state") if current else None
-        new_history, new_state = extend_history(history, state, batch, keys, compared, run_hour)
-        path = store.batch_version_path(name, batch_id, stream)
-        new_history.write.mode("errorifexists").parquet(f"{path}/history")
-        new_state.write.mode("errorifexists").parquet(f"{path}/state")
-        store.point(name, path, register=False)
+        rows = upsert_parts(store, evidence, batch.select(*keys, *compared, CHANGED_COL, LANDED_COL), keys, newest_per_day)
+        again = rows.join(batch.select(*keys).distinct(), keys, "left_semi")
+        upsert_parts(store, name, scd2_replay(again, keys, compared, run_hour=run_hour), keys, replace_keys,
+                     version=store.batch_version_path(name, batch_id, stream))
 
     landed = read_extract_stream(spark, source_dir, table, max_files_per_trigger)
     run_available(landed, apply, checkpoint, f"history_{table}")
-    return spark.read.parquet(f"{store.current_path(name)}/history")
+    return store.read(name)

@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same_bag
 from fixtures import duck_for
 from stratum import jobs
-from stratum.plans import bronze, gold, insights, marts, quality, silver, snapshots
+from stratum.plans import address_changes, baskets, bronze, gold, insights, marts, quality, restatement, silver, snapshots
 
 CASES = [
     ("silver_customer", jobs.silver_customer, silver.SILVER_CUSTOMER_SQL),
@@ -82,6 +82,9 @@ MORE = [
     ("segment_migration", jobs.segment_migration, insights.SEGMENT_MIGRATION_SQL),
     ("shipping_lead_times", jobs.shipping_lead_times, insights.SHIPPING_LEAD_TIMES_SQL),
     ("product_price_changes", jobs.product_price_changes, insights.PRODUCT_PRICE_CHANGES_SQL),
+    ("monthly_revenue_restatement", jobs.monthly_revenue_restatement, restatement.MONTHLY_REVENUE_RESTATEMENT_SQL),
+    ("products_bought_together", jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("customer_address_history_report", jobs.customer_address_history_report, address_changes.CUSTOMER_ADDRESS_HISTORY_REPORT_SQL),
     ("repeat_customer_share", jobs.repeat_customer_share, insights.REPEAT_CUSTOMER_SHARE_SQL),
     ("sales_surrogate_keys", jobs.sales_surrogate_keys, jobs.SALES_SURROGATE_KEYS_SQL),
     ("incremental_extract", jobs.incremental_extract, jobs.INCREMENTAL_EXTRACT_SQL),

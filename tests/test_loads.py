@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
+from rows import day, source_df, ts
 from stratum.plans import bronze
 from stratum.plans.snapshots import snapshot_history
 from stratum.sources.schema_check import SchemaMismatch
@@ -169,6 +170,18 @@ def test_landing_day_spread_over_batches_gives_the_batch_history(spark, sf_dir,
     assert "None" not in store.current_path("productmodel_snapshot_stream")
 
 
+def test_landing_day_that_arrives_after_later_ones_gives_the_batch_history(spark, scratch_dir):
+    # Made-up models; day 2 lands after days 1 and 3.
+    model = lambda i, name, d: {"ProductModelID": i, "Name": name, "rowguid": f"m{i}", "ModifiedDate": ts(d), "ingest_date": day(d)}
+    days = {1: [model(1, "a", 1), model(2, "x", 1)], 3: [model(1, "c", 3)], 2: [model(1, "b", 2), model(3, "new", 2)]}
+    store, landing = TableStore(spark, f"{scratch_dir}/tables"), f"{scratch_dir}/landing"
+    for rows in days.values():
+        source_df(spark, "productmodel", rows).coalesce(1).write.mode("append").parquet(landing)
+        streamed = history_stream(spark, landing, "productmodel", store, f"{scratch_dir}/checkpoint", max_files_per_trigger=1)
+    whole = snapshot_history(source_df(spark, "productmodel", sum(days.values(), [])), "productmodel")
+    assert _history(streamed) == _history(whole) and streamed.where("ProductModelID = 1").count() == 3
+
+
 def test_second_checkpoint_and_second_daily_load_add_their_rows(spark, sf_dir, scratch_dir):
     src = scan_source(spark, sf_dir, "productmodel")
     store = TableStore(spark, f"{scratch_dir}/tables")
