@@ -559,6 +559,13 @@ def sales_by_category_month(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFr
     return insights.sales_by_category_month(sales, products, categories)
 
 
+def sales_by_category_month_history(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Monthly units, revenue and orders per category, with each product's category as of the order date."""
+    categories = latest_per_key(_src(spark, landing_dir, "productcategory"), SOURCE_KEYS["productcategory"])
+    sales = _silver_sales(spark, landing_dir, run_ts, insights.CATEGORY_INPUT)
+    return insights.sales_by_category_month_history(sales, _history(spark, landing_dir, "product"), categories)
+
+
 def sales_by_ship_region_month(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Monthly revenue, orders and customers by ship-to country and state."""
     addresses = latest_per_key(_src(spark, landing_dir, "address"), SOURCE_KEYS["address"])

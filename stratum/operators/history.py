@@ -224,6 +224,34 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], compar
     return j.select(F.explode(rows).alias("_r")).filter(F.col("_r").isNotNull()).select("_r.*")
 
 
+def differing_ranges(before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str], width: int) -> list[int]:
+    """The ranges of ``width`` keys (by the first key, a whole number) in which two states differ.
+
+    Each range has a count and two sums of row hashes, which tasks add up before anything moves.
+    """
+    row = [F.col(c) for c in (*keys, *compared)]
+
+    def sums(state: DataFrame) -> DataFrame:
+        return state.groupBy(F.floor(F.col(keys[0]) / width).alias("range")).agg(F.struct(F.count("*"), *(
+            F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(20,0)")) for seed in (1, 2))).alias("sums"))
+
+    both = sums(before).join(sums(after).withColumnRenamed("sums", "new_sums"), "range", "full")
+    return [r[0] for r in both.where(~F.col("sums").eqNullSafe(F.col("new_sums"))).select("range").collect()]
+
+
+def change_feed_by_ranges(before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str], ranges: int = 1000) -> DataFrame:
+    """The change feed between two stored states of which most key ranges are alike.
+
+    Checksums tell which of about ``ranges`` key ranges differ, and only those are joined. New rows of a
+    warehouse lie close together by key, so a day's changes leave most ranges alone.
+    """
+    bounds = [state.agg(F.min(keys[0]), F.max(keys[0])).first() for state in (before, after)]
+    known = [value for bound in bounds for value in bound if value is not None]
+    width = max(1, (max(known) - min(known)) // ranges + 1) if known else 1
+    differ = F.floor(F.col(keys[0]) / width).isin(differing_ranges(before, after, keys, compared, width))
+    return change_feed(before.where(differ), after.where(differ), keys, compared)
+
+
 def apply_change_feed(state: DataFrame, feed: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Apply a change feed to a state: drop deleted and updated keys, add inserts and post-images."""
     keys = list(keys)

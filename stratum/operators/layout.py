@@ -15,17 +15,17 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+UNKNOWN_SIZE = 1 << 60  # Spark gives inputs of unknown size a larger one than any folder has
 
 
 def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a file-based DataFrame reads (one small aggregate job)."""
-    row = (
-        df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
-        .distinct()
-        .agg(F.sum("s"))
-        .first()
-    )
-    return int(row[0] or 0)
+    """Total size of the files that a DataFrame's scans cover, by their listing; no row is read.
+
+    Inputs that are not files, such as a database, count as nothing.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    return sum(size for size in sizes if size < UNKNOWN_SIZE)
 
 
 def file_count_for(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -141,25 +141,19 @@ def write_partitioned(
 
 
 def column_stats(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """Per column: rows, NULLs, exact distinct values and typed min and max written as strings."""
-    cols = [c for c in df.columns if c not in set(exclude)]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-            F.countDistinct(F.col(c)).alias(f"d{i}"),
-            F.min(c).cast("string").alias(f"lo{i}"),
-            F.max(c).cast("string").alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', n{i}, d{i}, lo{i}, hi{i}" for i, c in enumerate(cols))
-    return wide.selectExpr(
-        f"stack({len(cols)}, {stack}) as (column_name, null_count, distinct_count, min_value, max_value)",
-        "_rows as row_count",
-    ).select(
-        "column_name", "row_count", F.col("null_count").cast("bigint"), F.col("distinct_count").cast("bigint"),
-        "min_value", "max_value",
-    )
+    """Per column: rows, NULLs, exact distinct values and typed min and max written as strings.
+
+    Each column is counted by value in a pass over that column alone, so values are folded before they move.
+    """
+    report = None
+    for column in [c for c in df.columns if c not in set(exclude)]:
+        value = F.col("value")
+        part = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n")).agg(
+            F.lit(column).alias("column_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_count"), F.count("value").alias("distinct_count"),
+            F.min("value").cast("string").alias("min_value"), F.max("value").cast("string").alias("max_value"))
+        report = part if report is None else report.unionByName(part)
+    return report
 
 
 def analyze_for_optimizer(spark: SparkSession, name: str, path: str) -> None:
@@ -169,23 +163,12 @@ def analyze_for_optimizer(spark: SparkSession, name: str, path: str) -> None:
 
 
 def table_report(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
-    """Per table: format, file count and bytes; tables whose folder is missing are skipped."""
-    parts = []
+    """Per table: format, file count and bytes, by the listing of its files; tables whose folder is missing are skipped."""
+    report = []
     for name, path in paths.items():
         try:
             df = spark.read.format(fmt).load(path)
         except AnalysisException:
             continue
-        files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
-        parts.append(files.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(fmt).alias("format"),
-            F.count(F.lit(1)).alias("file_count"),
-            F.sum("s").cast("bigint").alias("total_bytes"),
-        ))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, format string, file_count bigint, total_bytes bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        report.append((name, fmt, len(df.inputFiles()), input_bytes(df)))
+    return spark.createDataFrame(report, "table_name string, format string, file_count bigint, total_bytes bigint")

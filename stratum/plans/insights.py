@@ -73,6 +73,28 @@ def sales_by_category_month(sales: DataFrame, products: DataFrame, categories: D
     )
 
 
+def sales_by_category_month_history(sales: DataFrame, product_history: DataFrame, categories: DataFrame) -> DataFrame:
+    """Monthly units, revenue and orders per category, each product in the category it had on the order date.
+
+    Days before a product's first version take that one. A category without a parent is its own; unknown products,
+    categories and parents are 'Unknown', while a known one without a name keeps its NULL.
+    """
+    per_day = sales.groupBy("ProductID", "OrderDate", "SalesOrderID").agg(F.sum("OrderQty").alias("units"), F.sum("LineTotal").alias("revenue"))
+    versions = versions_with_open_start(product_history, "ProductCategoryID").select(F.col("ProductID").alias("_vid"), "ProductCategoryID", "_from", "dbt_valid_to")
+    t = F.col("OrderDate").cast("timestamp")
+    valid = (F.col("_from").isNull() | (F.col("_from") <= t)) & (F.col("dbt_valid_to").isNull() | (t < F.col("dbt_valid_to")))
+    named = lambda key, name: categories.select(F.col("ProductCategoryID").alias(key), trim_spaces("Name").alias(name), F.col("ParentProductCategoryID").alias(f"{name}_parent"))
+    joined = (per_day.join(versions, (F.col("ProductID") == F.col("_vid")) & valid, "left")
+              .join(named("_cat", "_name"), F.col("ProductCategoryID") == F.col("_cat"), "left")
+              .join(named("_top", "_top_name"), F.col("_name_parent") == F.col("_top"), "left"))
+    known, top = F.col("_cat").isNotNull(), F.col("_name_parent").isNull()
+    return joined.groupBy(
+        month_label("OrderDate").alias("order_month"),
+        F.when(known & top, F.col("_name")).when(known & F.col("_top").isNotNull(), F.col("_top_name")).otherwise(UNKNOWN).alias("parent_category"),
+        F.when(known, F.col("_name")).otherwise(UNKNOWN).alias("category"),
+    ).agg(F.sum("units").alias("units"), round_money(F.sum("revenue")).alias("revenue"), F.count_distinct("SalesOrderID").alias("orders"))
+
+
 def sales_by_ship_region_month(sales: DataFrame, addresses: DataFrame) -> DataFrame:
     """Monthly revenue, orders and customers by ship-to country and state (latest address rows)."""
     per_order = sales.groupBy("SalesOrderID", "OrderDate", "CustomerID", "ShipToAddressID").agg(
@@ -124,11 +146,11 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def versions_with_open_start(product_history: DataFrame) -> DataFrame:
+def versions_with_open_start(product_history: DataFrame, value: str = "StandardCost") -> DataFrame:
     """Product versions with the first version of each product extended back to the beginning of time."""
     first = F.row_number().over(Window.partitionBy("ProductID").orderBy("dbt_valid_from")) == 1
     return product_history.select(
-        "ProductID", "StandardCost", "dbt_valid_to",
+        "ProductID", value, "dbt_valid_to",
         F.when(first, F.lit(None).cast("timestamp")).otherwise(F.col("dbt_valid_from")).alias("_from"),
     )
 
@@ -298,6 +320,21 @@ FROM ({_silver(CATEGORY_INPUT)}) s LEFT JOIN pc ON s.ProductID = pc.ProductID
 GROUP BY 1, 2, 3
 """
 
+SALES_BY_CATEGORY_MONTH_HISTORY_SQL = f"""
+WITH cat AS ({sqlparts.latest_sql('productcategory')}),
+v AS (SELECT ProductID, ProductCategoryID, dbt_valid_to, CASE WHEN row_number() OVER (PARTITION BY ProductID ORDER BY dbt_valid_from) > 1
+        THEN dbt_valid_from END AS since FROM ({sqlparts.history_sql('product', SNAPSHOT_COLUMNS['product'])})),
+s AS (SELECT *, CAST(OrderDate AS TIMESTAMP) AS t FROM ({_silver(CATEGORY_INPUT)}))
+SELECT strftime(s.OrderDate, '%Y-%m') AS order_month,
+  CASE WHEN c.ProductCategoryID IS NULL THEN 'Unknown' WHEN c.ParentProductCategoryID IS NULL THEN trim(c.Name, ' ')
+       WHEN p.ProductCategoryID IS NULL THEN 'Unknown' ELSE trim(p.Name, ' ') END AS parent_category,
+  CASE WHEN c.ProductCategoryID IS NULL THEN 'Unknown' ELSE trim(c.Name, ' ') END AS category,
+  CAST(sum(s.OrderQty) AS BIGINT) AS units, {sqlparts.round2('sum(s.LineTotal)')} AS revenue, count(DISTINCT s.SalesOrderID) AS orders
+FROM s LEFT JOIN v ON s.ProductID = v.ProductID AND (since IS NULL OR since <= t) AND (dbt_valid_to IS NULL OR t < dbt_valid_to)
+LEFT JOIN cat c ON v.ProductCategoryID = c.ProductCategoryID LEFT JOIN cat p ON c.ParentProductCategoryID = p.ProductCategoryID
+GROUP BY 1, 2, 3
+"""
+
 SALES_BY_SHIP_REGION_MONTH_SQL = f"""
 WITH a AS ({sqlparts.latest_sql('address')})
 SELECT strftime(s.OrderDate, '%Y-%m') AS order_month, CASE WHEN a.AddressID IS NULL THEN 'Unknown' ELSE trim(a.CountryRegion, ' ') END AS country,

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.operators.history import (
-    SCD_COLUMNS, change_feed, scd2_as_of, scd2_current, scd2_replay, scd2_superseded,
+    SCD_COLUMNS, change_feed_by_ranges, scd2_as_of, scd2_current, scd2_replay, scd2_superseded,
 )
 from stratum.operators.latest import latest_per_key
 from stratum.plans import sqlparts
+from stratum.session import materialize
 from stratum.sources.schemas import LANDED_COL, SOURCE_KEYS
 
 # Tracked (compared) columns per snapshot, in output order.
@@ -82,9 +83,12 @@ def state_at(src: DataFrame, table: str, day: dt.date | str) -> DataFrame:
 
 
 def table_change_feed(src: DataFrame, table: str, day1, day2) -> DataFrame:
-    """Inserts, deletes and update images between the states at two landing days."""
-    return change_feed(state_at(src, table, day1), state_at(src, table, day2), snapshot_keys(table),
-                       snapshot_columns(table))
+    """Inserts, deletes and update images between the states at two landing days.
+
+    Both states are stored first, as they are read for checksums and again where these differ.
+    """
+    before, after = (materialize(state_at(src, table, day)) for day in (day1, day2))
+    return change_feed_by_ranges(before, after, snapshot_keys(table), snapshot_columns(table))
 
 
 __all__ = [

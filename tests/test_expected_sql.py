@@ -75,6 +75,7 @@ MORE = [
     ("late_arrival_report", jobs.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
     ("duplicate_extract_report", jobs.duplicate_extract_report, quality.DUPLICATE_EXTRACT_REPORT_SQL),
     ("sales_by_category_month", jobs.sales_by_category_month, insights.SALES_BY_CATEGORY_MONTH_SQL),
+    ("sales_by_category_month_history", jobs.sales_by_category_month_history, insights.SALES_BY_CATEGORY_MONTH_HISTORY_SQL),
     ("sales_by_ship_region_month", jobs.sales_by_ship_region_month, insights.SALES_BY_SHIP_REGION_MONTH_SQL),
     ("customer_cohort_retention", jobs.customer_cohort_retention, insights.CUSTOMER_COHORT_RETENTION_SQL),
     ("product_profit_at_historical_cost", jobs.product_profit_at_historical_cost,

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import day, header, line, money, source_df, ts
+from stratum.operators.history import change_feed, change_feed_by_ranges, differing_ranges
 from stratum.operators.rules import Rules, run_tests
 from stratum.plans.address_changes import customer_address_history_report
 from stratum.plans.baskets import products_bought_together
@@ -31,6 +32,16 @@ def test_every_rule_finds_its_bad_rows_in_one_scan(spark, scratch_dir):
     assert by_row._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
 
 
+def test_change_feed_joins_only_key_ranges_that_differ(spark):
+    rows = lambda changed: spark.range(1, 5001).select(
+        F.col("id"), F.when(F.col("id") == changed, F.lit(None)).otherwise(F.concat(F.lit("v"), "id")).alias("label"))
+    before, after = rows(7).where("id != 4000"), rows(-1).unionByName(spark.createDataFrame([(5001, "new")], "id long, label string"))
+    feed = change_feed_by_ranges(before, after, ["id"], ["label"], ranges=100)
+    assert sorted(map(tuple, feed.collect()), key=str) == sorted(map(tuple, change_feed(before, after, ["id"], ["label"]).collect()), key=str)
+    assert len(differing_ranges(before, after, ["id"], ["label"], 50)) == 3 and feed.count() == 4
+    assert change_feed_by_ranges(after, after, ["id"], ["label"]).count() == 0 == change_feed_by_ranges(after.limit(0), after.limit(0), ["id"], ["label"]).count()
+
+
 def test_large_orders_are_paired_in_blocks(spark):
     orders = {1: range(1500), 2: [3, 7], 3: [7, 3, 3], 4: [5], 5: range(0, 1500, 500)}
     df = spark.createDataFrame([(o, p) for o, products in orders.items() for p in products], "SalesOrderID long, ProductID long")
