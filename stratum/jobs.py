@@ -26,7 +26,7 @@ from stratum.operators.rules import run_tests
 from stratum.plans import (
     address_changes, baskets, bronze, daily_load, declared_tests, gold, insights, marts, optimize, quality, restatement, silver, snapshots, sqlparts, warehouse,
 )
-from stratum.session import checkpoint_ready, prepare, run_folder
+from stratum.session import materialize, prepare, run_folder
 from stratum.sources.extracts import extract_incremental, land_partitioned, with_next_watermark
 from stratum.sources.schemas import LOAD_ORDER, SOURCE_KEYS, SOURCE_REQUIRED, SOURCE_SCHEMAS
 from stratum.sources.store import TableStore
@@ -197,9 +197,7 @@ def _metrics(spark, landing_dir, run_ts, orders_before: str | None = None) -> Da
     sales = _silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT)
     if orders_before:
         sales = sales.filter(F.col("OrderDate") < F.to_date(F.lit(orders_before)))
-    # The ranking reads the metrics several times; cut the lineage once.
-    checkpoint_ready(spark)
-    return gold.customer_metrics_raw(sales).checkpoint(eager=True)
+    return materialize(gold.customer_metrics_raw(sales))  # the ranking reads the metrics several times
 
 
 def rfm_scores(spark, landing_dir, as_of: str = DEFAULT_RUN_DATE, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -343,10 +341,9 @@ def fact_sales_current(spark, landing_dir) -> DataFrame:
 
 def _built(spark, landing_dir, run_ts, as_of, names) -> dict[str, DataFrame]:
     sales = _silver_sales(spark, landing_dir, run_ts)
-    checkpoint_ready(spark)
     if len(names) > 1:
         # Several checks and models read the order lines; compute them once.
-        sales = sales.checkpoint(eager=True)
+        sales = materialize(sales)
     customers = silver.silver_customer(_src(spark, landing_dir, "customer"), run_ts)
     products = silver.silver_product(_src(spark, landing_dir, "product"), run_ts)
     builders = {
@@ -355,7 +352,7 @@ def _built(spark, landing_dir, run_ts, as_of, names) -> dict[str, DataFrame]:
         "silver_salesorder": lambda: sales,
         "gold_sales_summary": lambda: gold.gold_sales_summary(sales),
         "gold_customer_lifetime_value": lambda: gold.gold_customer_lifetime_value(
-            None, customers, as_of=as_of, metrics=gold.customer_metrics_raw(sales).checkpoint(eager=True)),
+            None, customers, as_of=as_of, metrics=materialize(gold.customer_metrics_raw(sales))),
         "gold_product_performance": lambda: gold.gold_product_performance(sales, products),
         "dim_customer": lambda: marts.dim_customer(
             _history(spark, landing_dir, "customer"), _history(spark, landing_dir, "customeraddress"),
@@ -587,8 +584,7 @@ def product_profit_at_historical_cost(spark, landing_dir, run_ts=DEFAULT_RUN_TS)
 
 def segment_migration(spark, landing_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Customers moving between RFM segments from the 2025-01-01 run to the 2026-01-01 run."""
-    checkpoint_ready(spark)
-    sales = _silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT).checkpoint(eager=True)
+    sales = materialize(_silver_sales(spark, landing_dir, run_ts, gold.ORDER_INPUT))
     customers = silver.silver_customer(_src(spark, landing_dir, "customer"), run_ts)
     return insights.segment_migration(sales, customers)
 

@@ -95,9 +95,12 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def orphans(child: DataFrame, ref_col: str, parent: DataFrame, parent_key: str, relation: str) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent key, counted."""
-    refs = child.select(F.col(ref_col).alias("_ref")).filter(F.col("_ref").isNotNull())
+    """Child rows whose non-NULL reference has no parent key, counted.
+
+    Rows are counted per reference before the join, so a much used one takes a single row there.
+    """
+    refs = child.select(F.col(ref_col).alias("_ref")).filter(F.col("_ref").isNotNull()).groupBy("_ref").count()
     keys = parent.select(F.col(parent_key).alias("_ref"))
-    return refs.join(keys, "_ref", "left_anti").agg(F.count(F.lit(1)).alias("orphan_count")).select(
+    return refs.join(keys, "_ref", "left_anti").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_count")).select(
         F.lit(relation).alias("relation"), "orphan_count"
     )

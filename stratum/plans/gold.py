@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.keys import run_date
 from stratum.functions.money import decimal_mean, round_money, safe_ratio
-from stratum.operators.ranking import asc, desc, ntile
+from stratum.operators.ranking import asc, desc, tile
 from stratum.plans import sqlparts
 from stratum.session import materialize
 
@@ -165,8 +165,6 @@ def rfm_scores(
     as_of: dt.date | str | None = None,
     high_is_best: bool = False,
     tiles: int = 5,
-    total: int | None = None,
-    rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Recency, frequency and monetary quintiles over all buyers, ties broken by CustomerID.
 
@@ -174,18 +172,17 @@ def rfm_scores(
     high. By default frequency and monetary tile descending too, so the most
     frequent and highest spenders score 1; ``high_is_best=True`` turns them
     around so the best customers score ``tiles`` on every axis.
+    Pass stored ``metrics``: each axis reads them for its tile limits, and one pass then gives all scores.
     """
     scored = metrics.withColumn(
         "days_since_last_order", F.datediff(run_date(as_of), F.col("last_order_date"))
     )
-    n = scored.count() if total is None else total
     measure_dir = asc if high_is_best else desc
     order_r = [desc("days_since_last_order"), asc("CustomerID")]
     order_f = [measure_dir("order_count"), asc("CustomerID")]
     order_m = [measure_dir("total_revenue"), asc("CustomerID")]
-    for name, order in (("recency_score", order_r), ("frequency_score", order_f), ("monetary_score", order_m)):
-        scored = ntile(scored, order, tiles, name, total=n, rows_per_bucket=rows_per_bucket)
-    return scored
+    orders = {"recency_score": order_r, "frequency_score": order_f, "monetary_score": order_m}
+    return scored.withColumns({name: tile(scored, order, tiles) for name, order in orders.items()})
 
 
 def segment_label(r: Column, f: Column, m: Column) -> Column:
@@ -220,7 +217,6 @@ def gold_customer_lifetime_value(
     as_of: dt.date | str | None = None,
     high_is_best: bool = False,
     metrics: DataFrame | None = None,
-    rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Lifetime metrics, RFM scores and segment per known buying customer.
 
@@ -230,11 +226,9 @@ def gold_customer_lifetime_value(
     ranking jobs reread it instead of recomputing it.
     """
     if metrics is None:
-        # Counted once and ranked three times: read the metrics from a checkpoint.
+        # Read once for each axis and once for the result.
         metrics = materialize(customer_metrics_raw(sales))
-    scored = rfm_segments(
-        rfm_scores(metrics, as_of=as_of, high_is_best=high_is_best, rows_per_bucket=rows_per_bucket)
-    )
+    scored = rfm_segments(rfm_scores(metrics, as_of=as_of, high_is_best=high_is_best))
     contacts = customers.select("CustomerID", "FullName", "EmailAddress", "CompanyName")
     joined = scored.join(contacts, "CustomerID", "inner")
     return joined.select(

@@ -193,7 +193,6 @@ def segment_migration(
     customers: DataFrame,
     before_as_of: dt.date | str = "2025-01-01",
     after_as_of: dt.date | str = "2026-01-01",
-    rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Customers per (segment before, segment after) between two run dates; absent means 'None'.
 
@@ -201,10 +200,10 @@ def segment_migration(
     """
     cutoff = F.to_date(F.lit(str(before_as_of)))
     before = gold_customer_lifetime_value(
-        sales.filter(F.col("OrderDate") < cutoff), customers, as_of=before_as_of, rows_per_bucket=rows_per_bucket
+        sales.filter(F.col("OrderDate") < cutoff), customers, as_of=before_as_of
     ).select("CustomerID", F.col("customer_segment").alias("segment_before"))
     after = gold_customer_lifetime_value(
-        sales, customers, as_of=after_as_of, rows_per_bucket=rows_per_bucket
+        sales, customers, as_of=after_as_of
     ).select("CustomerID", F.col("customer_segment").alias("segment_after"))
     moved = before.join(after, "CustomerID", "full")
     return moved.groupBy(

@@ -113,13 +113,12 @@ def build_local(app: str = "stratum", cores: int = 8, shuffle_partitions: int =
 
 
 def materialize(df):
-    """Checkpoint ``df`` into the shared folder so later passes reread it instead of its lineage.
+    """Write ``df`` as a table in the shared folder and go on from that copy.
 
-    Without a shared folder (a local session that set none) the DataFrame is
-    returned as it is: results stay the same, only the lineage is recomputed.
+    Later passes reread it instead of its lineage, with only the columns that they need. Spark
+    knows the copy's size and shuffles it anew for a join, so hot keys can be split there. A local
+    session that names no shared folder gets a temporary one.
     """
-    spark = df.sparkSession
-    if not shared_dir(spark):
-        return df
-    checkpoint_ready(spark)
-    return df.checkpoint(eager=True)
+    path = run_folder(prepare(df.sparkSession), "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,13 +19,13 @@ from stratum.operators.history import (
     apply_change_feed, change_feed, empty_history, scd2_apply, scd2_replay, upsert, upsert_latest, version_start,
 )
 from stratum.operators.latest import latest_per_key
-from stratum.operators.ranking import asc, desc, global_row_number, ntile
+from stratum.operators.ranking import asc, desc, global_row_number, tile
 from stratum.sources.schema_check import SchemaMismatch, enforce_schema, evolve_schema
 
 
-def _tiles(spark, n_rows, n=5, rows_per_bucket=2_000_000):
+def _tiles(spark, n_rows, n=5):
     df = spark.createDataFrame([(i, i % 3) for i in range(n_rows)], "id bigint, v bigint")
-    out = ntile(df, [desc("v"), asc("id")], n, "t", rows_per_bucket=rows_per_bucket)
+    out = df.withColumn("t", tile(df, [desc("v"), asc("id")], n))
     return [r.t for r in out.orderBy(F.col("v").desc(), "id").collect()]
 
 
@@ -34,16 +34,16 @@ def test_tiles_give_the_remainder_to_the_first_tiles(spark):
     assert _tiles(spark, 3) == [1, 2, 3]
 
 
-@pytest.mark.parametrize("n_rows", [1, 5, 59, 203])
+@pytest.mark.parametrize("n_rows", [0, 1, 5, 59, 203])
 def test_bucketed_ranks_equal_the_builtin_window(spark, n_rows):
     rng = random.Random(n_rows)
     data = [(i, rng.randint(0, 6), rng.choice([None, "a", "b"])) for i in range(n_rows)]
     df = spark.createDataFrame(data, "id bigint, v bigint, s string")
     order = [desc("v"), asc("s"), asc("id")]
-    ours = global_row_number(df, order, "rn", rows_per_bucket=17, sample_per_bucket=8)
+    ours = global_row_number(df, order, "rn", partitions=7)
     builtin = df.withColumn("rn", F.row_number().over(Window.orderBy(*[k.expr() for k in order])))
     assert sorted(ours.collect(), key=repr) == sorted(builtin.collect(), key=repr)
-    tiles = ntile(df, order, 5, "t", rows_per_bucket=17)
+    tiles = df.withColumn("t", tile(df, order, 5, partitions=7))
     builtin_tiles = df.withColumn("t", F.ntile(5).over(Window.orderBy(*[k.expr() for k in order])))
     assert sorted(tiles.collect(), key=repr) == sorted(builtin_tiles.collect(), key=repr)
 
