@@ -1,10 +1,10 @@
 """Exact top-k search by inner product over an impact-ordered index, score at a time.
 
-Every block of vectors has posting segments: the components whose size lies in one
-impact level, dimension by dimension. A query takes the segments from the highest
-level down. What the levels still to come can add is bounded by the query's
-weights, so a query stops as soon as all but a few vectors are proven to lie below
-its k best; those few are scored exactly.
+Every block of vectors has posting lists: for each dimension, the rows whose component
+lies in one impact level, and these components. Queries take the lists from the highest
+level down. What the lists still to come can add to a row is at most the length of the
+query times the length of what is left of the row, so a query stops as soon as most
+rows are proven to lie below its k best; the others are scored exactly.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from stratum.llm.common import stored
 
 LEVELS = 8
-BLOCK_ROWS = 8192
-BLOCK_QUERIES = 1024
-FEW = 64  # possible members that are cheaper to score than to rule out
+BLOCK_ROWS = 8192  # rows of a block while there are fewer blocks than shuffle partitions
+MOST_BLOCK_ROWS = 65536  # rows of a block in a large table, where fewer blocks mean fewer copies of the queries
+QUERIES_AT_ONCE = 64
+FEW = 0.25  # share of a block that is cheaper to score than to rule out by further lists
 
 
 def scaled(vector: Column, factor: int) -> Column:
@@ -35,41 +36,46 @@ def complete(vector: Column) -> Column:
 
 
 class ImpactIndex:
-    """Posting segments of one block of whole-number vectors (rows)."""
+    """Posting lists of one block of whole-number vectors (rows), by impact level."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         size = np.abs(vectors)
-        # Levels hold about as many postings each; the edges are the largest sizes below each level.
-        self.edges = np.unique(np.quantile(size, np.linspace(0, 1, LEVELS + 1)[:-1], method="lower"))[::-1] if size.size else []
-        self.segments = []
+        # Levels hold about as many postings each; the edges are the least impacts of the levels. Zeros have no posting.
+        impacts = size[size > 0]
+        edges = np.unique(np.quantile(impacts, np.linspace(0, 1, LEVELS + 1)[:-1], method="lower"))[::-1] if impacts.size else [1]
+        self.levels = []
         above = np.inf
-        for edge in self.edges:
-            # The last level also takes the components at its edge, so that nothing stays behind.
-            inside = (size < above) & (size >= edge)
-            # Kept as a matrix with zeros elsewhere, which serves many queries at once.
-            self.segments.append((np.where(inside, vectors, 0).astype(np.float64).T, max(float(edge) - 1, 0.0)))
+        for edge in edges:
+            lists = []
+            for dimension, column in enumerate(size.T):
+                rows = np.flatnonzero((column >= edge) & (column < above))
+                lists.append((rows, vectors[rows, dimension, None].astype(np.float64)))
+            left = np.sqrt((np.where(size < edge, size, 0).astype(np.float64) ** 2).sum(axis=1))
+            self.levels.append((lists, left[:, None]))
             above = edge
 
     def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each query: its number, and rows with their exact scores, the k best and all ties with them among these."""
-        open_queries = np.arange(len(queries))
-        weights = queries.astype(np.float64)
-        totals = np.abs(weights).sum(axis=1)
-        scores = np.zeros((len(queries), len(self.vectors)))
+        still_open = np.arange(len(queries))
+        weights = queries.T.astype(np.float64)
+        lengths = np.sqrt((weights ** 2).sum(axis=0)) * (1 + 1e-9)  # never below the exact length
+        scores = np.zeros((len(self.vectors), len(queries)))
         k = min(k, len(self.vectors))
-        for number, (segment, rest) in enumerate(self.segments):
-            scores += weights[open_queries] @ segment
-            margin = (totals[open_queries] * rest)[:, None]
-            kth = np.partition(scores, -k, axis=1)[:, -k, None]
-            possible = scores + margin >= kth - margin
-            done = (possible.sum(axis=1) <= max(FEW, 2 * k)) | (number == len(self.segments) - 1)
+        for number, (lists, left) in enumerate(self.levels, 1):
+            for weight, (rows, impacts) in zip(weights, lists):
+                scores[rows] += impacts * weight
+            margin = left * lengths
+            kth = np.partition((scores - margin).T, -k, axis=1)[:, -k]
+            possible = scores + margin >= kth
+            done = (possible.sum(axis=0) <= max(FEW * len(self.vectors), 2 * k)) | (number == len(self.levels))
             for at in np.flatnonzero(done):
-                rows = np.flatnonzero(possible[at])
-                yield int(open_queries[at]), rows, self.vectors[rows] @ queries[open_queries[at]]
-            open_queries, scores = open_queries[~done], scores[~done]
-            if not len(open_queries):
+                rows = np.flatnonzero(possible[:, at])
+                yield int(still_open[at]), rows, self.vectors[rows] @ queries[still_open[at]]
+            if done.all():
                 return
+            if done.any():
+                still_open, weights, lengths, scores = still_open[~done], weights[:, ~done], lengths[~done], scores[:, ~done]
 
 
 def matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -87,38 +93,59 @@ def top_k(df: DataFrame, queries: Column, k: int = 5, key: str = "vec_id", vecto
     searched, also those with an equal key; a repeated query row is a query of its own.
     Ties go to the smaller key. Fewer than k other rows give as many results; rows with
     a null key or vector take no part. Components beyond 2**53 / width would lose precision.
-    Queries and rows meet in pairs of blocks of fixed size, so no task grows with the table.
+    Every row moves once, into its block; the queries visit every block and stream past its index, so a
+    task holds one block at a time, however many queries there are.
     """
     rows = stored(df.where(F.col(vector).isNotNull() & F.col(key).isNotNull())
                   .select(F.col(key).alias("key"), F.col(vector).alias("vector"), queries.alias("asks"),
                           F.monotonically_increasing_id().alias("row")))
-    total, asking, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
-    blocks, query_blocks = -(-total // BLOCK_ROWS) or 1, -(-asking // BLOCK_QUERIES) or 1
-    hashed = F.xxhash64("row")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    total, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, -(-total // MOST_BLOCK_ROWS), min(tasks, -(-total // BLOCK_ROWS)))
     columns = ("key", "row", "vector")
-    base = rows.select(*columns, F.pmod(hashed, F.lit(blocks)).cast("int").alias("block"), every(query_blocks).alias("query_block"))
-    # New names throughout: Spark mixes up the two sides if they share columns.
-    asked = (rows.where("asks").select(*(F.col(c).alias(f"query_{c}") for c in columns),
-                                       F.pmod(hashed, F.lit(query_blocks)).cast("int").alias("asked_block"))
-             .select("*", every(blocks).alias("of_block")))
-
-    def search(asked: pa.Table, base: pa.Table) -> pa.Table:
-        found = []
-        if asked.num_rows and base.num_rows:
-            vectors, questions = (matrix(v.combine_chunks(), width) for v in (base["vector"], asked["query_vector"]))
-            keys, ids = base["key"].to_numpy(), base["row"].to_numpy()
-            query_keys, query_ids = asked["query_key"].to_numpy(), asked["query_row"].to_numpy()
-            for number, members, scores in ImpactIndex(vectors).search(questions, k + 1):
-                other = ids[members] != query_ids[number]
-                members, scores = members[other], scores[other]
-                best = np.lexsort((ids[members], keys[members], -scores))[:k]
-                found += zip([query_keys[number]] * k, [query_ids[number]] * k, keys[members][best], ids[members][best], scores[best])
-        names = ("query", "query_row", "key", "row", "score")
-        return pa.table({n: pa.array(list(v), pa.int64()) for n, v in zip(names, zip(*found) if found else [[]] * 5)})
+    indexed = rows.select(*columns, F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"))
+    asking = rows.where("asks").select(*columns, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, index = None, [], None
+        for part in runs(batches):
+            if part["block"][0] != block:
+                block, held, index = part["block"][0], [], None
+            vectors = matrix(part["vector"], width)
+            keys, ids = part["key"].to_numpy(), part["row"].to_numpy()
+            if not part["asks"][0].as_py():
+                held.append((keys, ids, vectors))
+            elif held:
+                if index is None:
+                    base_keys, base_ids, base = map(np.concatenate, zip(*held))
+                    index = ImpactIndex(base)
+                    held = [()]
+                yield from answers(index, base_keys, base_ids, keys, ids, vectors, k)
 
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "key", "row")
-    return (asked.groupBy("asked_block", "of_block").cogroup(base.groupBy("query_block", "block"))
-            .applyInArrow(search, "query bigint, query_row bigint, key bigint, row bigint, score bigint")
+    return (indexed.unionByName(asking).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asks")
+            .mapInArrow(search, "query bigint, query_row bigint, key bigint, row bigint, score bigint")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(F.col("query").alias(f"query_{key}"), "rank", F.col("key").alias(key), "score"))
+
+
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches cut where the block changes or its queries begin."""
+    for batch in batches:
+        kind = batch["block"].to_numpy() * 2 + batch["asks"].to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(np.diff(kind)) + 1).tolist(), len(kind)]
+        yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]) if stop > start)
+
+
+def answers(index: ImpactIndex, keys: np.ndarray, ids: np.ndarray, query_keys: np.ndarray, query_ids: np.ndarray,
+            queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """The k best rows of one block for each query, its own row left out."""
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        found = []
+        for number, members, scores in index.search(queries[start:start + QUERIES_AT_ONCE], k + 1):
+            other = ids[members] != query_ids[start + number]
+            members, scores = members[other], scores[other]
+            best = np.lexsort((ids[members], keys[members], -scores))[:k]
+            asked = np.full((2, len(best)), [[query_keys[start + number]], [query_ids[start + number]]])
+            found.append(np.vstack([asked, keys[members][best], ids[members][best], scores[best]]))
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, np.hstack(found))), ["query", "query_row", "key", "row", "score"])
