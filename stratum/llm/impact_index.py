@@ -39,28 +39,31 @@ class ImpactIndex:
     """Posting lists of one block of whole-number vectors (rows), by impact level."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
+        self.vectors = vectors.astype(np.float64)
         size = np.abs(vectors)
         # Levels hold about as many postings each; the edges are the least impacts of the levels. Zeros have no posting.
         impacts = size[size > 0]
         edges = np.unique(np.quantile(impacts, np.linspace(0, 1, LEVELS + 1)[:-1], method="lower"))[::-1] if impacts.size else [1]
+        # Sums are kept in single precision; how far they may be off counts as part of what is left.
+        rounding = np.sqrt((self.vectors ** 2).sum(axis=1)) * (size.shape[1] + 8) * 2.0 ** -22
         self.levels = []
         above = np.inf
         for edge in edges:
             lists = []
             for dimension, column in enumerate(size.T):
                 rows = np.flatnonzero((column >= edge) & (column < above))
-                lists.append((rows, vectors[rows, dimension, None].astype(np.float64)))
-            left = np.sqrt((np.where(size < edge, size, 0).astype(np.float64) ** 2).sum(axis=1))
-            self.levels.append((lists, left[:, None]))
+                lists.append((rows, vectors[rows, dimension, None].astype(np.float32)))
+            left = np.sqrt((np.where(size < edge, self.vectors, 0) ** 2).sum(axis=1))
+            self.levels.append((lists, (left + rounding)[:, None].astype(np.float32)))
             above = edge
 
     def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each query: its number, and rows with their exact scores, the k best and all ties with them among these."""
         still_open = np.arange(len(queries))
-        weights = queries.T.astype(np.float64)
-        lengths = np.sqrt((weights ** 2).sum(axis=0)) * (1 + 1e-9)  # never below the exact length
-        scores = np.zeros((len(self.vectors), len(queries)))
+        exact = queries.astype(np.float64)
+        weights = exact.T.astype(np.float32)
+        lengths = (np.sqrt((exact ** 2).sum(axis=1)) * (1 + 1e-5)).astype(np.float32)  # never below the exact length
+        scores = np.zeros((len(self.vectors), len(queries)), np.float32)
         k = min(k, len(self.vectors))
         for number, (lists, left) in enumerate(self.levels, 1):
             for weight, (rows, impacts) in zip(weights, lists):
@@ -71,7 +74,7 @@ class ImpactIndex:
             done = (possible.sum(axis=0) <= max(FEW * len(self.vectors), 2 * k)) | (number == len(self.levels))
             for at in np.flatnonzero(done):
                 rows = np.flatnonzero(possible[:, at])
-                yield int(still_open[at]), rows, self.vectors[rows] @ queries[still_open[at]]
+                yield int(still_open[at]), rows, (self.vectors[rows] @ exact[still_open[at]]).astype(np.int64)
             if done.all():
                 return
             if done.any():
