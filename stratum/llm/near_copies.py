@@ -88,6 +88,21 @@ def segment_keys(items: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def rarest_shared(members: DataFrame, threshold: float) -> DataFrame:
+    """The shingles by which a set can be found by similar ones, among its rarest.
+
+    ``members`` has a row for every shingle of every set (node, n_shingles, shingle). Similar sets have
+    ``threshold`` of the larger one in common. So, with all shingles in one order, both have one of these among
+    their first ``n_shingles * (1 - threshold) + 1``. The rarest come first: those of one set
+    alone take up places, but lead nowhere.
+    """
+    shared = members.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("sets", "shingle"))
+    alone = F.col("n_shingles") - F.count("*").over(Window.partitionBy("node"))
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * threshold - 1e-9) + 1
+    return shared.withColumn("place", place + alone).where(F.col("place") <= first).select("node", "shingle")
+
+
 class SignatureTree:
     """A binary tree over shingle sets; texts with common small hashes stand near each other."""
 
@@ -106,6 +121,10 @@ class SignatureTree:
         absent = np.arange(width) >= len(sets)
         # Several shingles may share a bit: ``hidden`` is the most by which a text's shingles exceed its bits.
         level = (np.packbits(bits, axis=1).view(np.uint64), np.where(absent, 1 << 60, sizes), sizes, sizes - bits.sum(axis=1))
+        # The shingles as places in one list, where those of a text can be marked.
+        numbers = np.unique(np.concatenate(self.sets), return_inverse=True)[1]
+        self.marked, self.sizes = np.zeros(len(numbers), bool), sizes
+        self.items = np.split(numbers, np.cumsum(sizes[:len(sets)])[:-1])
         self.levels = [level]
         while len(level[0]) > 1:
             even, odd = [x[::2] for x in level], [x[1::2] for x in level]
@@ -127,20 +146,30 @@ class SignatureTree:
             level = np.where(level[::2] == level[1::2], level[::2], -1)
             self.component.append(level)
 
+    def similar(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of places whose texts are similar. Each text of ``a`` is compared with all of its partners at once."""
+        stay = np.zeros(len(a), bool)
+        order = np.argsort(a, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if len(a) else ():
+            one, sizes = self.items[a[at[0]]], self.sizes[b[at]]
+            self.marked[one] = True
+            common = np.add.reduceat(self.marked[np.concatenate([self.items[i] for i in b[at]])], np.cumsum(sizes) - sizes, dtype=np.int64)
+            self.marked[one] = False
+            stay[at] = common >= self.threshold * (len(one) + sizes - common) - 1e-9
+        return a[stay], b[stay]
+
     def linked(self, a: int, b: int) -> bool:
-        """Whether two texts are similar; if so, their components become one."""
-        one, two = self.sets[a], self.sets[b]
-        common = len(one) + len(two) - len(np.unique(np.concatenate([one, two])))
-        if common < self.threshold * (len(one) + len(two) - common) - 1e-9:
-            return False
-        self.parent[self.find(int(self.labels[a]))] = self.find(int(self.labels[b]))
-        return True
+        """Make the components of two similar texts one; whether they were apart."""
+        one, two = self.find(int(self.labels[a])), self.find(int(self.labels[b]))
+        self.parent[one] = two
+        return one != two
 
     def links(self) -> Iterator[tuple[int, int]]:
         """Similar pairs that connect all texts which similar pairs connect."""
-        for at in range(len(self.sets) - 1):  # neighbours first: what they link need not be compared again
-            if self.find(int(self.labels[at])) != self.find(int(self.labels[at + 1])) and self.linked(at, at + 1):
-                yield int(self.order[at]), int(self.order[at + 1])
+        places = np.arange(len(self.sets))
+        for one, two in zip(*self.similar(places[:-1], places[1:])):  # neighbours first: what they link need not be compared again
+            if self.linked(one, two):
+                yield int(self.order[one]), int(self.order[two])
         self.relabel()
         root = np.zeros(1, np.int64)
         waiting = [(len(self.levels) - 1, root, root)]
@@ -165,8 +194,8 @@ class SignatureTree:
                     waiting.append((level - 1, pairs[:, 0], pairs[:, 1]))
                 continue
             new = False
-            for one, two in zip(a.tolist(), b.tolist()):
-                if one != two and self.find(int(self.labels[one])) != self.find(int(self.labels[two])) and self.linked(one, two):
+            for one, two in zip(*self.similar(a[a != b], b[a != b])):
+                if self.linked(one, two):
                     new = True
                     yield int(self.order[one]), int(self.order[two])
             if new:
@@ -272,6 +301,16 @@ def link_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", wid
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))
 
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def all_shingles(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array([shingles(t, width).view(np.int64) for t in batch.to_pylist()], pa.list_(pa.int64()))
+
+    def connected(keys: DataFrame, key: str) -> DataFrame:
+        """Nodes with a common key lead to the first of them; so connected, they form groups."""
+        first = F.first("node").over(Window.partitionBy(key).orderBy("node"))
+        return stored(connected_components(keys.select(F.col("node").alias("a"), first.alias("b")).where("a != b")))
+
     def texts_of(nodes: DataFrame) -> DataFrame:
         """Node and text of the first row with each set. Texts only move where the list is too long for a broadcast."""
         same = F.col("key").eqNullSafe(F.col("_key")) & (F.xxhash64("text") == F.col("_hash"))
@@ -286,11 +325,13 @@ def link_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", wid
     sets = stored(rows.where("n_shingles > 0").groupBy("node").agg(first_row.alias("f"))
                   .select("node", F.col("f.key").alias("least"), "f.text_hash", "f.row", "f.n_shingles"))
 
-    # Sets with a common segment lead to the first of them; so connected, they form the groups.
-    segmented = texts_of(sets).select("node", F.explode(segments("text")).alias("segment"))
-    first = F.first("node").over(Window.partitionBy("segment").orderBy("node"))
-    groups = stored(connected_components(segmented.select(F.col("node").alias("a"), first.alias("b")).where("a != b")))
+    groups = connected(texts_of(sets).select("node", F.explode(segments("text")).alias("segment")), "segment")
     texts = stored(texts_of(stored(sets.join(groups.select("node"), "node"))).dropDuplicates(["node"]))
+    large = stored(groups.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > GROUP_ROWS).select("component"))
+    if not large.isEmpty():
+        members = groups.join(large, "component", "left_semi").join(sets.select("node", "n_shingles"), "node").join(texts, "node")
+        parts = connected(rarest_shared(members.select("node", "n_shingles", F.explode(all_shingles("text")).alias("shingle")), threshold), "shingle")
+        groups = groups.join(large, "component", "left_anti").unionByName(parts)
     groups = groups.join(sets.select("node", "n_shingles"), "node")
     found = connected_components(group_links(groups, texts, width, threshold))
 
