@@ -147,3 +147,21 @@ def test_rfm_ties_break_on_customer_id(spark):
     scored = gold.rfm_scores(metrics, as_of="2024-02-01").orderBy("CustomerID").collect()
     assert [r.frequency_score for r in scored] == [1, 1, 2, 2, 3, 4, 5]
 
+
+
+def test_fact_moves_no_photo_with_its_lines(spark):
+    products = source_df(spark, "product", [{"ProductID": 1, "Name": "Bike", "ListPrice": money(1), "StandardCost": money(1),
+                                             "ThumbNailPhoto": bytearray(b"photo"), "rowguid": "g", "ingest_date": day(2)}])
+    history = snapshot_history(source_df(spark, "salesorderdetail", [line(11, 1)]), "salesorderdetail")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = marts.fact_sales(history, products, source_df(spark, "salesorderheader", [header(1)]))
+        plan = fact._sc._jvm.PythonSQLUtils.explainString(fact._jdf.queryExecution(), "formatted")
+        rows = fact.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = [step for step in plan.split("\n\n") if "Exchange\n" in step]
+    assert any("ThumbNailPhoto" in step for step in moved) and any("LineTotal" in step for step in moved)
+    assert not [step for step in moved if "ThumbNailPhoto" in step and "LineTotal" in step]
+    assert [(r.Name, r.SalesOrderNumber, bytes(r.ThumbNailPhoto)) for r in rows] == [("Bike", "SO1", b"photo")]
