@@ -12,6 +12,7 @@ from fixtures import duck_for
 from rows import day, source_df, ts
 from stratum import jobs
 from stratum.plans import bronze, daily_load
+from stratum.sources import parts
 from stratum.sources.store import TableStore
 from stratum.sources.tables import extract_path, scan_source
 
@@ -78,3 +79,24 @@ def test_small_batch_leaves_other_files_in_place_and_opens_new_ones_only(spark,
     _categories(spark, landing, [8], day(5), "c")
     assert len(set(bronze.load_rows(store, scan_source(spark, landing, "productcategory").where("ingest_date = '2024-01-05'"), path,
                                     ["ProductCategoryID"], "bronze_productcategory", RUN).inputFiles()) - after) == 1
+
+
+@pytest.mark.parametrize("small", [0, parts.SMALL_BYTES])
+def test_an_upsert_merges_only_keys_that_table_and_batch_share(spark, scratch_dir, monkeypatch, small):
+    monkeypatch.setattr(parts, "SMALL_BYTES", small)
+    store, merged = TableStore(spark, f"{scratch_dir}/shared-{small}"), []
+
+    def merge(stored, batch, keys):
+        if stored is not None:
+            merged.append((stored.count(), batch.count()))
+        return bronze.merge_batch(stored, batch, keys)
+
+    def rows(ids, name, landed):
+        return source_df(spark, "productcategory", [
+            {"ProductCategoryID": i, "Name": name, "ModifiedDate": ts(landed), "ingest_date": day(landed)} for i in ids
+        ]).withColumn("_loaded_at", F.lit(RUN).cast("timestamp"))
+
+    parts.upsert_parts(store, "t", rows(range(100), "a", 2), ["ProductCategoryID"], merge)
+    table = parts.upsert_parts(store, "t", rows(range(90, 150), "b", 3), ["ProductCategoryID"], merge)
+    assert merged == [(10, 10)]
+    assert sorted((r["ProductCategoryID"], r["Name"]) for r in table.collect()) == [(i, "a" if i < 90 else "b") for i in range(150)]
