@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.plans.bronze import merge_batch
-from stratum.plans.gold import gold_sales_summary, month_label
+from stratum.plans.gold import ORDER_INPUT, gold_sales_summary, month_label
 from stratum.plans.silver import silver_salesorder
 from stratum.sources.parts import upsert_parts
 from stratum.sources.store import TableStore
@@ -38,7 +38,7 @@ def refresh_months(store: TableStore, months: set[str], loaded_at=None) -> None:
     if details is None:
         return
     lines = details.join(headers.select("SalesOrderID"), "SalesOrderID", "left_semi")
-    fresh = gold_sales_summary(silver_salesorder(headers, lines, loaded_at))
+    fresh = gold_sales_summary(silver_salesorder(headers, lines, loaded_at, ORDER_INPUT))
     if store.exists(GOLD):
         kept = store.read(GOLD).filter(~F.col("order_month").isin(sorted(months)))
         fresh = kept.unionByName(fresh)
