@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from stratum import jobs
+from stratum import jobs, session
 from stratum.plans import silver
-from stratum.sources.tables import scan_source
+from stratum.sources.tables import scan_parquet, scan_source
 
 
 def _plan(df) -> str:
@@ -37,3 +37,16 @@ def test_jobs_stay_on_the_jvm_without_cartesian_joins(spark, sf_dir, name):
     plan = _plan(getattr(jobs, name)(spark, sf_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def test_shuffles_begin_with_partitions_for_the_size_of_the_tables(spark, scratch_dir, monkeypatch):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(name, None)
+    spark.range(10_000).write.parquet(f"{scratch_dir}/t")
+    monkeypatch.setattr(session, "INPUT_PER_PARTITION", 1000)
+    try:
+        spark.conf.unset(name)
+        rows = scan_parquet(spark, f"{scratch_dir}/t")
+        assert int(spark.conf.get(name)) > 30 and rows.groupBy("id").count().count() == 10_000
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
