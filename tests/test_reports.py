@@ -11,7 +11,7 @@ import pytest
 from compare import assert_same_bag
 from fixtures import duck_for
 from stratum import jobs
-from stratum.plans import bronze
+from stratum.plans import baskets, bronze
 from stratum.sources.schemas import LOAD_ORDER, SOURCE_REQUIRED
 
 
@@ -79,3 +79,9 @@ def test_clustered_sales_skip_files_on_every_clustering_column(spark, sf_dir, sc
 
     for cond in filters:
         assert files_hit(path, cond) < files_hit(plain, cond)
+
+
+def test_basket_tasks_follow_the_number_of_pairs(spark):
+    bought = spark.range(1000).selectExpr("id div 10 as SalesOrderID", "if(id = 0, null, id % 10) as ProductID")
+    assert baskets.orders_and_tasks(bought, pairs_per_task=450) == (100, 10)  # 99 orders of 45 pairs, one of 36
+    assert baskets.orders_and_tasks(bought.where("ProductID is null")) == (1, 1)
