@@ -165,3 +165,24 @@ def test_fact_moves_no_photo_with_its_lines(spark):
     assert any("ThumbNailPhoto" in step for step in moved) and any("LineTotal" in step for step in moved)
     assert not [step for step in moved if "ThumbNailPhoto" in step and "LineTotal" in step]
     assert [(r.Name, r.SalesOrderNumber, bytes(r.ThumbNailPhoto)) for r in rows] == [("Bike", "SO1", b"photo")]
+
+
+def test_fact_leaves_order_rows_in_place_for_products(spark, monkeypatch):
+    shared = {"ListPrice": money(1), "StandardCost": money(1), "rowguid": "g", "ingest_date": day(2)}
+    products = source_df(spark, "product", [
+        {"ProductID": 1, "Name": "Bike", "ThumbNailPhoto": bytearray(b"photo"), **shared},
+        {"ProductID": 2, "Name": "Tyre", "ThumbNailPhoto": bytearray(b"photo"), **shared},
+        {"ProductID": 3, "Name": "Bell", **shared}])
+    orders = spark.range(1, 5).selectExpr("id AS ProductID", "id * 10 AS LineTotal")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = marts._with_products(orders, products)
+        assert "hashpartitioning(ProductID" not in joined._jdf.queryExecution().executedPlan().toString()
+        rows = lambda df: sorted((r.LineTotal, r.Name, r.ThumbNailPhoto and bytes(r.ThumbNailPhoto)) for r in df.collect())
+        expected = [(10, "Bike", b"photo"), (20, "Tyre", b"photo"), (30, "Bell", None), (40, None, None)]
+        assert rows(joined) == expected
+        monkeypatch.setattr(marts, "MOST_BROADCAST", 0)  # products too large to be sent give the same rows
+        assert rows(marts._with_products(orders, products)) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
