@@ -4,9 +4,11 @@ products or nested-loop joins in the warehouse jobs."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratum import jobs, session
 from stratum.plans import silver
+from stratum.sources.store import TableStore
 from stratum.sources.tables import scan_parquet, scan_source
 
 
@@ -50,3 +52,10 @@ def test_shuffles_begin_with_partitions_for_the_size_of_the_tables(spark, scratc
         assert int(spark.conf.get(name)) > 30 and rows.groupBy("id").count().count() == 10_000
     finally:
         spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
+def test_stored_tables_take_little_room_for_random_keys(spark, scratch_dir):
+    keys = spark.range(50_000).select(F.expr("md5(string(id))").alias("rowguid"))
+    stored = TableStore(spark, scratch_dir)
+    stored.write("t", keys)
+    assert stored.folder_bytes(stored.current_path("t")) < 0.7 * 32 * 50_000  # text of 32 digits holds 16 bytes
